@@ -18,9 +18,9 @@ by local time, declared once (``series_window``) so consecutive windows share on
 exchange and one sort. After ingestion a series holds at most one row per
 five-minute slot, so each partition is bounded by the length of the time
 span, not by the size of the data; more data means more series, hence more
-partitions. :func:`roll_adjustment_split` is the same computation split into
-time chunks per series for spans long enough that one series would not fit a
-task.
+partitions. The roll adjustment itself runs split into monthly chunks of each
+series (:mod:`barsmith.operators.chunked`), so its parallelism does not stop
+at the number of series.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schema as S
-
+from .chunked import roll_adjustment_split
 
 
 def series_window(key="contract_name", order="local_time"):
@@ -60,13 +60,13 @@ def _close_returns(bars: DataFrame) -> DataFrame:
     """Add ``_close`` (forward-filled close), ``_contract`` (forward-filled
     contract), ``rtn`` (close-to-close return, 0 where undefined) and ``c0``
     (the series' first non-null close)."""
-    filled = bars.withColumns(
-        {
-            "_close": F.last("close_price", ignorenulls=True).over(running()),
-            "_contract": F.last("contract", ignorenulls=True).over(running()),
-            "c0": F.first("close_price", ignorenulls=True).over(whole()),
-        }
-    )
+    fills = {
+        "_close": F.last("close_price", ignorenulls=True).over(running()),
+        "c0": F.first("close_price", ignorenulls=True).over(whole()),
+    }
+    if "contract" in bars.columns:
+        fills["_contract"] = F.last("contract", ignorenulls=True).over(running())
+    filled = bars.withColumns(fills)
     prev = F.lag("_close").over(series_window())
     return filled.withColumn("rtn", F.coalesce(F.try_divide(F.col("_close"), prev) - 1.0, F.lit(0.0)))
 
@@ -108,13 +108,24 @@ def roll_adjustment(bars: DataFrame, carry=()) -> DataFrame:
     """Roll-adjusted (``adj``) and unadjusted (``unadj``) close on open bars.
 
     ``carry`` names further bar columns to keep (such as the raw prices).
-    Series without any non-null close give no rows.
+    Series without any non-null close give no rows. The work is split into
+    monthly chunks of each series (:mod:`barsmith.operators.chunked`), so
+    no task holds a whole series.
+    """
+    return roll_adjustment_split(bars, carry)
+
+
+def roll_adjustment_single(bars: DataFrame, carry=()) -> DataFrame:
+    """The same result from windows over whole series: one task per series.
+
+    Simple and fast when series are short; kept as the plain statement of
+    the computation.
     """
     S.require(bars, ["contract_name", "local_time", "close_price", "contract", "market_hour"], "bars")
     n = _neutralized(bars)
     growth = F.product(1.0 + F.col("rtn")).over(running())
     growth_adj = F.product(1.0 + F.col("rtn_adj")).over(running())
-    out = n.where(F.col("c0").isNotNull()).select(
+    return n.where(F.col("c0").isNotNull()).select(
         "contract_name",
         "local_time",
         F.col("_contract").alias("contract"),
@@ -122,7 +133,6 @@ def roll_adjustment(bars: DataFrame, carry=()) -> DataFrame:
         (F.col("c0") * growth_adj).alias("adj"),
         *carry,
     )
-    return out
 
 
 def roll_spread(adjusted: DataFrame) -> DataFrame:

@@ -1,27 +1,31 @@
 """Roll adjustment split into time chunks of each series.
 
-:func:`barsmith.operators.adjust.roll_adjustment` orders a whole series in
-one window partition. When one series carries a large share of the bars, that
-partition lands in a single task. Here every series is cut into chunks (one
-per local month by default) and all row-level work runs in windows
-partitioned by series *and* chunk, so a hot series spreads over as many tasks
-as it has months.
-
-What a row needs from earlier chunks is carried through small per-chunk
-summary tables, one row per series and chunk:
-
-1. from the raw bars: the last non-null close and contract of each chunk and
-   the series' first non-null close; a window over the chunk rows of a series
-   turns them into the values carried into each chunk;
-2. from the rows, after filling: the first open time of each contract in each
-   chunk, reduced to the chunk holding each contract's first open bar;
-3. from the rows, after the roll neutralization: the product of ``1 + r`` and
-   ``1 + r_adj`` over the chunk's open bars; a window over chunks gives the
-   product of all earlier chunks.
-
-Summaries are joined back on ``(contract_name, chunk)``, the key the rows are
-already partitioned by, so the bars are shuffled once. The result equals the
-single-window computation up to floating-point rounding of the products.
+A window over a whole series runs in one task, so a series holding a large
+share of the bars (or a table with few series) leaves the cluster idle while
+a handful of tasks work. Here every series is cut into chunks (one per local
+month by default) and all row-level work runs in windows partitioned by
+series *and* chunk: a series spreads over as many tasks as it has months.
+
+What a row needs from earlier chunks comes from one pass over the chunk's
+rows, reduced to one small summary row per chunk:
+
+* the last non-null close and contract label, carried into later chunks, and
+  the first non-null close (the series' start price is the first of these);
+* the product of ``1 + r`` over the chunk's open bars whose return does not
+  depend on earlier chunks;
+* a short list of *candidate* bars: the bar whose return divides by the close
+  carried in from earlier chunks, and the first open bar of each contract
+  label seen in the chunk (a contract's first open bar has its return set to
+  zero on the adjusted basis).
+
+On the summary table (series x months, small), in one partitioning by
+series, the carried values are filled forward across chunks, each contract's
+first open bar is found among the candidates, and the products of earlier
+chunks are taken. A final pass per
+chunk joins its summary row, keyed on ``(contract_name, chunk)`` like the rows
+themselves, and compounds within the chunk. The rows are checkpointed once,
+so both passes read them without recomputing the bars. The result equals the single-window computation up to
+floating-point rounding of the products.
 """
 
 from __future__ import annotations
@@ -30,12 +34,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schema as S
+from ..session import checkpoint_root
 
 KEY = ["contract_name", "_chunk"]
+ROLL_INPUT = ["contract_name", "local_time", "close_price", "contract", "market_hour"]
 
 
 def chunk_of(ts: str = "local_time", unit: str = "month") -> Column:
-    """Chunk number of a time: months (or days) since 1970."""
+    """Chunk number of a time: months (or days) since year 0 / 1970."""
     t = F.col(ts)
     if unit == "month":
         return (F.year(t) * 12 + F.month(t)).cast("int")
@@ -56,75 +62,138 @@ def _chunks():
     return Window.partitionBy("contract_name").orderBy("_chunk")
 
 
-def _carry_in(chunk_rows: DataFrame) -> DataFrame:
-    """Values entering each chunk from the series' earlier chunks."""
+def _growth(close: Column, prev: Column) -> Column:
+    """``1 + r`` for a close-to-close return, ``r`` 0 where it is undefined."""
+    return 1.0 + F.coalesce(F.try_divide(close, prev) - 1.0, F.lit(0.0))
+
+
+def chunked_rows(bars: DataFrame, carry=(), unit: str = "month") -> DataFrame:
+    """The bars with their chunk number, checkpointed.
+
+    Both passes read these rows; the checkpoint (in the shared checkpoint
+    folder) cuts the lineage so the bars are not rebuilt for each pass. Each
+    pass shuffles what it reads by ``(contract_name, chunk)``.
+    """
+    S.require(bars, ROLL_INPUT, "bars")
+    rows = bars.select(*ROLL_INPUT, *carry).withColumn("_chunk", chunk_of("local_time", unit))
+    checkpoint_root(bars.sparkSession)
+    return rows.checkpoint(eager=True)
+
+
+def _chunk_summaries(rows: DataFrame) -> DataFrame:
+    """One row per series and chunk with what its rows need from earlier chunks."""
     t = F.col("local_time")
-    summary = chunk_rows.groupBy(*KEY).agg(
+    is_open = F.col("market_hour") == "open"
+    run = _running()
+    inner = rows.select(*KEY, "local_time", "close_price", "contract", "market_hour").withColumns(
+        {
+            "_cin": F.last("close_price", ignorenulls=True).over(run),
+            "_kin": F.last("contract", ignorenulls=True).over(run),
+        }
+    )
+    inner = inner.withColumn("_pin", F.lag("_cin").over(_within()))
+    inner = inner.withColumns(
+        {
+            # The first bar with a close in the chunk divides by the carried close.
+            "_is_f": F.col("_cin").isNotNull() & F.col("_pin").isNull(),
+            "_fac": _growth(F.col("_cin"), F.col("_pin")),
+            "_first": F.coalesce(t == F.min(F.when(is_open, t)).over(Window.partitionBy(*KEY, "_kin")), F.lit(False)),
+        }
+    )
+    inner = inner.withColumn("_cand", is_open & (F.col("_is_f") | F.col("_first")))
+    chunk = inner.groupBy(*KEY).agg(
         F.max_by("close_price", F.when(F.col("close_price").isNotNull(), t)).alias("_last_close"),
-        F.max_by("contract", F.when(F.col("contract").isNotNull(), t)).alias("_last_contract"),
         F.min_by("close_price", F.when(F.col("close_price").isNotNull(), t)).alias("_first_close"),
+        F.max_by("contract", F.when(F.col("contract").isNotNull(), t)).alias("_last_contract"),
+        F.coalesce(F.product(F.when(is_open & ~F.col("_cand"), F.col("_fac"))), F.lit(1.0)).alias("_g"),
+        F.collect_list(
+            F.when(
+                F.col("_cand"),
+                F.struct(t.alias("t"), F.col("_kin").alias("label"), "_is_f", "_fac", "_first"),
+            )
+        ).alias("_cands"),
     )
+    # Everything below works on the summary rows of one series at a time, in
+    # chunk order: one small exchange by series.
     before = _chunks().rowsBetween(Window.unboundedPreceding, -1)
     every = _chunks().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return summary.select(
+    chunk = chunk.withColumns(
+        {
+            "_carry_close": F.last("_last_close", ignorenulls=True).over(before),
+            "_carry_contract": F.last("_last_contract", ignorenulls=True).over(before),
+            "c0": F.first("_first_close", ignorenulls=True).over(every),
+        }
+    )
+    # Candidates with their label resolved (the prefix of a chunk takes the
+    # carried contract) and the growth of the carried-close bar settled.
+    carried_growth = _growth(F.col("_first_close"), F.col("_carry_close"))
+    chunk = chunk.withColumn(
+        "_res",
+        F.transform(
+            "_cands",
+            lambda c: F.struct(
+                c["t"].alias("t"),
+                F.coalesce(c["label"], F.col("_carry_contract")).alias("label"),
+                c["_first"].alias("first"),
+                F.when(c["_is_f"], carried_growth).otherwise(c["_fac"]).alias("fac"),
+            ),
+        ),
+    )
+    # Labels whose first open bar lies in an earlier chunk.
+    firsts = F.transform(F.filter("_res", lambda c: c["first"]), lambda c: c["label"])
+    chunk = chunk.withColumn("_seen", F.flatten(F.collect_list(firsts).over(before)))
+
+    def is_start(c):
+        earlier_here = F.exists(
+            "_res", lambda d: d["first"] & d["label"].eqNullSafe(c["label"]) & (d["t"] < c["t"])
+        )
+        seen = F.exists("_seen", lambda x: x.eqNullSafe(c["label"]))
+        return c["first"] & ~seen & ~earlier_here
+
+    one = F.lit(1.0)
+    chunk = chunk.select(
+        *KEY,
+        "_carry_close",
+        "_carry_contract",
+        "c0",
+        F.transform(F.filter("_res", is_start), lambda c: F.struct(c["label"].alias("label"), c["t"].alias("t"))).alias("_starts"),
+        (F.col("_g") * F.aggregate("_res", one, lambda acc, c: acc * c["fac"])).alias("_p"),
+        (F.col("_g") * F.aggregate("_res", one, lambda acc, c: acc * F.when(is_start(c), one).otherwise(c["fac"]))).alias("_pa"),
+    )
+    return chunk.select(
         *KEY,
-        F.last("_last_close", ignorenulls=True).over(before).alias("_carry_close"),
-        F.last("_last_contract", ignorenulls=True).over(before).alias("_carry_contract"),
-        F.first("_first_close", ignorenulls=True).over(every).alias("c0"),
+        "_carry_close",
+        "_carry_contract",
+        "c0",
+        "_starts",
+        F.coalesce(F.product("_p").over(before), one).alias("_prior"),
+        F.coalesce(F.product("_pa").over(before), one).alias("_prior_adj"),
     )
 
 
 def roll_adjustment_split(bars: DataFrame, carry=(), unit: str = "month") -> DataFrame:
-    """Same result as ``roll_adjustment``, computed chunk by chunk."""
-    S.require(bars, ["contract_name", "local_time", "close_price", "contract", "market_hour"], "bars")
-    rows = (
-        bars.select("contract_name", "local_time", "close_price", "contract", "market_hour", *carry)
-        .withColumn("_chunk", chunk_of("local_time", unit))
-        .repartition(*KEY)
-    )
-    rows = rows.join(_carry_in(rows), KEY)
-
-    filled = rows.withColumns(
+    """Roll-adjusted (``adj``) and unadjusted (``unadj``) close on open bars,
+    computed chunk by chunk; see the module notes."""
+    rows = chunked_rows(bars, carry, unit)
+    # Only the summary moves: the rows keep their (series, chunk) partitioning,
+    # so the windows below need no exchange and no task holds a whole series.
+    joined = rows.join(_chunk_summaries(rows).hint("shuffle_hash"), KEY)
+    run = _running()
+    filled = joined.withColumns(
         {
-            "_close": F.coalesce(F.last("close_price", ignorenulls=True).over(_running()), F.col("_carry_close")),
-            "_contract": F.coalesce(F.last("contract", ignorenulls=True).over(_running()), F.col("_carry_contract")),
+            "_close": F.coalesce(F.last("close_price", ignorenulls=True).over(run), F.col("_carry_close")),
+            "_contract": F.coalesce(F.last("contract", ignorenulls=True).over(run), F.col("_carry_contract")),
         }
     )
     prev = F.coalesce(F.lag("_close").over(_within()), F.col("_carry_close"))
-    opened = (
-        filled.withColumn("rtn", F.coalesce(F.try_divide(F.col("_close"), prev) - 1.0, F.lit(0.0)))
-        .where(F.col("market_hour") == "open")
-        .withColumn("_ckey", F.coalesce(F.col("_contract"), F.lit("")))
-    )
-
-    # First open bar of each contract: the least open time per chunk, then
-    # the chunk that holds the contract's overall least, as a small map.
-    per_chunk = opened.groupBy(*KEY, "_ckey").agg(F.min("local_time").alias("_t"))
-    firsts = per_chunk.withColumn("_tmin", F.min("_t").over(Window.partitionBy("contract_name", "_ckey"))).where(
-        F.col("_t") == F.col("_tmin")
-    )
-    starts = firsts.groupBy(*KEY).agg(F.map_from_entries(F.collect_list(F.struct("_ckey", "_t"))).alias("_starts"))
-    flagged = opened.join(starts, KEY, "left").withColumn(
-        "rtn_adj",
-        F.when(F.element_at(F.col("_starts"), F.col("_ckey")) == F.col("local_time"), F.lit(0.0)).otherwise(F.col("rtn")),
-    )
-
-    # Products of earlier chunks.
-    growth = flagged.groupBy(*KEY).agg(
-        F.product(1.0 + F.col("rtn")).alias("_g"), F.product(1.0 + F.col("rtn_adj")).alias("_ga")
-    )
-    before = _chunks().rowsBetween(Window.unboundedPreceding, -1)
-    prior = growth.select(
-        *KEY,
-        F.coalesce(F.product("_g").over(before), F.lit(1.0)).alias("_p"),
-        F.coalesce(F.product("_ga").over(before), F.lit(1.0)).alias("_pa"),
-    )
-    out = flagged.join(prior, KEY)
-    return out.where(F.col("c0").isNotNull()).select(
+    opened = filled.withColumn("rtn", _growth(F.col("_close"), prev) - 1.0).where(F.col("market_hour") == "open")
+    started = F.exists("_starts", lambda s: s["label"].eqNullSafe(F.col("_contract")) & (s["t"] == F.col("local_time")))
+    flagged = opened.withColumn("rtn_adj", F.when(started, F.lit(0.0)).otherwise(F.col("rtn")))
+    return flagged.where(F.col("c0").isNotNull()).select(
         "contract_name",
         "local_time",
         F.col("_contract").alias("contract"),
-        (F.col("c0") * F.col("_p") * F.product(1.0 + F.col("rtn")).over(_running())).alias("unadj"),
-        (F.col("c0") * F.col("_pa") * F.product(1.0 + F.col("rtn_adj")).over(_running())).alias("adj"),
+        (F.col("c0") * F.col("_prior") * F.product(1.0 + F.col("rtn")).over(run)).alias("unadj"),
+        (F.col("c0") * F.col("_prior_adj") * F.product(1.0 + F.col("rtn_adj")).over(run)).alias("adj"),
         *carry,
     )

@@ -57,15 +57,27 @@ def repeated_clock_flag(df: DataFrame) -> DataFrame:
     ).drop("_nyc_dup")
 
 
-def current_bars(feed: DataFrame, keep_bookkeeping: bool = False) -> DataFrame:
+def current_bars(feed: DataFrame, keep_bookkeeping: bool = False, columns=None) -> DataFrame:
     """The current-bars table: one row per series and local time.
 
+    ``columns`` limits the bar columns carried (default: all of them). The
+    latest-delivery step packs the carried columns into one struct, which
+    Spark cannot prune afterwards, so a job that needs few columns should
+    name them here; the scan then reads only those, the two wall clocks and
+    the delivery order.
+
     Nulls stay null and broken bars are kept as delivered; ``quarantine`` in
     :mod:`barsmith.operators.quality` separates them when needed.
     """
     require_feed(feed)
-    feed = S.with_nan_as_null(feed)
-    flagged = repeated_clock_flag(latest_deliveries(feed))
+    cols = list(columns) if columns else list(S.BAR_COLUMNS)
+    unknown = [c for c in cols if c not in S.BAR_COLUMNS]
+    if unknown:
+        raise ValueError(f"not bar columns: {unknown}")
+    cols = [c for c in S.BAR_COLUMNS if c in cols]
+    # The slot key, the clocks the daylight-saving check reads, the delivery order.
+    needed = list(dict.fromkeys(["contract_name", "utc_time", "nyc_time", "local_time", *cols, *BOOKKEEPING]))
+    feed = S.with_nan_as_null(feed.select(*needed))
+    flagged = repeated_clock_flag(latest_deliveries(feed, keep=needed))
     out = flagged.where(~F.col("hidden"))
-    cols = S.BAR_COLUMNS + (BOOKKEEPING if keep_bookkeeping else [])
-    return out.select(*cols)
+    return out.select(*cols, *(BOOKKEEPING if keep_bookkeeping else []))

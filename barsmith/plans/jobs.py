@@ -35,9 +35,17 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bar_feed")
 
 
-def bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current bars built from the deliveries."""
-    return ingest.current_bars(feed(spark, data_dir))
+# Bar columns read by the common job families; naming them lets the scan and
+# every shuffle carry only these.
+ROLL_INPUT = ("contract_name", "local_time", "close_price", "contract", "market_hour")
+OHLC = ("open_price", "high_price", "low_price", "close_price")
+VOLUME_INPUT = ("contract_name", "local_time", "market_hour", "buy_vol", "sell_vol")
+CLOSES = ("contract_name", "local_time", "close_price")
+
+
+def bars(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Current bars built from the deliveries, limited to ``columns`` if given."""
+    return ingest.current_bars(feed(spark, data_dir), columns=columns)
 
 
 def market_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +62,11 @@ def instruments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll-adjusted closes with the UTC instant kept for alignment."""
-    return adjust.roll_adjustment(bars(spark, data_dir), carry=["utc_time"])
+    return adjust.roll_adjustment(bars(spark, data_dir, ROLL_INPUT + ("utc_time",)), carry=["utc_time"])
 
 
 def adjusted_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = bars(spark, data_dir)
+    b = bars(spark, data_dir, ROLL_INPUT + OHLC + ("utc_time",))
     out = adjust.roll_adjustment(b, carry=["utc_time", "open_price", "high_price", "low_price", "close_price"])
     return out.withColumn("spread", F.col("adj") - F.col("unadj"))
 
@@ -199,7 +207,7 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reshape.series_coverage(bars(spark, data_dir))
+    return reshape.series_coverage(bars(spark, data_dir, ("contract_name", "local_time")))
 
 
 def calendar_status_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,38 +301,38 @@ def trailing_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_first_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.drop_first_date(daily.daily_volume(bars(spark, data_dir)))
+    return daily.drop_first_date(daily.daily_volume(bars(spark, data_dir, VOLUME_INPUT)))
 
 
 # ---------------------------------------------------------------- returns and roll adjustment
 
 
 def bar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return adjust.bar_returns(bars(spark, data_dir))
+    return adjust.bar_returns(bars(spark, data_dir, CLOSES))
 
 
 def neutralize_rolls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return adjust.neutralize_rolls(bars(spark, data_dir))
+    return adjust.neutralize_rolls(bars(spark, data_dir, ROLL_INPUT))
 
 
 def start_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return adjust.start_prices(bars(spark, data_dir)).select("contract_name", "local_time", "start_price")
+    return adjust.start_prices(bars(spark, data_dir, CLOSES)).select("contract_name", "local_time", "start_price")
 
 
 def roll_adjusted_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    return adjust.roll_adjustment(bars(spark, data_dir))
+    return adjust.roll_adjustment(bars(spark, data_dir, ROLL_INPUT))
 
 
 def roll_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    return adjust.roll_spread(adjust.roll_adjustment(bars(spark, data_dir)))
+    return adjust.roll_spread(adjust.roll_adjustment(bars(spark, data_dir, ROLL_INPUT)))
 
 
 def roll_adjusted_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return adjust.roll_adjusted_ohlc(bars(spark, data_dir))
+    return adjust.roll_adjusted_ohlc(bars(spark, data_dir, ROLL_INPUT + OHLC))
 
 
 def adjusted_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return adjust.adjusted_in_year(bars(spark, data_dir), 2023)
+    return adjust.adjusted_in_year(bars(spark, data_dir, ROLL_INPUT), 2023)
 
 
 def apply_return_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,7 +346,7 @@ def compound_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = bars(spark, data_dir).select("contract_name", "local_time", "close_price")
+    b = bars(spark, data_dir, CLOSES)
     return adjust.fill_gaps(b, ["close_price"], ("forward", "backward"))
 
 
@@ -367,31 +375,31 @@ def bars_from_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.daily_volume(bars(spark, data_dir))
+    return daily.daily_volume(bars(spark, data_dir, VOLUME_INPUT))
 
 
 def avg_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.avg_daily_volume(daily.daily_volume(bars(spark, data_dir)))
+    return daily.avg_daily_volume(daily.daily_volume(bars(spark, data_dir, VOLUME_INPUT)))
 
 
 def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.daily_bars(bars(spark, data_dir))
+    return daily.daily_bars(bars(spark, data_dir, ROLL_INPUT + OHLC))
 
 
 def bar_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.bar_range(bars(spark, data_dir))
+    return daily.bar_range(bars(spark, data_dir, ROLL_INPUT + OHLC))
 
 
 def daily_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.daily_range(daily.daily_bars(bars(spark, data_dir)))
+    return daily.daily_range(daily.daily_bars(bars(spark, data_dir, ROLL_INPUT + OHLC)))
 
 
 def avg_bar_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.mean_by_basis(daily.bar_range(bars(spark, data_dir)))
+    return daily.mean_by_basis(daily.bar_range(bars(spark, data_dir, ROLL_INPUT + OHLC)))
 
 
 def avg_daily_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.mean_by_basis(daily.daily_range(daily.daily_bars(bars(spark, data_dir))))
+    return daily.mean_by_basis(daily.daily_range(daily.daily_bars(bars(spark, data_dir, ROLL_INPUT + OHLC))))
 
 
 def daily_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,7 +410,7 @@ def daily_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_volume_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    dv = daily.drop_first_date(daily.daily_volume(bars(spark, data_dir)))
+    dv = daily.drop_first_date(daily.daily_volume(bars(spark, data_dir, VOLUME_INPUT)))
     sides = dv.select(
         "contract_name",
         F.inline(F.array(F.struct(F.lit("buy").alias("side"), F.col("buy_vol").alias("v")), F.struct(F.lit("sell").alias("side"), F.col("sell_vol").alias("v")))),
@@ -416,11 +424,11 @@ def window_return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_range_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.histogram(daily.bar_range(bars(spark, data_dir)), "price_range", ["contract_name", "roll"])
+    return stats.histogram(daily.bar_range(bars(spark, data_dir, ROLL_INPUT + OHLC)), "price_range", ["contract_name", "roll"])
 
 
 def daily_range_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    dr = daily.daily_range(daily.daily_bars(bars(spark, data_dir)))
+    dr = daily.daily_range(daily.daily_bars(bars(spark, data_dir, ROLL_INPUT + OHLC)))
     return stats.histogram(dr, "price_range", ["contract_name", "roll"])
 
 
@@ -468,7 +476,7 @@ def avg_total_window_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.window_volume(bars(spark, data_dir))
+    return windows.window_volume(bars(spark, data_dir, ("contract_name", "utc_time", "market_hour", "buy_vol", "sell_vol")))
 
 
 def window_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -501,7 +509,7 @@ def to_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reshape.to_wide(daily.bar_range(bars(spark, data_dir)), ["contract_name", "local_time"], "roll", "price_range", ["adj", "unadj"])
+    return reshape.to_wide(daily.bar_range(bars(spark, data_dir, ROLL_INPUT + OHLC)), ["contract_name", "local_time"], "roll", "price_range", ["adj", "unadj"])
 
 
 def aligned_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", partitions: int = 8, extra: dict | N
         SparkSession.builder.master(master)
         .appName("barsmith")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.session.timeZone", "UTC")
