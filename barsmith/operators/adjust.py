@@ -18,9 +18,9 @@ by local time, declared once (``series_window``) so consecutive windows share on
 exchange and one sort. After ingestion a series holds at most one row per
 five-minute slot, so each partition is bounded by the length of the time
 span, not by the size of the data; more data means more series, hence more
-partitions. The roll adjustment itself runs split into monthly chunks of each
-series (:mod:`barsmith.operators.chunked`), so its parallelism does not stop
-at the number of series.
+partitions. The roll adjustment checks the longest series first and splits
+every series into monthly chunks (:mod:`barsmith.operators.chunked`) when one
+is too long for a task, so a hot series never lands in a single task.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schema as S
-from .chunked import roll_adjustment_split
+from . import chunked
 
 
 def series_window(key="contract_name", order="local_time"):
@@ -104,15 +104,30 @@ def start_prices(bars: DataFrame) -> DataFrame:
     )
 
 
-def roll_adjustment(bars: DataFrame, carry=()) -> DataFrame:
+# Rows of one series that a single window partition may hold. A longer
+# series is split into monthly chunks so that no task holds all of it; up to
+# this size one window per series is cheaper than the chunk bookkeeping.
+SERIES_ROWS_PER_TASK = 2_000_000
+
+
+def roll_adjustment(bars: DataFrame, carry=(), max_series_rows: int = SERIES_ROWS_PER_TASK) -> DataFrame:
     """Roll-adjusted (``adj``) and unadjusted (``unadj``) close on open bars.
 
     ``carry`` names further bar columns to keep (such as the raw prices).
-    Series without any non-null close give no rows. The work is split into
-    monthly chunks of each series (:mod:`barsmith.operators.chunked`), so
-    no task holds a whole series.
+    Series without any non-null close give no rows.
+
+    The input is checkpointed and its longest series counted. When every
+    series has at most ``max_series_rows`` bars, each series is one window
+    partition; otherwise every series is split into monthly chunks
+    (:mod:`barsmith.operators.chunked`), so a hot series spreads over many
+    tasks. Both give the same result.
     """
-    return roll_adjustment_split(bars, carry)
+    S.require(bars, chunked.ROLL_INPUT, "bars")
+    rows = chunked.materialize(bars.select(*chunked.ROLL_INPUT, *carry))
+    longest = rows.groupBy("contract_name").count().agg(F.max("count")).first()[0] or 0
+    if longest <= max_series_rows:
+        return roll_adjustment_single(rows, carry)
+    return chunked.roll_adjustment_split(rows, carry, checkpoint=False)
 
 
 def roll_adjustment_single(bars: DataFrame, carry=()) -> DataFrame:

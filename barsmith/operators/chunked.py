@@ -67,17 +67,26 @@ def _growth(close: Column, prev: Column) -> Column:
     return 1.0 + F.coalesce(F.try_divide(close, prev) - 1.0, F.lit(0.0))
 
 
-def chunked_rows(bars: DataFrame, carry=(), unit: str = "month") -> DataFrame:
-    """The bars with their chunk number, checkpointed.
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed in the shared checkpoint folder (eager).
 
-    Both passes read these rows; the checkpoint (in the shared checkpoint
-    folder) cuts the lineage so the bars are not rebuilt for each pass. Each
-    pass shuffles what it reads by ``(contract_name, chunk)``.
+    Later passes read the written rows instead of recomputing their lineage;
+    an executor lost afterwards costs a re-read, not a rebuild.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def chunked_rows(bars: DataFrame, carry=(), unit: str = "month", checkpoint: bool = True) -> DataFrame:
+    """The bars with their chunk number, checkpointed unless already read
+    from a checkpoint (``checkpoint=False``).
+
+    Both passes read these rows; each shuffles what it reads by
+    ``(contract_name, chunk)``.
     """
     S.require(bars, ROLL_INPUT, "bars")
     rows = bars.select(*ROLL_INPUT, *carry).withColumn("_chunk", chunk_of("local_time", unit))
-    checkpoint_root(bars.sparkSession)
-    return rows.checkpoint(eager=True)
+    return materialize(rows) if checkpoint else rows
 
 
 def _chunk_summaries(rows: DataFrame) -> DataFrame:
@@ -171,10 +180,10 @@ def _chunk_summaries(rows: DataFrame) -> DataFrame:
     )
 
 
-def roll_adjustment_split(bars: DataFrame, carry=(), unit: str = "month") -> DataFrame:
+def roll_adjustment_split(bars: DataFrame, carry=(), unit: str = "month", checkpoint: bool = True) -> DataFrame:
     """Roll-adjusted (``adj``) and unadjusted (``unadj``) close on open bars,
     computed chunk by chunk; see the module notes."""
-    rows = chunked_rows(bars, carry, unit)
+    rows = chunked_rows(bars, carry, unit, checkpoint)
     # Only the summary moves: the rows keep their (series, chunk) partitioning,
     # so the windows below need no exchange and no task holds a whole series.
     joined = rows.join(_chunk_summaries(rows).hint("shuffle_hash"), KEY)

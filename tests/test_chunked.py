@@ -141,3 +141,9 @@ def test_carry_columns_are_kept(spark):
     out = chunked.roll_adjustment_split(b, carry=["open_price", "utc_time"], unit="day")
     assert out.columns == ["contract_name", "local_time", "contract", "unadj", "adj", "open_price", "utc_time"]
     assert out.where(F.col("utc_time") != F.col("local_time")).count() == 0
+
+
+@pytest.mark.parametrize("bound", [3, 10_000])
+def test_roll_adjustment_splits_long_series_only_when_needed(spark, bound):
+    b = frame(spark, random_rows(7))
+    assert not mismatches(adjust.roll_adjustment_single(b), adjust.roll_adjustment(b, max_series_rows=bound))
