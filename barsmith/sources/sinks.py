@@ -19,8 +19,14 @@ def with_partition_columns(bars: DataFrame, clock: str = "local_time") -> DataFr
 
 
 def write_bars(bars: DataFrame, path: str, clock: str = "local_time") -> None:
-    """Write a bar table partitioned by zone and local year, replacing ``path``."""
-    with_partition_columns(bars, clock).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
+    """Write a bar table partitioned by zone and local year, replacing ``path``.
+
+    Rows are rebalanced on the partition columns first: each folder is
+    written by few tasks (few files), and adaptive execution splits a folder
+    that holds a large share of the rows (a busy zone) over several tasks.
+    """
+    out = with_partition_columns(bars, clock).hint("rebalance", *PARTITIONS)
+    out.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
 
 
 def read_partitioned_bars(spark: SparkSession, path: str, columns=S.BAR_COLUMNS) -> DataFrame:
