@@ -81,9 +81,8 @@ def _neutralized(bars: DataFrame) -> DataFrame:
     """Open bars with ``rtn`` and ``rtn_adj`` (0 on each contract's first open bar)."""
     rets = _close_returns(bars).where(is_open())
     contract_start = F.min("local_time").over(Window.partitionBy("contract_name", "_contract"))
-    return rets.withColumn(
-        "rtn_adj", F.when(F.col("local_time") == contract_start, F.lit(0.0)).otherwise(F.col("rtn"))
-    )
+    flagged = rets.withColumn("_start", F.col("local_time") == contract_start)
+    return flagged.withColumn("rtn_adj", F.when(F.col("_start"), F.lit(0.0)).otherwise(F.col("rtn")))
 
 
 def neutralize_rolls(bars: DataFrame) -> DataFrame:
@@ -94,6 +93,19 @@ def neutralize_rolls(bars: DataFrame) -> DataFrame:
     )
 
 
+def roll_gaps(bars: DataFrame) -> DataFrame:
+    """Per series and contract, the raw return on the contract's first open bar.
+
+    That bar's return is set to zero on the adjusted basis, so ``gap`` is the
+    price jump the roll adjustment removes: over a series, the product of
+    ``1 + gap`` equals the ratio of the unadjusted to the adjusted close.
+    """
+    S.require(bars, ["contract_name", "local_time", "close_price", "contract", "market_hour"], "bars")
+    return _neutralized(bars).where("_start").select(
+        "contract_name", F.col("_contract").alias("contract"), "local_time", F.col("rtn").alias("gap")
+    )
+
+
 def start_prices(bars: DataFrame) -> DataFrame:
     """Each series' first non-null close and its time, open market or not."""
     t = F.when(F.col("close_price").isNotNull(), F.col("local_time"))

@@ -259,6 +259,7 @@ def cumulative_window_return(kept: DataFrame) -> DataFrame:
     k = kept.select("window", "contract_name", "time", "adj", "unadj")
     axis = k.select("window", "time").distinct().withColumn("_day", F.to_date("time"))
     firsts = k.groupBy("window", "contract_name").agg(F.min("time").alias("_first"))
+    # One row per preset: these two are broadcast, bounded by the preset list.
     t0 = firsts.groupBy("window").agg(F.max("_first").alias("_t0"), F.max(F.to_date("_first")).alias("_d0"))
     last_day = axis.groupBy("window").agg(F.max("_day").alias("_dn"))
     spans = (

@@ -315,6 +315,10 @@ def neutralize_rolls(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjust.neutralize_rolls(bars(spark, data_dir, ROLL_INPUT))
 
 
+def roll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return adjust.roll_gaps(bars(spark, data_dir, ROLL_INPUT))
+
+
 def start_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjust.start_prices(bars(spark, data_dir, CLOSES)).select("contract_name", "local_time", "start_price")
 

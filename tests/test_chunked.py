@@ -147,3 +147,17 @@ def test_carry_columns_are_kept(spark):
 def test_roll_adjustment_splits_long_series_only_when_needed(spark, bound):
     b = frame(spark, random_rows(7))
     assert not mismatches(adjust.roll_adjustment_single(b), adjust.roll_adjustment(b, max_series_rows=bound))
+
+
+@pytest.mark.parametrize("rows", [hand_rows, lambda: random_rows(11)])
+def test_roll_gaps_explain_the_gap_between_bases(spark, rows):
+    b = frame(spark, rows())
+    growth = adjust.roll_gaps(b).groupBy("contract_name").agg(F.product(1.0 + F.col("gap")).alias("g"))
+    last = adjust.roll_adjustment_single(b).groupBy("contract_name").agg(
+        F.max_by(F.try_divide("unadj", "adj"), "local_time").alias("ratio")
+    )
+    # A zero close leaves both bases at zero from then on: no ratio to explain.
+    got = {r.contract_name: (r.g, r.ratio) for r in growth.join(last, "contract_name").collect() if r.ratio is not None}
+    assert got
+    for series, (g, ratio) in got.items():
+        assert g == pytest.approx(ratio, rel=1e-9), series
