@@ -245,26 +245,39 @@ def apply_return_events(returns: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def compound_returns(returns: DataFrame, starts: DataFrame, rtn: str = "rtn") -> DataFrame:
+def compound_returns(returns: DataFrame, starts: DataFrame, rtn: str = "rtn", max_series_rows: int = SERIES_ROWS_PER_TASK) -> DataFrame:
     """``start_price × Π(1 + r)`` per series up to and including each row.
 
     A null return counts as 0; a series without a start price gives no rows.
+    Series longer than ``max_series_rows`` are compounded in monthly chunks.
     """
     joined = returns.join(starts.where(F.col("start_price").isNotNull()), "contract_name", "inner")
-    growth = F.product(1.0 + F.coalesce(F.col(rtn), F.lit(0.0))).over(running())
-    return joined.select("contract_name", "local_time", (F.col("start_price") * growth).alias("price"))
+    factor = 1.0 + F.coalesce(F.col(rtn), F.lit(0.0))
+    rows = chunked.materialize(joined.select("contract_name", "local_time", "start_price", factor.alias("_f")))
+    if chunked.longest_group(rows) <= max_series_rows:
+        growth = rows.withColumn("_growth", F.product("_f").over(running()))
+    else:
+        growth = chunked.running_product(rows, F.col("_f"), "_growth")
+    return growth.select("contract_name", "local_time", (F.col("start_price") * F.col("_growth")).alias("price"))
 
 
-def fill_gaps(df: DataFrame, columns=("close_price",), directions=("forward", "backward")) -> DataFrame:
-    """Fill NULLs within each series, in the directions asked, in that order."""
-    out = df
+def fill_gaps(df: DataFrame, columns=("close_price",), directions=("forward", "backward"), max_series_rows: int = SERIES_ROWS_PER_TASK) -> DataFrame:
+    """Fill NULLs within each series, in the directions asked, in that order.
+
+    Series longer than ``max_series_rows`` are filled in monthly chunks.
+    """
+    for d in directions:
+        if d not in ("forward", "backward"):
+            raise ValueError(f"direction must be forward or backward, not {d!r}")
+    out = chunked.materialize(df)
+    split = chunked.longest_group(out) > max_series_rows
     for d in directions:
-        if d == "forward":
+        if split:
+            out = (chunked.forward_fill if d == "forward" else chunked.backward_fill)(out, list(columns))
+        elif d == "forward":
             out = out.withColumns({c: F.last(c, ignorenulls=True).over(running()) for c in columns})
-        elif d == "backward":
-            out = out.withColumns({c: F.first(c, ignorenulls=True).over(ahead()) for c in columns})
         else:
-            raise ValueError(f"direction must be forward or backward, not {d!r}")
+            out = out.withColumns({c: F.first(c, ignorenulls=True).over(ahead()) for c in columns})
     return out
 
 

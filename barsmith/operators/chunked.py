@@ -206,3 +206,67 @@ def roll_adjustment_split(bars: DataFrame, carry=(), unit: str = "month", checkp
         (F.col("c0") * F.col("_prior_adj") * F.product(1.0 + F.col("rtn_adj")).over(run)).alias("adj"),
         *carry,
     )
+
+
+# ---------------------------------------------------------------- generic scans
+#
+# Forward fill, backward fill and running products over a series, split the
+# same way: a per-chunk summary, a carry from the other chunks of the series
+# (a window over the small summary), then a window inside each chunk.
+
+
+def longest_group(df: DataFrame, key: str = "contract_name") -> int:
+    """Rows in the largest group of ``key`` (0 for an empty frame)."""
+    return df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+
+
+def _keyed(df: DataFrame, key: str, order: str, unit: str) -> DataFrame:
+    return df.withColumn("_chunk", chunk_of(order, unit))
+
+
+def forward_fill(df: DataFrame, columns, key: str = "contract_name", order: str = "local_time", unit: str = "month") -> DataFrame:
+    """Each NULL in ``columns`` takes the latest earlier non-NULL value of its group."""
+    rows = _keyed(df, key, order, unit)
+    t = F.col(order)
+    summary = rows.groupBy(key, "_chunk").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), t)).alias(f"_last_{c}") for c in columns]
+    )
+    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(
+        key, "_chunk", *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_in_{c}") for c in columns]
+    )
+    run = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = rows.join(carry.hint("shuffle_hash"), [key, "_chunk"])
+    return joined.withColumns(
+        {c: F.coalesce(F.last(c, ignorenulls=True).over(run), F.col(f"_in_{c}")) for c in columns}
+    ).select(*df.columns)
+
+
+def backward_fill(df: DataFrame, columns, key: str = "contract_name", order: str = "local_time", unit: str = "month") -> DataFrame:
+    """Each NULL in ``columns`` takes the earliest later non-NULL value of its group."""
+    rows = _keyed(df, key, order, unit)
+    t = F.col(order)
+    summary = rows.groupBy(key, "_chunk").agg(
+        *[F.min_by(c, F.when(F.col(c).isNotNull(), t)).alias(f"_first_{c}") for c in columns]
+    )
+    after = Window.partitionBy(key).orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
+    carry = summary.select(
+        key, "_chunk", *[F.first(f"_first_{c}", ignorenulls=True).over(after).alias(f"_in_{c}") for c in columns]
+    )
+    ahead = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    joined = rows.join(carry.hint("shuffle_hash"), [key, "_chunk"])
+    return joined.withColumns(
+        {c: F.coalesce(F.first(c, ignorenulls=True).over(ahead), F.col(f"_in_{c}")) for c in columns}
+    ).select(*df.columns)
+
+
+def running_product(df: DataFrame, factor: Column, name: str, key: str = "contract_name", order: str = "local_time", unit: str = "month") -> DataFrame:
+    """Add ``name``: the product of ``factor`` over the group's rows up to and
+    including the current one (NULL factors are skipped)."""
+    rows = _keyed(df, key, order, unit).withColumn("_factor", factor)
+    summary = rows.groupBy(key, "_chunk").agg(F.product("_factor").alias("_g"))
+    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = summary.select(key, "_chunk", F.coalesce(F.product("_g").over(before), F.lit(1.0)).alias("_prior"))
+    run = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = rows.join(prior.hint("shuffle_hash"), [key, "_chunk"])
+    return joined.withColumn(name, F.col("_prior") * F.coalesce(F.product("_factor").over(run), F.lit(1.0))).select(*df.columns, name)

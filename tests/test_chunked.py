@@ -161,3 +161,34 @@ def test_roll_gaps_explain_the_gap_between_bases(spark, rows):
     assert got
     for series, (g, ratio) in got.items():
         assert g == pytest.approx(ratio, rel=1e-9), series
+
+
+def same_rows(a, b, key=("contract_name", "local_time")):
+    left = sorted(tuple(r) for r in a.select(*key, *[c for c in a.columns if c not in key]).collect())
+    right = sorted(tuple(r) for r in b.select(*key, *[c for c in a.columns if c not in key]).collect())
+    assert len(left) == len(right)
+    for x, y in zip(left, right):
+        assert x[: len(key)] == y[: len(key)]
+        for u, v in zip(x[len(key):], y[len(key):]):
+            assert (u is None and v is None) or u == pytest.approx(v, rel=1e-9)
+
+
+@pytest.mark.parametrize("directions", [("forward", "backward"), ("backward",), ("backward", "forward")])
+def test_fill_gaps_in_chunks(spark, directions):
+    b = frame(spark, random_rows(5)).select("contract_name", "local_time", "close_price", "open_price")
+    whole = adjust.fill_gaps(b, ["close_price", "open_price"], directions)
+    split = adjust.fill_gaps(b, ["close_price", "open_price"], directions, max_series_rows=3)
+    same_rows(whole, split)
+
+
+def test_compound_returns_in_chunks(spark):
+    rows = random_rows(9)
+    returns = spark.createDataFrame(
+        [(s, t, None if c is None else (c - 100.0) / 1000.0) for s, t, c, _, _ in rows],
+        "contract_name string, local_time timestamp_ntz, rtn double",
+    )
+    starts = spark.createDataFrame([("S0", 10.0), ("S1", None), ("S2", 5.0)], "contract_name string, start_price double")
+    whole = adjust.compound_returns(returns, starts)
+    split = adjust.compound_returns(returns, starts, max_series_rows=3)
+    assert whole.select("contract_name").distinct().count() == 2
+    same_rows(whole, split)
