@@ -32,6 +32,12 @@ from .. import schema as S
 from . import chunked
 
 
+# Rows of one series that a single window partition may hold. A longer
+# series is split into monthly chunks so that no task holds all of it; up to
+# this size one window per series is cheaper than the chunk bookkeeping.
+SERIES_ROWS_PER_TASK = 2_000_000
+
+
 def series_window(key="contract_name", order="local_time"):
     """Rows of one series in time order."""
     keys = [key] if isinstance(key, str) else list(key)
@@ -71,10 +77,16 @@ def _close_returns(bars: DataFrame) -> DataFrame:
     return filled.withColumn("rtn", F.coalesce(F.try_divide(F.col("_close"), prev) - 1.0, F.lit(0.0)))
 
 
-def bar_returns(bars: DataFrame) -> DataFrame:
-    """Close-to-close return of every bar, closed bars included; 0 on the first."""
+def bar_returns(bars: DataFrame, max_series_rows: int = SERIES_ROWS_PER_TASK) -> DataFrame:
+    """Close-to-close return of every bar, closed bars included; 0 on the first.
+
+    Series longer than ``max_series_rows`` are computed in monthly chunks.
+    """
     S.require(bars, ["contract_name", "local_time", "close_price"], "bars")
-    return _close_returns(bars).select("contract_name", "local_time", "rtn")
+    rows = chunked.materialize(bars.select("contract_name", "local_time", "close_price"))
+    if chunked.longest_group(rows) > max_series_rows:
+        return chunked.close_returns(rows).select("contract_name", "local_time", "rtn")
+    return _close_returns(rows).select("contract_name", "local_time", "rtn")
 
 
 def _neutralized(bars: DataFrame) -> DataFrame:
@@ -85,23 +97,30 @@ def _neutralized(bars: DataFrame) -> DataFrame:
     return flagged.withColumn("rtn_adj", F.when(F.col("_start"), F.lit(0.0)).otherwise(F.col("rtn")))
 
 
-def neutralize_rolls(bars: DataFrame) -> DataFrame:
+def _neutralized_checked(bars: DataFrame, max_series_rows: int) -> DataFrame:
+    """:func:`_neutralized`, in monthly chunks when a series is too long."""
+    S.require(bars, chunked.ROLL_INPUT, "bars")
+    rows = chunked.materialize(bars.select(*chunked.ROLL_INPUT))
+    if chunked.longest_group(rows) > max_series_rows:
+        return chunked.neutralized_split(rows, checkpoint=False)
+    return _neutralized(rows)
+
+
+def neutralize_rolls(bars: DataFrame, max_series_rows: int = SERIES_ROWS_PER_TASK) -> DataFrame:
     """Open-bar returns with each contract's first open bar set to zero."""
-    S.require(bars, ["contract_name", "local_time", "close_price", "contract", "market_hour"], "bars")
-    return _neutralized(bars).select(
+    return _neutralized_checked(bars, max_series_rows).select(
         "contract_name", "local_time", F.col("_contract").alias("contract"), F.col("rtn_adj").alias("rtn")
     )
 
 
-def roll_gaps(bars: DataFrame) -> DataFrame:
+def roll_gaps(bars: DataFrame, max_series_rows: int = SERIES_ROWS_PER_TASK) -> DataFrame:
     """Per series and contract, the raw return on the contract's first open bar.
 
     That bar's return is set to zero on the adjusted basis, so ``gap`` is the
     price jump the roll adjustment removes: over a series, the product of
     ``1 + gap`` equals the ratio of the unadjusted to the adjusted close.
     """
-    S.require(bars, ["contract_name", "local_time", "close_price", "contract", "market_hour"], "bars")
-    return _neutralized(bars).where("_start").select(
+    return _neutralized_checked(bars, max_series_rows).where("_start").select(
         "contract_name", F.col("_contract").alias("contract"), "local_time", F.col("rtn").alias("gap")
     )
 
@@ -116,12 +135,6 @@ def start_prices(bars: DataFrame) -> DataFrame:
     )
 
 
-# Rows of one series that a single window partition may hold. A longer
-# series is split into monthly chunks so that no task holds all of it; up to
-# this size one window per series is cheaper than the chunk bookkeeping.
-SERIES_ROWS_PER_TASK = 2_000_000
-
-
 def roll_adjustment(bars: DataFrame, carry=(), max_series_rows: int = SERIES_ROWS_PER_TASK) -> DataFrame:
     """Roll-adjusted (``adj``) and unadjusted (``unadj``) close on open bars.
 

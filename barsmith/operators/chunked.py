@@ -180,9 +180,10 @@ def _chunk_summaries(rows: DataFrame) -> DataFrame:
     )
 
 
-def roll_adjustment_split(bars: DataFrame, carry=(), unit: str = "month", checkpoint: bool = True) -> DataFrame:
-    """Roll-adjusted (``adj``) and unadjusted (``unadj``) close on open bars,
-    computed chunk by chunk; see the module notes."""
+def neutralized_split(bars: DataFrame, carry=(), unit: str = "month", checkpoint: bool = True) -> DataFrame:
+    """Open bars with ``_contract``, ``rtn``, ``rtn_adj`` and ``_start`` (a
+    contract's first open bar), computed chunk by chunk, plus what
+    compounding needs: ``c0``, ``_prior`` and ``_prior_adj`` of the chunk."""
     rows = chunked_rows(bars, carry, unit, checkpoint)
     # Only the summary moves: the rows keep their (series, chunk) partitioning,
     # so the windows below need no exchange and no task holds a whole series.
@@ -197,7 +198,16 @@ def roll_adjustment_split(bars: DataFrame, carry=(), unit: str = "month", checkp
     prev = F.coalesce(F.lag("_close").over(_within()), F.col("_carry_close"))
     opened = filled.withColumn("rtn", _growth(F.col("_close"), prev) - 1.0).where(F.col("market_hour") == "open")
     started = F.exists("_starts", lambda s: s["label"].eqNullSafe(F.col("_contract")) & (s["t"] == F.col("local_time")))
-    flagged = opened.withColumn("rtn_adj", F.when(started, F.lit(0.0)).otherwise(F.col("rtn")))
+    return opened.withColumn("_start", started).withColumn(
+        "rtn_adj", F.when(F.col("_start"), F.lit(0.0)).otherwise(F.col("rtn"))
+    )
+
+
+def roll_adjustment_split(bars: DataFrame, carry=(), unit: str = "month", checkpoint: bool = True) -> DataFrame:
+    """Roll-adjusted (``adj``) and unadjusted (``unadj``) close on open bars,
+    computed chunk by chunk; see the module notes."""
+    flagged = neutralized_split(bars, carry, unit, checkpoint)
+    run = _running()
     return flagged.where(F.col("c0").isNotNull()).select(
         "contract_name",
         "local_time",
@@ -270,3 +280,21 @@ def running_product(df: DataFrame, factor: Column, name: str, key: str = "contra
     run = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     joined = rows.join(prior.hint("shuffle_hash"), [key, "_chunk"])
     return joined.withColumn(name, F.col("_prior") * F.coalesce(F.product("_factor").over(run), F.lit(1.0))).select(*df.columns, name)
+
+
+def close_returns(df: DataFrame, key: str = "contract_name", order: str = "local_time", unit: str = "month") -> DataFrame:
+    """Add ``rtn``: close-to-close return over forward-filled closes, 0 where
+    undefined; the first bar of a chunk divides by the close carried in."""
+    rows = _keyed(df, key, order, unit)
+    t = F.col(order)
+    summary = rows.groupBy(key, "_chunk").agg(
+        F.max_by("close_price", F.when(F.col("close_price").isNotNull(), t)).alias("_last")
+    )
+    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(key, "_chunk", F.last("_last", ignorenulls=True).over(before).alias("_in"))
+    within = Window.partitionBy(key, "_chunk").orderBy(order)
+    run = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = rows.join(carry.hint("shuffle_hash"), [key, "_chunk"])
+    filled = joined.withColumn("_close", F.coalesce(F.last("close_price", ignorenulls=True).over(run), F.col("_in")))
+    prev = F.coalesce(F.lag("_close").over(within), F.col("_in"))
+    return filled.withColumn("rtn", _growth(F.col("_close"), prev) - 1.0).select(*df.columns, "rtn")

@@ -170,7 +170,10 @@ def same_rows(a, b, key=("contract_name", "local_time")):
     for x, y in zip(left, right):
         assert x[: len(key)] == y[: len(key)]
         for u, v in zip(x[len(key):], y[len(key):]):
-            assert (u is None and v is None) or u == pytest.approx(v, rel=1e-9)
+            if isinstance(u, float) and isinstance(v, float):
+                assert u == pytest.approx(v, rel=1e-9)
+            else:
+                assert u == v
 
 
 @pytest.mark.parametrize("directions", [("forward", "backward"), ("backward",), ("backward", "forward")])
@@ -192,3 +195,11 @@ def test_compound_returns_in_chunks(spark):
     split = adjust.compound_returns(returns, starts, max_series_rows=3)
     assert whole.select("contract_name").distinct().count() == 2
     same_rows(whole, split)
+
+
+@pytest.mark.parametrize("seed", [4, 8])
+def test_return_family_in_chunks(spark, seed):
+    b = frame(spark, random_rows(seed))
+    same_rows(adjust.bar_returns(b), adjust.bar_returns(b, max_series_rows=3))
+    same_rows(adjust.neutralize_rolls(b), adjust.neutralize_rolls(b, max_series_rows=3))
+    same_rows(adjust.roll_gaps(b), adjust.roll_gaps(b, max_series_rows=3))
