@@ -38,6 +38,12 @@ from . import chunked
 SERIES_ROWS_PER_TASK = 2_000_000
 
 
+def series_bound(max_series_rows: int | None = None) -> int:
+    """The row bound for one series' window partition: the argument, or the
+    module's ``SERIES_ROWS_PER_TASK`` read at call time."""
+    return SERIES_ROWS_PER_TASK if max_series_rows is None else max_series_rows
+
+
 def series_window(key="contract_name", order="local_time"):
     """Rows of one series in time order."""
     keys = [key] if isinstance(key, str) else list(key)
@@ -53,11 +59,6 @@ def whole(key="contract_name", order="local_time"):
     return series_window(key, order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def ahead(key="contract_name", order="local_time"):
-    """From the current row to the series' last row."""
-    return series_window(key, order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-
-
 def is_open() -> Column:
     return F.col("market_hour") == "open"
 
@@ -77,14 +78,14 @@ def _close_returns(bars: DataFrame) -> DataFrame:
     return filled.withColumn("rtn", F.coalesce(F.try_divide(F.col("_close"), prev) - 1.0, F.lit(0.0)))
 
 
-def bar_returns(bars: DataFrame, max_series_rows: int = SERIES_ROWS_PER_TASK) -> DataFrame:
+def bar_returns(bars: DataFrame, max_series_rows: int | None = None) -> DataFrame:
     """Close-to-close return of every bar, closed bars included; 0 on the first.
 
     Series longer than ``max_series_rows`` are computed in monthly chunks.
     """
     S.require(bars, ["contract_name", "local_time", "close_price"], "bars")
     rows = chunked.materialize(bars.select("contract_name", "local_time", "close_price"))
-    if chunked.longest_group(rows) > max_series_rows:
+    if chunked.longest_group(rows) > series_bound(max_series_rows):
         return chunked.close_returns(rows).select("contract_name", "local_time", "rtn")
     return _close_returns(rows).select("contract_name", "local_time", "rtn")
 
@@ -97,23 +98,23 @@ def _neutralized(bars: DataFrame) -> DataFrame:
     return flagged.withColumn("rtn_adj", F.when(F.col("_start"), F.lit(0.0)).otherwise(F.col("rtn")))
 
 
-def _neutralized_checked(bars: DataFrame, max_series_rows: int) -> DataFrame:
+def _neutralized_checked(bars: DataFrame, max_series_rows: int | None) -> DataFrame:
     """:func:`_neutralized`, in monthly chunks when a series is too long."""
     S.require(bars, chunked.ROLL_INPUT, "bars")
     rows = chunked.materialize(bars.select(*chunked.ROLL_INPUT))
-    if chunked.longest_group(rows) > max_series_rows:
+    if chunked.longest_group(rows) > series_bound(max_series_rows):
         return chunked.neutralized_split(rows, checkpoint=False)
     return _neutralized(rows)
 
 
-def neutralize_rolls(bars: DataFrame, max_series_rows: int = SERIES_ROWS_PER_TASK) -> DataFrame:
+def neutralize_rolls(bars: DataFrame, max_series_rows: int | None = None) -> DataFrame:
     """Open-bar returns with each contract's first open bar set to zero."""
     return _neutralized_checked(bars, max_series_rows).select(
         "contract_name", "local_time", F.col("_contract").alias("contract"), F.col("rtn_adj").alias("rtn")
     )
 
 
-def roll_gaps(bars: DataFrame, max_series_rows: int = SERIES_ROWS_PER_TASK) -> DataFrame:
+def roll_gaps(bars: DataFrame, max_series_rows: int | None = None) -> DataFrame:
     """Per series and contract, the raw return on the contract's first open bar.
 
     That bar's return is set to zero on the adjusted basis, so ``gap`` is the
@@ -135,7 +136,7 @@ def start_prices(bars: DataFrame) -> DataFrame:
     )
 
 
-def roll_adjustment(bars: DataFrame, carry=(), max_series_rows: int = SERIES_ROWS_PER_TASK) -> DataFrame:
+def roll_adjustment(bars: DataFrame, carry=(), max_series_rows: int | None = None) -> DataFrame:
     """Roll-adjusted (``adj``) and unadjusted (``unadj``) close on open bars.
 
     ``carry`` names further bar columns to keep (such as the raw prices).
@@ -148,9 +149,9 @@ def roll_adjustment(bars: DataFrame, carry=(), max_series_rows: int = SERIES_ROW
     tasks. Both give the same result.
     """
     S.require(bars, chunked.ROLL_INPUT, "bars")
-    rows = chunked.materialize(bars.select(*chunked.ROLL_INPUT, *carry))
+    rows = chunked.materialize(bars.select(*dict.fromkeys([*chunked.ROLL_INPUT, *carry])))
     longest = rows.groupBy("contract_name").count().agg(F.max("count")).first()[0] or 0
-    if longest <= max_series_rows:
+    if longest <= series_bound(max_series_rows):
         return roll_adjustment_single(rows, carry)
     return chunked.roll_adjustment_split(rows, carry, checkpoint=False)
 
@@ -258,39 +259,57 @@ def apply_return_events(returns: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def compound_returns(returns: DataFrame, starts: DataFrame, rtn: str = "rtn", max_series_rows: int = SERIES_ROWS_PER_TASK) -> DataFrame:
+def _names(x) -> list[str]:
+    return [x] if isinstance(x, str) else list(x)
+
+
+def running_growth(df: DataFrame, factor: Column, name: str, key="contract_name", order="local_time", max_series_rows: int | None = None) -> DataFrame:
+    """Add ``name``: the product of ``factor`` over each group's rows in
+    ``order`` up to and including the current one.
+
+    The input is checkpointed and its largest group counted; groups are split
+    into monthly chunks when one holds more than ``max_series_rows`` rows.
+    """
+    rows = chunked.materialize(df.withColumn("_factor", factor))
+    if chunked.longest_group(rows, key) > series_bound(max_series_rows):
+        out = chunked.running_product(rows, F.col("_factor"), name, key, order)
+    else:
+        w = Window.partitionBy(*_names(key)).orderBy(*_names(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = rows.withColumn(name, F.product("_factor").over(w))
+    return out.drop("_factor")
+
+
+def compound_returns(returns: DataFrame, starts: DataFrame, rtn: str = "rtn", max_series_rows: int | None = None) -> DataFrame:
     """``start_price × Π(1 + r)`` per series up to and including each row.
 
     A null return counts as 0; a series without a start price gives no rows.
-    Series longer than ``max_series_rows`` are compounded in monthly chunks.
     """
     joined = returns.join(starts.where(F.col("start_price").isNotNull()), "contract_name", "inner")
     factor = 1.0 + F.coalesce(F.col(rtn), F.lit(0.0))
-    rows = chunked.materialize(joined.select("contract_name", "local_time", "start_price", factor.alias("_f")))
-    if chunked.longest_group(rows) <= max_series_rows:
-        growth = rows.withColumn("_growth", F.product("_f").over(running()))
-    else:
-        growth = chunked.running_product(rows, F.col("_f"), "_growth")
-    return growth.select("contract_name", "local_time", (F.col("start_price") * F.col("_growth")).alias("price"))
+    grown = running_growth(joined.select("contract_name", "local_time", "start_price", rtn), factor, "_growth", max_series_rows=max_series_rows)
+    return grown.select("contract_name", "local_time", (F.col("start_price") * F.col("_growth")).alias("price"))
 
 
-def fill_gaps(df: DataFrame, columns=("close_price",), directions=("forward", "backward"), max_series_rows: int = SERIES_ROWS_PER_TASK) -> DataFrame:
-    """Fill NULLs within each series, in the directions asked, in that order.
+def fill_gaps(df: DataFrame, columns=("close_price",), directions=("forward", "backward"), key="contract_name", order="local_time", max_series_rows: int | None = None) -> DataFrame:
+    """Fill NULLs within each group of ``key`` in ``order``, in the directions
+    asked, in that order.
 
-    Series longer than ``max_series_rows`` are filled in monthly chunks.
+    The input is checkpointed and its largest group counted; groups are
+    filled in monthly chunks when one holds more than ``max_series_rows`` rows.
     """
     for d in directions:
         if d not in ("forward", "backward"):
             raise ValueError(f"direction must be forward or backward, not {d!r}")
     out = chunked.materialize(df)
-    split = chunked.longest_group(out) > max_series_rows
+    split = chunked.longest_group(out, key) > series_bound(max_series_rows)
     for d in directions:
         if split:
-            out = (chunked.forward_fill if d == "forward" else chunked.backward_fill)(out, list(columns))
-        elif d == "forward":
-            out = out.withColumns({c: F.last(c, ignorenulls=True).over(running()) for c in columns})
+            out = (chunked.forward_fill if d == "forward" else chunked.backward_fill)(out, list(columns), key, order)
         else:
-            out = out.withColumns({c: F.first(c, ignorenulls=True).over(ahead()) for c in columns})
+            # Both directions are running frames (the backward fill runs in
+            # descending order), which Spark evaluates in one pass; a frame
+            # reaching to the partition's end would be re-read for every row.
+            out = out.withColumns({c: F.last(c, ignorenulls=True).over(chunked.running_frame(key, order, d == "backward")) for c in columns})
     return out
 
 
@@ -314,12 +333,9 @@ def carried_offsets(df: DataFrame, observed: Column) -> DataFrame:
     ``observed`` marks rows whose own offsets count; the others, closed or
     unobserved, take the latest earlier counted offsets, or 0 when none.
     """
-    return df.withColumns(
-        {
-            c: F.coalesce(F.last(F.when(observed, F.col(c)), ignorenulls=True).over(running()), F.lit(0.0))
-            for c in OFFSETS
-        }
-    )
+    counted = df.withColumns({c: F.when(observed, F.col(c)) for c in OFFSETS})
+    filled = fill_gaps(counted, OFFSETS, ("forward",))
+    return filled.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in OFFSETS})
 
 
 def ohlc_from_offsets(bars: DataFrame, observations: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ adjustments such as roll costs. Per series in local-time order:
 * volumes are the observation's on open bars, else 0;
 * the contract label follows the zone's roll schedule.
 
-All per-series steps are windows over one partitioning by series; the
-supplied tables are joined on series and time.
+Per-series steps are windows by series, split into monthly chunks when a
+series is longer than a task should hold; the supplied tables are joined on
+series and time.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions.clocks import quarter_label
-from .adjust import OFFSETS, carried_offsets, dedupe_observations, is_open, running, summed_events
+from .adjust import OFFSETS, carried_offsets, dedupe_observations, is_open, running_growth, summed_events
 from .rolls import contract_rolls, label_contracts
 
 
@@ -36,7 +37,7 @@ def bars_from_returns(calendar: DataFrame, instruments: DataFrame, observations:
     ev = summed_events(events)
     g = grid.join(obs, ["contract_name", "local_time"], "left").join(ev, ["contract_name", "local_time"], "left")
     r = F.when(is_open(), F.coalesce(F.col("rtn"), F.lit(0.0))).otherwise(F.lit(0.0)) + F.coalesce(F.col("adjustment"), F.lit(0.0))
-    g = g.withColumn("open_price", F.col("start_price") * F.product(1.0 + r).over(running()))
+    g = running_growth(g, 1.0 + r, "_growth").withColumn("open_price", F.col("start_price") * F.col("_growth")).drop("_growth")
     g = carried_offsets(g, is_open() & F.col("_seen").isNotNull())
     g = g.withColumns(
         {

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schema as S
-from ..session import checkpoint_root
+from ..session import work_path
 
 KEY = ["contract_name", "_chunk"]
 ROLL_INPUT = ["contract_name", "local_time", "close_price", "contract", "market_hour"]
@@ -68,13 +68,16 @@ def _growth(close: Column, prev: Column) -> Column:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed in the shared checkpoint folder (eager).
+    """``df`` written as Parquet under the shared checkpoint folder and read back.
 
     Later passes read the written rows instead of recomputing their lineage;
-    an executor lost afterwards costs a re-read, not a rebuild.
+    an executor lost afterwards costs a re-read, not a rebuild. Parquet is
+    columnar and compressed, and the read gives the planner true sizes.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def chunked_rows(bars: DataFrame, carry=(), unit: str = "month", checkpoint: bool = True) -> DataFrame:
@@ -85,7 +88,7 @@ def chunked_rows(bars: DataFrame, carry=(), unit: str = "month", checkpoint: boo
     ``(contract_name, chunk)``.
     """
     S.require(bars, ROLL_INPUT, "bars")
-    rows = bars.select(*ROLL_INPUT, *carry).withColumn("_chunk", chunk_of("local_time", unit))
+    rows = bars.select(*dict.fromkeys([*ROLL_INPUT, *carry])).withColumn("_chunk", chunk_of("local_time", unit))
     return materialize(rows) if checkpoint else rows
 
 
@@ -225,76 +228,92 @@ def roll_adjustment_split(bars: DataFrame, carry=(), unit: str = "month", checkp
 # (a window over the small summary), then a window inside each chunk.
 
 
-def longest_group(df: DataFrame, key: str = "contract_name") -> int:
+def _names(x) -> list[str]:
+    return [x] if isinstance(x, str) else list(x)
+
+
+def running_frame(key="contract_name", order="local_time", descending: bool = False, extra=()):
+    """Rows from a group's first row (its last, when ``descending``) up to
+    and including the current one; ``extra`` adds partition columns."""
+    orders = [F.col(o).desc() if descending else F.col(o) for o in _names(order)]
+    w = Window.partitionBy(*_names(key), *extra).orderBy(*orders)
+    return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def longest_group(df: DataFrame, key="contract_name") -> int:
     """Rows in the largest group of ``key`` (0 for an empty frame)."""
-    return df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    return df.groupBy(*_names(key)).count().agg(F.max("count")).first()[0] or 0
 
 
-def _keyed(df: DataFrame, key: str, order: str, unit: str) -> DataFrame:
-    return df.withColumn("_chunk", chunk_of(order, unit))
+def _keyed(df: DataFrame, key, order, unit: str):
+    """``df`` with its chunk (from the first ordering column), the summary
+    window over a group's chunks, and the ordering inside a chunk."""
+    keys, orders = _names(key), _names(order)
+    rows = df.withColumn("_chunk", chunk_of(orders[0], unit))
+    over_chunks = Window.partitionBy(*keys).orderBy("_chunk")
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(*orders)
+    return rows, keys, F.struct(*orders), over_chunks, inside
 
 
-def forward_fill(df: DataFrame, columns, key: str = "contract_name", order: str = "local_time", unit: str = "month") -> DataFrame:
+def forward_fill(df: DataFrame, columns, key="contract_name", order="local_time", unit: str = "month") -> DataFrame:
     """Each NULL in ``columns`` takes the latest earlier non-NULL value of its group."""
-    rows = _keyed(df, key, order, unit)
-    t = F.col(order)
-    summary = rows.groupBy(key, "_chunk").agg(
+    rows, keys, t, over_chunks, inside = _keyed(df, key, order, unit)
+    summary = rows.groupBy(*keys, "_chunk").agg(
         *[F.max_by(c, F.when(F.col(c).isNotNull(), t)).alias(f"_last_{c}") for c in columns]
     )
-    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = over_chunks.rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
-        key, "_chunk", *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_in_{c}") for c in columns]
+        *keys, "_chunk", *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_in_{c}") for c in columns]
     )
-    run = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = rows.join(carry.hint("shuffle_hash"), [key, "_chunk"])
+    run = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = rows.join(carry.hint("shuffle_hash"), [*keys, "_chunk"])
     return joined.withColumns(
         {c: F.coalesce(F.last(c, ignorenulls=True).over(run), F.col(f"_in_{c}")) for c in columns}
     ).select(*df.columns)
 
 
-def backward_fill(df: DataFrame, columns, key: str = "contract_name", order: str = "local_time", unit: str = "month") -> DataFrame:
+def backward_fill(df: DataFrame, columns, key="contract_name", order="local_time", unit: str = "month") -> DataFrame:
     """Each NULL in ``columns`` takes the earliest later non-NULL value of its group."""
-    rows = _keyed(df, key, order, unit)
-    t = F.col(order)
-    summary = rows.groupBy(key, "_chunk").agg(
+    rows, keys, t, over_chunks, inside = _keyed(df, key, order, unit)
+    summary = rows.groupBy(*keys, "_chunk").agg(
         *[F.min_by(c, F.when(F.col(c).isNotNull(), t)).alias(f"_first_{c}") for c in columns]
     )
-    after = Window.partitionBy(key).orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
+    after = over_chunks.rowsBetween(1, Window.unboundedFollowing)
     carry = summary.select(
-        key, "_chunk", *[F.first(f"_first_{c}", ignorenulls=True).over(after).alias(f"_in_{c}") for c in columns]
+        *keys, "_chunk", *[F.first(f"_first_{c}", ignorenulls=True).over(after).alias(f"_in_{c}") for c in columns]
     )
-    ahead = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    joined = rows.join(carry.hint("shuffle_hash"), [key, "_chunk"])
+    # A descending running frame: one pass per chunk.
+    ahead = running_frame(key, order, descending=True, extra=("_chunk",))
+    joined = rows.join(carry.hint("shuffle_hash"), [*keys, "_chunk"])
     return joined.withColumns(
-        {c: F.coalesce(F.first(c, ignorenulls=True).over(ahead), F.col(f"_in_{c}")) for c in columns}
+        {c: F.coalesce(F.last(c, ignorenulls=True).over(ahead), F.col(f"_in_{c}")) for c in columns}
     ).select(*df.columns)
 
 
-def running_product(df: DataFrame, factor: Column, name: str, key: str = "contract_name", order: str = "local_time", unit: str = "month") -> DataFrame:
+def running_product(df: DataFrame, factor: Column, name: str, key="contract_name", order="local_time", unit: str = "month") -> DataFrame:
     """Add ``name``: the product of ``factor`` over the group's rows up to and
     including the current one (NULL factors are skipped)."""
-    rows = _keyed(df, key, order, unit).withColumn("_factor", factor)
-    summary = rows.groupBy(key, "_chunk").agg(F.product("_factor").alias("_g"))
-    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prior = summary.select(key, "_chunk", F.coalesce(F.product("_g").over(before), F.lit(1.0)).alias("_prior"))
-    run = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = rows.join(prior.hint("shuffle_hash"), [key, "_chunk"])
-    return joined.withColumn(name, F.col("_prior") * F.coalesce(F.product("_factor").over(run), F.lit(1.0))).select(*df.columns, name)
+    rows, keys, _, over_chunks, inside = _keyed(df.withColumn("_factor", factor), key, order, unit)
+    summary = rows.groupBy(*keys, "_chunk").agg(F.product("_factor").alias("_g"))
+    before = over_chunks.rowsBetween(Window.unboundedPreceding, -1)
+    prior = summary.select(*keys, "_chunk", F.coalesce(F.product("_g").over(before), F.lit(1.0)).alias("_prior"))
+    run = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = rows.join(prior.hint("shuffle_hash"), [*keys, "_chunk"])
+    product = F.col("_prior") * F.coalesce(F.product("_factor").over(run), F.lit(1.0))
+    return joined.withColumn(name, product).select(*df.columns, name)
 
 
-def close_returns(df: DataFrame, key: str = "contract_name", order: str = "local_time", unit: str = "month") -> DataFrame:
+def close_returns(df: DataFrame, key="contract_name", order="local_time", unit: str = "month") -> DataFrame:
     """Add ``rtn``: close-to-close return over forward-filled closes, 0 where
     undefined; the first bar of a chunk divides by the close carried in."""
-    rows = _keyed(df, key, order, unit)
-    t = F.col(order)
-    summary = rows.groupBy(key, "_chunk").agg(
+    rows, keys, t, over_chunks, inside = _keyed(df, key, order, unit)
+    summary = rows.groupBy(*keys, "_chunk").agg(
         F.max_by("close_price", F.when(F.col("close_price").isNotNull(), t)).alias("_last")
     )
-    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(key, "_chunk", F.last("_last", ignorenulls=True).over(before).alias("_in"))
-    within = Window.partitionBy(key, "_chunk").orderBy(order)
-    run = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = rows.join(carry.hint("shuffle_hash"), [key, "_chunk"])
+    before = over_chunks.rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, "_chunk", F.last("_last", ignorenulls=True).over(before).alias("_in"))
+    run = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = rows.join(carry.hint("shuffle_hash"), [*keys, "_chunk"])
     filled = joined.withColumn("_close", F.coalesce(F.last("close_price", ignorenulls=True).over(run), F.col("_in")))
-    prev = F.coalesce(F.lag("_close").over(within), F.col("_in"))
+    prev = F.coalesce(F.lag("_close").over(inside), F.col("_in"))
     return filled.withColumn("rtn", _growth(F.col("_close"), prev) - 1.0).select(*df.columns, "rtn")

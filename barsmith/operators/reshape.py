@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .adjust import fill_gaps
+
 from .calendar import calendar_status_codes
 
 BAR_PRICES = {"open": "open_price", "high": "high_price", "low": "low_price", "close": "close_price"}
@@ -146,7 +148,8 @@ def aligned_panel(bars: DataFrame, clock: str = "nyc_time", value: str = "close_
 
     The axis is the distinct ``clock`` values of all bars. Series rows are
     matched to the axis by day (an equi-join on series-day and axis-day, so
-    no cross join), then filled within the series.
+    no cross join), then filled within the series (in monthly chunks when a
+    series is longer than a task should hold).
     """
     b = bars.select("contract_name", F.col(clock).alias("_t"), F.col(value).alias("_v"))
     axis = b.select("_t").distinct().withColumn("_day", F.to_date("_t"))
@@ -154,7 +157,5 @@ def aligned_panel(bars: DataFrame, clock: str = "nyc_time", value: str = "close_
     hi = axis.select(F.max("_day")).scalar()
     series_days = b.select("contract_name").distinct().select("contract_name", F.explode(F.sequence(lo, hi)).alias("_day"))
     panel = series_days.join(axis, "_day").join(b, ["contract_name", "_t"], "left")
-    w = Window.partitionBy("contract_name").orderBy("_t")
-    filled = panel.withColumn("_v", F.first("_v", ignorenulls=True).over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
-    filled = filled.withColumn("_v", F.last("_v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    filled = fill_gaps(panel.select("contract_name", "_t", "_v"), ["_v"], ("backward", "forward"), order="_t")
     return filled.select(F.col("_t").alias(clock), "contract_name", F.col("_v").alias(value))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.clocks import CLOSED_HOURS, ZONE_TZ, exists_on_clock, utc_to_clock
 from ..functions.prices import percent_change, ratio_return, relative_range
-from .adjust import basis_prices
+from .adjust import basis_prices, fill_gaps
 from .dims import bounded_broadcast
 
 BOUNDS = ("half_open", "closed", "endpoints")
@@ -279,13 +279,8 @@ def cumulative_window_return(kept: DataFrame) -> DataFrame:
     )
     after = k.join(F.broadcast(t0.select("window", "_t0")), "window").where(F.col("time") > F.col("_t0"))
     at_axis = panel.select("window", "contract_name", "time").join(after.select("window", "contract_name", "time", "adj", "unadj"), ["window", "contract_name", "time"], "left")
-    w = Window.partitionBy("window", "contract_name").orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = at_axis.join(before, ["window", "contract_name"], "left").withColumns(
-        {
-            "adj": F.coalesce(F.last("adj", ignorenulls=True).over(w), F.col("_adj0")),
-            "unadj": F.coalesce(F.last("unadj", ignorenulls=True).over(w), F.col("_unadj0")),
-        }
-    )
+    carried = fill_gaps(at_axis.join(before, ["window", "contract_name"], "left"), ["adj", "unadj"], ("forward",), key=["window", "contract_name"], order="time")
+    filled = carried.withColumns({"adj": F.coalesce("adj", "_adj0"), "unadj": F.coalesce("unadj", "_unadj0")})
     later = filled.join(F.broadcast(t0.select("window", "_t0")), "window").where(F.col("time") > F.col("_t0"))
     entries = [F.struct(F.lit(b).alias("roll"), ratio_return(b, f"_{b}0").alias("value")) for b in ("adj", "unadj")]
     return later.select("window", "time", "contract_name", F.inline(F.array(*entries)))

@@ -1,6 +1,8 @@
 """Every job that has SQL in ``barsmith/plans/sql`` gives the same rows as
 that SQL run by DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from barsmith.plans import jobs
@@ -18,3 +20,35 @@ def test_job_matches_sql(spark, sf001, name):
     want = duck_frame(sf001, statement(name))
     problems = compare(got, want)
     assert not problems, "\n".join(problems)
+
+
+# Jobs whose per-series scans switch to monthly chunks for long series. With
+# the bound lowered to a few rows every series is split, and the result must
+# still equal the SQL.
+SPLIT_JOBS = [
+    "roll_adjusted_close",
+    "roll_adjusted_ohlc",
+    "daily_bars",
+    "window_return",
+    "window_range",
+    "bar_returns",
+    "neutralize_rolls",
+    "roll_gaps",
+    "apply_return_events",
+    "fill_gaps",
+    "compound_returns",
+    "ohlc_from_offsets",
+    "label_contracts",
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", SPLIT_JOBS)
+def test_split_jobs_match_sql(spark, data_root, monkeypatch, folder, name):
+    from barsmith.operators import adjust
+
+    monkeypatch.setattr(adjust, "SERIES_ROWS_PER_TASK", 50)
+    path = os.path.join(data_root, folder)
+    got = getattr(jobs, name)(spark, path)
+    problems = compare(got, duck_frame(path, statement(name)))
+    assert not problems, "\n".join(problems)

@@ -203,3 +203,22 @@ def test_return_family_in_chunks(spark, seed):
     same_rows(adjust.bar_returns(b), adjust.bar_returns(b, max_series_rows=3))
     same_rows(adjust.neutralize_rolls(b), adjust.neutralize_rolls(b, max_series_rows=3))
     same_rows(adjust.roll_gaps(b), adjust.roll_gaps(b, max_series_rows=3))
+
+
+@pytest.mark.parametrize("name, key", [("aligned_panel", ("contract_name", "nyc_time")), ("cumulative_window_return", ("window", "contract_name", "time", "roll"))])
+def test_panels_filled_in_chunks(spark, sf001, monkeypatch, name, key):
+    from barsmith.plans import jobs
+
+    whole = getattr(jobs, name)(spark, sf001)
+    monkeypatch.setattr(adjust, "SERIES_ROWS_PER_TASK", 50)
+    split = getattr(jobs, name)(spark, sf001)
+    values = [c for c in whole.columns if c not in key]
+    a = whole.withColumn("_in", F.lit(True)).alias("a")
+    b = split.withColumn("_in", F.lit(True)).alias("b")
+    j = a.join(b, list(key), "full")
+    bad = F.col("a._in").isNull() | F.col("b._in").isNull()
+    for c in values:
+        x, y = F.col(f"a.{c}"), F.col(f"b.{c}")
+        bad = bad | (x.isNull() != y.isNull()) | F.coalesce(F.abs(x - y) > 1e-9 * F.greatest(F.abs(x), F.lit(1.0)), F.lit(False))
+    assert whole.count() > 0
+    assert j.where(bad).count() == 0
