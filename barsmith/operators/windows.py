@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ..functions.clocks import CLOSED_HOURS, ZONE_TZ, exists_on_clock, utc_to_clock
 from ..functions.prices import percent_change, ratio_return, relative_range
 from .adjust import basis_prices, fill_gaps
+from .chunked import materialize
 from .dims import bounded_broadcast
 
 BOUNDS = ("half_open", "closed", "endpoints")
@@ -256,7 +257,8 @@ def cumulative_window_return(kept: DataFrame) -> DataFrame:
     join is keyed on (preset, day) and spreads evenly; prices are then
     carried forward per series.
     """
-    k = kept.select("window", "contract_name", "time", "adj", "unadj")
+    # Four branches read the kept bars: stage them once.
+    k = materialize(kept.select("window", "contract_name", "time", "adj", "unadj"))
     axis = k.select("window", "time").distinct().withColumn("_day", F.to_date("time"))
     firsts = k.groupBy("window", "contract_name").agg(F.min("time").alias("_first"))
     # One row per preset: these two are broadcast, bounded by the preset list.
