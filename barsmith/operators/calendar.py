@@ -55,7 +55,7 @@ def zone_counts(instruments: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def counts_frame(spark: SparkSession, counts: dict, zones=None) -> DataFrame:
-    """``{zone: n}`` as a DataFrame, checked like the reference's arguments.
+    """``{zone: n}`` as a DataFrame, with its arguments checked.
 
     An unknown zone raises ``ValueError``; a count that is not a whole number
     raises ``TypeError``.

@@ -28,7 +28,7 @@ from .dims import bounded_broadcast
 
 BOUNDS = ("half_open", "closed", "endpoints")
 
-# Presets of the cross-market notebook: (zone, first hour, last hour) with
+# Presets of the cross-market report: (zone, first hour, last hour) with
 # both hours included.
 VOLUME_PRESETS = {"NYC": ("NYC", 9, 12, True), "London": ("London", 8, 11, False)}
 VOLUME_FROM = dt.date(2020, 1, 1)
@@ -288,14 +288,14 @@ def cumulative_window_return(kept: DataFrame) -> DataFrame:
     return later.select("window", "time", "contract_name", F.inline(F.array(*entries)))
 
 
-def lookback_cumulative_return(kept: DataFrame, back: int = 2, reference_window: str = "NYC") -> DataFrame:
+def lookback_cumulative_return(kept: DataFrame, back: int = 2, cutoff_window: str = "NYC") -> DataFrame:
     """Cumulative window return over the trailing ``back + 1`` calendar years.
 
     ``full`` cuts the full-history curve; ``rebased`` compounds only bars of
-    those years. The cut-off year comes from the reference preset's axis and
+    those years. The cut-off year comes from the ``cutoff_window`` preset's axis and
     applies to both presets.
     """
-    cutoff = kept.where(F.col("window") == reference_window).select(F.max(F.year("time")) - back).scalar()
+    cutoff = kept.where(F.col("window") == cutoff_window).select(F.max(F.year("time")) - back).scalar()
     full = cumulative_window_return(kept).where(F.year("time") >= cutoff).withColumn("base", F.lit("full"))
     rebased = cumulative_window_return(kept.where(F.year("time") >= cutoff)).withColumn("base", F.lit("rebased"))
     return full.unionByName(rebased).select("base", "window", "time", "contract_name", "roll", "value")

@@ -5,7 +5,7 @@ Each job takes a Spark session and the folder holding the tables
 ``return_events``, one ``<name>.parquet`` each), composes the operators and
 returns a DataFrame. Jobs that produce files write them under the session's
 checkpoint folder (``spark.checkpoint.dir``) and return what they wrote, read
-back. Default parameters are those of the original notebooks.
+back. Default parameters are the standard settings of the analysis.
 """
 
 from __future__ import annotations
@@ -565,7 +565,7 @@ def null_handling(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- notebook reports
+# ---------------------------------------------------------------- analysis reports
 
 
 def roll_adjustment_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Whole-notebook reports: every table of an analysis in one run.
+"""Whole-analysis reports: every table of an analysis in one run.
 
 Each report writes its tables as Parquet under one folder and returns a
 long summary (section, contract_name, basis, value) of the headline numbers
