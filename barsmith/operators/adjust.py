@@ -263,20 +263,40 @@ def _names(x) -> list[str]:
     return [x] if isinstance(x, str) else list(x)
 
 
-def running_growth(df: DataFrame, factor: Column, name: str, key="contract_name", order="local_time", max_series_rows: int | None = None) -> DataFrame:
-    """Add ``name``: the product of ``factor`` over each group's rows in
-    ``order`` up to and including the current one.
-
-    The input is checkpointed and its largest group counted; groups are split
-    into monthly chunks when one holds more than ``max_series_rows`` rows.
+def series_scans(df: DataFrame, products: dict | None = None, forward=(), key="contract_name", order="local_time", max_series_rows: int | None = None) -> DataFrame:
+    """Running products and forward fills over each group of ``key`` in
+    ``order``, in one staged pass.
+
+    ``products`` maps new column names to factors: each gets the product of
+    its factor up to and including the row. ``forward`` names columns whose
+    NULLs take the latest earlier non-NULL value. The input is staged once
+    and its largest group counted; groups are split into monthly chunks when
+    one holds more than ``max_series_rows`` rows.
     """
-    rows = chunked.materialize(df.withColumn("_factor", factor))
-    if chunked.longest_group(rows, key) > series_bound(max_series_rows):
-        out = chunked.running_product(rows, F.col("_factor"), name, key, order)
+    products = products or {}
+    factors = {f"_factor_{n}": c for n, c in products.items()}
+    staged = chunked.materialize(df.withColumns(factors))
+    if chunked.longest_group(staged, key) > series_bound(max_series_rows):
+        out = staged
+        for n in products:
+            out = chunked.running_product(out, F.col(f"_factor_{n}"), n, key, order)
+        if forward:
+            out = chunked.forward_fill(out, list(forward), key, order)
     else:
-        w = Window.partitionBy(*_names(key)).orderBy(*_names(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = rows.withColumn(name, F.product("_factor").over(w))
-    return out.drop("_factor")
+        run = chunked.running_frame(key, order)
+        out = staged.withColumns(
+            {
+                **{n: F.product(f"_factor_{n}").over(run) for n in products},
+                **{c: F.last(c, ignorenulls=True).over(run) for c in forward},
+            }
+        )
+    return out.drop(*factors)
+
+
+def running_growth(df: DataFrame, factor: Column, name: str, key="contract_name", order="local_time", max_series_rows: int | None = None) -> DataFrame:
+    """Add ``name``: the product of ``factor`` over each group's rows in
+    ``order`` up to and including the current one (see :func:`series_scans`)."""
+    return series_scans(df, {name: factor}, (), key, order, max_series_rows)
 
 
 def compound_returns(returns: DataFrame, starts: DataFrame, rtn: str = "rtn", max_series_rows: int | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions.clocks import quarter_label
-from .adjust import OFFSETS, carried_offsets, dedupe_observations, is_open, running_growth, summed_events
+from .adjust import OFFSETS, dedupe_observations, is_open, series_scans, summed_events
 from .rolls import contract_rolls, label_contracts
 
 
@@ -37,8 +37,12 @@ def bars_from_returns(calendar: DataFrame, instruments: DataFrame, observations:
     ev = summed_events(events)
     g = grid.join(obs, ["contract_name", "local_time"], "left").join(ev, ["contract_name", "local_time"], "left")
     r = F.when(is_open(), F.coalesce(F.col("rtn"), F.lit(0.0))).otherwise(F.lit(0.0)) + F.coalesce(F.col("adjustment"), F.lit(0.0))
-    g = running_growth(g, 1.0 + r, "_growth").withColumn("open_price", F.col("start_price") * F.col("_growth")).drop("_growth")
-    g = carried_offsets(g, is_open() & F.col("_seen").isNotNull())
+    # Offsets count on observed open bars; others carry the latest counted
+    # ones (0 before any). Compounding and carrying share one staged pass.
+    observed = is_open() & F.col("_seen").isNotNull()
+    g = g.withColumns({c: F.when(observed, F.col(c)) for c in OFFSETS})
+    g = series_scans(g, {"_growth": 1.0 + r}, OFFSETS)
+    g = g.withColumns({"open_price": F.col("start_price") * F.col("_growth"), **{c: F.coalesce(F.col(c), F.lit(0.0)) for c in OFFSETS}})
     g = g.withColumns(
         {
             "high_price": F.col("open_price") + F.col("high_add"),
