@@ -9,7 +9,9 @@ repeated hour wins, and the loser must still be there to come back.
 The store is partitioned by zone and local year. A merge rewrites only the
 partitions its batch touches: those partitions are merged with the batch,
 staged under the checkpoint folder, then swapped in with dynamic partition
-overwrite. Merging the same batch twice leaves the table unchanged.
+overwrite. Every write is rebalanced on (zone, year) first, so a folder gets
+few files and a busy zone is split over several tasks. Merging the same
+batch twice leaves the table unchanged.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ def _store_rows(feed: DataFrame) -> DataFrame:
 def create_store(feed: DataFrame, path: str) -> None:
     """Build the store from deliveries, replacing anything at ``path``."""
     require_feed(feed)
-    _store_rows(feed).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
+    _store_rows(feed).hint("rebalance", *PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -68,10 +70,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str) -> list[tuple]
     merged = latest_deliveries(affected.unionByName(incoming.drop("year")), keep=cols)
     rows = repeated_clock_flag(merged).select(*STORE_COLUMNS).withColumn("year", F.year("local_time"))
     staging = work_path(spark, "store-staging")
-    rows.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(staging)
+    rows.hint("rebalance", *PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(staging)
     (
         spark.read.parquet(staging)
         .select(*STORE_COLUMNS, "year")
+        .hint("rebalance", *PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
