@@ -310,18 +310,25 @@ def compound_returns(returns: DataFrame, starts: DataFrame, rtn: str = "rtn", ma
     return grown.select("contract_name", "local_time", (F.col("start_price") * F.col("_growth")).alias("price"))
 
 
-def fill_gaps(df: DataFrame, columns=("close_price",), directions=("forward", "backward"), key="contract_name", order="local_time", max_series_rows: int | None = None) -> DataFrame:
+def fill_gaps(df: DataFrame, columns=("close_price",), directions=("forward", "backward"), key="contract_name", order="local_time", max_series_rows: int | None = None, longest: int | None = None) -> DataFrame:
     """Fill NULLs within each group of ``key`` in ``order``, in the directions
     asked, in that order.
 
-    The input is checkpointed and its largest group counted; groups are
-    filled in monthly chunks when one holds more than ``max_series_rows`` rows.
+    Groups are filled in monthly chunks when one holds more than
+    ``max_series_rows`` rows. ``longest`` is an upper bound on the largest
+    group that the caller already knows; without it the input is staged and
+    its largest group counted.
     """
     for d in directions:
         if d not in ("forward", "backward"):
             raise ValueError(f"direction must be forward or backward, not {d!r}")
-    out = chunked.materialize(df)
-    split = chunked.longest_group(out, key) > series_bound(max_series_rows)
+    out = df
+    if longest is None:
+        out = chunked.materialize(df)
+        longest = chunked.longest_group(out, key)
+    split = longest > series_bound(max_series_rows)
+    if split and out is df:
+        out = chunked.materialize(df)
     for d in directions:
         if split:
             out = (chunked.forward_fill if d == "forward" else chunked.backward_fill)(out, list(columns), key, order)

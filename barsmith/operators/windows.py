@@ -281,7 +281,13 @@ def cumulative_window_return(kept: DataFrame) -> DataFrame:
     )
     after = k.join(F.broadcast(t0.select("window", "_t0")), "window").where(F.col("time") > F.col("_t0"))
     at_axis = panel.select("window", "contract_name", "time").join(after.select("window", "contract_name", "time", "adj", "unadj"), ["window", "contract_name", "time"], "left")
-    carried = fill_gaps(at_axis.join(before, ["window", "contract_name"], "left"), ["adj", "unadj"], ("forward",), key=["window", "contract_name"], order="time")
+    # A series' panel rows are axis times of its preset: the longest axis
+    # bounds every group, so the fill needs no staging to find it.
+    longest = axis.groupBy("window").count().agg(F.max("count")).first()[0] or 0
+    carried = fill_gaps(
+        at_axis.join(before, ["window", "contract_name"], "left"), ["adj", "unadj"], ("forward",),
+        key=["window", "contract_name"], order="time", longest=longest,
+    )
     filled = carried.withColumns({"adj": F.coalesce("adj", "_adj0"), "unadj": F.coalesce("unadj", "_unadj0")})
     later = filled.join(F.broadcast(t0.select("window", "_t0")), "window").where(F.col("time") > F.col("_t0"))
     entries = [F.struct(F.lit(b).alias("roll"), ratio_return(b, f"_{b}0").alias("value")) for b in ("adj", "unadj")]
