@@ -29,3 +29,30 @@ def test_all_bar_columns_when_none_named(spark, sf001):
     for col in ("open_price", "buy_vol", "sell_vol", "weekday"):
         assert col in read
     assert "note" not in read
+
+
+def physical(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dimension_broadcast_only_under_its_bound(spark):
+    from barsmith.operators.dims import bounded_broadcast
+
+    facts = spark.range(1000).selectExpr("id % 3 AS k", "id")
+    dim = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "k long, name string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in physical(facts.join(bounded_broadcast(dim, max_rows=3), "k"))
+        assert "BroadcastHashJoin" not in physical(facts.join(bounded_broadcast(dim, max_rows=2), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_chunked_summaries_join_without_broadcasting_bars(spark, sf001):
+    from barsmith.operators import chunked
+
+    plan = physical(chunked.roll_adjustment_split(jobs.bars(spark, sf001, jobs.ROLL_INPUT)))
+    assert "ShuffledHashJoin" in plan
+    assert "BroadcastHashJoin" not in plan
