@@ -2,17 +2,19 @@
 
 Intermediate tables and streaming checkpoints go under the folder the cluster
 names in ``spark.checkpoint.dir``; that folder is shared by every executor, so
-a job that loses an executor can still read what was written. Only when the
-setting is missing (a single-machine run) is a fresh folder created and
-registered in the session.
+a job that loses an executor can still read what was written. Only on a local
+master may the setting be missing: a fresh folder is then created and
+registered in the session. On a cluster a missing setting is an error, since
+a folder on one machine would be invisible to the others.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators assume: ANSI arithmetic (division by zero handled with
 # try_divide), adaptive execution for skewed joins and small shuffles.
@@ -48,6 +50,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        master = spark.sparkContext.master
+        if not re.match(r"local(\[|$)", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         configured = tempfile.mkdtemp(prefix="barsmith-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if not spark.sparkContext.getCheckpointDir():
@@ -60,6 +65,29 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/barsmith/{name}-{uuid.uuid4().hex[:12]}"
 
 
+class StagedTable:
+    """Rows written once to the work folder, for jobs that read them several
+    times. A lost executor then costs a re-read instead of a recomputation.
+
+    ``rows`` reads the copy. ``drop`` deletes it as soon as nothing reads it
+    any more; a copy that a job's result still reads is deleted when the
+    session's JVM ends.
+    """
+
+    def __init__(self, df: DataFrame, name: str):
+        spark = df.sparkSession
+        self.path = work_path(spark, f"stage-{name}")
+        df.write.parquet(self.path)
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path(self.path)
+        self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._fs.deleteOnExit(self._path)
+        self.rows = spark.read.schema(df.schema).parquet(self.path)
+
+    def drop(self) -> None:
+        self._fs.delete(self._path, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
