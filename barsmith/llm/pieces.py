@@ -13,6 +13,7 @@ pieces of single bytes, so decoding gives back every text exactly.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import re
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import sentencepiece
 from pyspark.sql import Column
@@ -36,21 +38,20 @@ RANK_OFFSET = 1_000
 REMEMBERED = 400_000
 REMEMBERED_LENGTH = 24
 
-_WORDS = re.compile(f"{MARKER}*[^{MARKER}\n]+|{MARKER}+|\n")
+_LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+_WORDS = re.compile(f"{MARKER}*[{_LATIN}]+|{MARKER}*[^{_LATIN}{MARKER}\n]+|{MARKER}+|\n")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces of text with id and score, and the ids of the 256 single bytes.
+    """Pieces of text with id and score, and the ids of the 256 single bytes."""
 
-    ``pieces`` also has every beginning of a piece that is none itself, with None.
-    """
-
-    pieces: dict[str, tuple[int, float] | None]
+    name: str
+    pieces: dict[str, tuple[int, float]]
     bytes_to_ids: list[int]
     longest: int
     unknown_score: float
-    #: Whether no piece goes on over the end of a word or line, so that every word can be encoded by itself.
+    #: Whether no piece goes on over the end of a word, where Latin letters end or begin, or a line, so that each part can be encoded by itself.
     splits_at_words: bool
 
 
@@ -72,24 +73,30 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     if all(s.is_integer() for s in scores.values()):
         scores = {i: -math.log(RANK_OFFSET - s) for i, s in scores.items()}
     pieces = {model.id_to_piece(i): (i, s) for i, s in scores.items()}
-    beginnings = {piece[:n]: None for piece in pieces for n in range(1, len(piece))}
     return Vocabulary(
-        beginnings | pieces,
+        hashlib.sha1(model.serialized_model_proto()).hexdigest(),
+        pieces,
         sorted(in_bytes, key=lambda i: int(model.id_to_piece(i)[3:5], 16)),
         max(map(len, pieces)),
         min(score for _, score in pieces.values()) - UNKNOWN_PENALTY,
-        not any(MARKER in p.lstrip(MARKER) or "\n" in p[:-1] or "\n" in p[1:] for p in pieces),
+        all(_WORDS.fullmatch(p) for p in pieces),
     )
 
 
-def best_pieces(text: str, vocabulary: Vocabulary) -> Iterator[list[int]]:
-    """Yields the ids of the best segmentation, part by part as they become final.
+def piece_finder(vocabulary: Vocabulary) -> ahocorasick.Automaton:
+    """Finds all pieces in a text, in the order of their ends; each has its length and score."""
+    finder = ahocorasick.Automaton()
+    for piece, (_, score) in vocabulary.pieces.items():
+        finder.add_word(piece, (len(piece), score))
+    finder.make_automaton()
+    return finder
 
-    Of equally good segmentations, the one with the longer last piece is taken.
-    """
-    pieces, longest, size = vocabulary.pieces, vocabulary.longest, len(text)
+
+def best_pieces(text: str, vocabulary: Vocabulary, finder: ahocorasick.Automaton) -> Iterator[list[int]]:
+    """Yields the ids of the best segmentation, part by part as they become final."""
+    pieces, longest, unknown = vocabulary.pieces, vocabulary.longest, vocabulary.unknown_score
     start = 0  # the last committed boundary; position p has its score and back pointer at p - start
-    scores, back = [0.0] + [-math.inf] * longest, [0] * (longest + 1)
+    scores, back = [0.0], [0]
 
     def path(boundary: int) -> list[int]:
         found = []
@@ -100,33 +107,27 @@ def best_pieces(text: str, vocabulary: Vocabulary) -> Iterator[list[int]]:
             boundary = begin
         return [i for ids in reversed(found) for i in ids]
 
-    find = pieces.get
-    for begin in range(size):
-        at = begin - start
-        here = scores[at]
-        scores.append(-math.inf)
-        back.append(0)
-        if here + vocabulary.unknown_score > scores[at + 1]:
-            scores[at + 1], back[at + 1] = here + vocabulary.unknown_score, begin
-        for end in range(begin + 1, min(begin + longest, size) + 1):
-            piece = find(text[begin:end], False)
-            if piece:
-                if here + piece[1] > scores[end - start]:
-                    scores[end - start], back[end - start] = here + piece[1], begin
-            elif piece is False:  # no piece begins like this
-                break
-        if begin - start >= 4 * longest and begin % longest == 0:
-            alive = {p for p in range(begin + 1, begin + longest + 1) if scores[p - start] > -math.inf}
-            while len(alive) > 1:
-                last = max(alive)
-                alive.remove(last)
-                alive.add(back[last - start])
-            (boundary,) = alive
-            if start < boundary <= begin:
-                yield path(boundary)
-                scores, back = scores[boundary - start :], back[boundary - start :]
-                start = boundary
-    yield path(size)
+    reached = 0
+    for last, (length, score) in chain(finder.iter(text), [(len(text) - 1, (0, -math.inf))]):
+        while reached <= last:  # by default, a position is reached by a letter without a piece
+            if reached - start >= 4 * longest:
+                alive = set(range(reached - longest + 1, reached + 1))
+                while len(alive) > 1:
+                    furthest = max(alive)
+                    alive.remove(furthest)
+                    alive.add(back[furthest - start])
+                (boundary,) = alive
+                if boundary > start:
+                    yield path(boundary)
+                    scores, back = scores[boundary - start :], back[boundary - start :]
+                    start = boundary
+            scores.append(scores[-1] + unknown)
+            back.append(reached)
+            reached += 1
+        total = scores[-1 - length] + score
+        if total > scores[-1]:
+            scores[-1], back[-1] = total, reached - length
+    yield path(len(text))
 
 
 class _Remembered(dict):
@@ -134,21 +135,27 @@ class _Remembered(dict):
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self.vocabulary = vocabulary
+        self.vocabulary, self.finder = vocabulary, piece_finder(vocabulary)
 
     def __missing__(self, word: str) -> list[int]:
-        ids = [i for part in best_pieces(word, self.vocabulary) for i in part]
+        ids = [i for part in best_pieces(word, self.vocabulary, self.finder) for i in part]
         if len(word) <= REMEMBERED_LENGTH and len(self) < REMEMBERED:
             self[word] = ids
         return ids
 
 
+#: What this process remembers, by vocabulary: a Python worker runs many tasks.
+_MEMORIES: dict[str, _Remembered] = {}
+
+
 class Encoder:
     """Encodes texts, remembering the ids of short words it has met."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.words = _Remembered(vocabulary)
+        if vocabulary.name not in _MEMORIES:
+            _MEMORIES[vocabulary.name] = _Remembered(vocabulary)
+        self.words = _MEMORIES[vocabulary.name]
 
     def __reduce__(self):
         return Encoder, (self.vocabulary,)
@@ -162,7 +169,7 @@ class Encoder:
             if i:  # the text has a marker of its own here
                 ids += [self.vocabulary.bytes_to_ids[b] for b in MARKER.encode()]
             marked = ("" if i else MARKER) + part.replace(" ", MARKER)
-            runs = map(self.words.__getitem__, _WORDS.findall(marked)) if self.vocabulary.splits_at_words else best_pieces(marked, self.vocabulary)
+            runs = map(self.words.__getitem__, _WORDS.findall(marked)) if self.vocabulary.splits_at_words else best_pieces(marked, self.vocabulary, self.words.finder)
             ids += chain.from_iterable(runs)
         return np.array(ids, np.int32)
 
@@ -171,7 +178,7 @@ class Decoder:
     """Turns ids back into text."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.of = {i: piece.replace(MARKER, " ").encode() for piece, (i, _) in ((p, x) for p, x in vocabulary.pieces.items() if x)}
+        self.of = {i: piece.replace(MARKER, " ").encode() for piece, (i, _) in vocabulary.pieces.items()}
         self.of |= {i: bytes([b]) for b, i in enumerate(vocabulary.bytes_to_ids)}
 
     def decode(self, ids: list[int] | None) -> str | None:

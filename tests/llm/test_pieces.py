@@ -7,19 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsmith.llm import pieces
-from barsmith.llm.pieces import MARKER, Decoder, Encoder, Vocabulary, best_pieces
+from barsmith.llm.pieces import MARKER, Decoder, Encoder, Vocabulary, best_pieces, piece_finder
 
 
 def small_vocabulary(seed=0, splits=False):
     rng = random.Random(seed)
     words = {"a", "b", "c", MARKER} | {"".join(rng.choices("abc" + MARKER, k=rng.randint(2, 5))) for _ in range(40)}
     scored = {w: (256 + i, -rng.random() * 3 - 1) for i, w in enumerate(sorted(words))}
-    beginnings = {w[:n]: None for w in scored for n in range(1, len(w))}
-    return Vocabulary(beginnings | scored, list(range(256)), max(map(len, words)), -20.0, splits)
+    return Vocabulary(f"small-{seed}", scored, list(range(256)), max(map(len, words)), -20.0, splits)
 
 
 def total(ids, vocabulary):
-    score = {i: s for i, s in filter(None, vocabulary.pieces.values())}
+    score = dict(vocabulary.pieces.values())
     return sum(score.get(i, vocabulary.unknown_score) for i in ids)
 
 
@@ -27,7 +26,7 @@ def total(ids, vocabulary):
 def test_streaming_search_finds_the_best_score(seed):
     vocabulary = small_vocabulary(seed)
     text = "".join(random.Random(seed).choices("abcz" + MARKER, k=2_000))
-    parts = list(best_pieces(text, vocabulary))
+    parts = list(best_pieces(text, vocabulary, piece_finder(vocabulary)))
     best = [0.0] + [-math.inf] * len(text)
     for end in range(1, len(text) + 1):
         best[end] = best[end - 1] + vocabulary.unknown_score
