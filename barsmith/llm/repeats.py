@@ -35,7 +35,7 @@ GRAM = 32
 BLOCK = 128
 #: Strings looked at together, so that very long texts need little memory.
 SEGMENT = 1 << 18
-#: Rows up to which findings are sent to all tasks instead of moving the texts to them.
+#: Rows up to which findings about texts are sent to all tasks instead of moving the texts to them.
 BROADCAST_ROWS = 500_000
 
 _PLACE = np.uint64((1 << 20) - 1)
@@ -170,7 +170,7 @@ def repeated_spans(documents: DataFrame, text: str = "text", key: str = "doc_id"
 
     middles = blocks.rows.groupBy("middle").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")).where("n > 1")
     middles = StagedTable(middles.select("middle", "mixed"), "middles")
-    shared = StagedTable(blocks.rows.join(bounded_broadcast(middles.rows, BROADCAST_ROWS), "middle"), "shared-blocks")
+    shared = StagedTable(blocks.rows.join(bounded_broadcast(middles.rows), "middle"), "shared-blocks")
     blocks.drop()
     middles.drop()
     place = [*TEXT_KEY, "first", "last"]
@@ -178,7 +178,7 @@ def repeated_spans(documents: DataFrame, text: str = "text", key: str = "doc_id"
 
     mixed = shared.rows.where("mixed")
     variants = StagedTable(mixed.groupBy("middle", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*place)).alias("b")), "block-variants").rows
-    copied = mixed.join(bounded_broadcast(variants.where("n > 1").select("middle", "whole"), BROADCAST_ROWS), ["middle", "whole"]).select(*place)
+    copied = mixed.join(bounded_broadcast(variants.where("n > 1").select("middle", "whole")), ["middle", "whole"]).select(*place)
 
     # One block of each kind shows its strings, read from one of the texts that are equal to its own.
     shown = variants.groupBy(*[F.col(f"b.{c}").alias(c) for c in TEXT_KEY]).agg(F.collect_list(F.struct("b.first", "b.last", "middle")).alias("blocks"))
@@ -188,8 +188,8 @@ def repeated_spans(documents: DataFrame, text: str = "text", key: str = "doc_id"
     strings = readers.mapInArrow(_batched(_string_rows(length)), "text_hash long, n_bytes long, first long, middle long, string long")
     alike = strings.withColumn("n", F.count("*").over(Window.partitionBy("middle", "string"))).where("n > 1").select(*TEXT_KEY, "first", F.col("first").alias("last"))
 
-    ranges = equal.unionByName(copied).unionByName(alike).distinct()
-    gathered = ranges.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("first", "last")).alias("strings"))
+    ranges = equal.unionByName(copied).unionByName(alike)
+    gathered = ranges.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("first", "last")).alias("strings"))
     merge = each_value(_merged_spans(length), "array<struct<start: long, stop: long>>")
     spans = StagedTable(gathered.select(*TEXT_KEY, merge(F.col("strings")).alias("spans")), "repeated-spans").rows
     shared.drop()
