@@ -13,119 +13,66 @@ filter; a closed bar whose close moves therefore shows in the next open
 bar's return. ``unadj`` is rebuilt from returns and equals the raw close only
 when closed bars are flat.
 
-All ordered computations run as windows partitioned by series and ordered
-by local time, declared once (``series_window``) so consecutive windows share one
-exchange and one sort. After ingestion a series holds at most one row per
-five-minute slot, so each partition is bounded by the length of the time
-span, not by the size of the data; more data means more series, hence more
-partitions. The roll adjustment checks the longest series first and splits
-every series into monthly chunks (:mod:`barsmith.operators.chunked`) when one
-is too long for a task, so a hot series never lands in a single task.
+All ordered computations split every series into monthly chunks
+(:mod:`barsmith.operators.chunked`), so no task holds a whole series however
+long it is. Rows that several steps read are staged once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schema as S
+from ..session import StagedTable
 from . import chunked
 
 
-# Rows of one series that a single window partition may hold. A longer
-# series is split into monthly chunks so that no task holds all of it; up to
-# this size one window per series is cheaper than the chunk bookkeeping.
-SERIES_ROWS_PER_TASK = 2_000_000
-
-
-def series_bound(max_series_rows: int | None = None) -> int:
-    """The row bound for one series' window partition: the argument, or the
-    module's ``SERIES_ROWS_PER_TASK`` read at call time."""
-    return SERIES_ROWS_PER_TASK if max_series_rows is None else max_series_rows
-
-
-def series_window(key="contract_name", order="local_time"):
-    """Rows of one series in time order."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return Window.partitionBy(*keys).orderBy(order)
-
-
-def running(key="contract_name", order="local_time"):
-    """From a series' first row up to and including the current row."""
-    return series_window(key, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def whole(key="contract_name", order="local_time"):
-    return series_window(key, order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
 def is_open() -> Column:
     return F.col("market_hour") == "open"
 
 
-def _close_returns(bars: DataFrame) -> DataFrame:
-    """Add ``_close`` (forward-filled close), ``_contract`` (forward-filled
-    contract), ``rtn`` (close-to-close return, 0 where undefined) and ``c0``
-    (the series' first non-null close)."""
-    fills = {
-        "_close": F.last("close_price", ignorenulls=True).over(running()),
-        "c0": F.first("close_price", ignorenulls=True).over(whole()),
-    }
-    if "contract" in bars.columns:
-        fills["_contract"] = F.last("contract", ignorenulls=True).over(running())
-    filled = bars.withColumns(fills)
-    prev = F.lag("_close").over(series_window())
-    return filled.withColumn("rtn", F.coalesce(F.try_divide(F.col("_close"), prev) - 1.0, F.lit(0.0)))
-
-
-def bar_returns(bars: DataFrame, max_series_rows: int | None = None) -> DataFrame:
-    """Close-to-close return of every bar, closed bars included; 0 on the first.
-
-    Series longer than ``max_series_rows`` are computed in monthly chunks.
-    """
+def bar_returns(bars: DataFrame) -> DataFrame:
+    """Close-to-close return of every bar, closed bars included; 0 on the first."""
     S.require(bars, ["contract_name", "local_time", "close_price"], "bars")
-    rows = chunked.materialize(bars.select("contract_name", "local_time", "close_price"))
-    if chunked.longest_group(rows) > series_bound(max_series_rows):
-        return chunked.close_returns(rows).select("contract_name", "local_time", "rtn")
-    return _close_returns(rows).select("contract_name", "local_time", "rtn")
-
+    rows = StagedTable(bars.select("contract_name", "local_time", "close_price"), "closes").rows
+    return chunked.close_returns(rows).select("contract_name", "local_time", "rtn")
 
-def _neutralized(bars: DataFrame) -> DataFrame:
-    """Open bars with ``rtn`` and ``rtn_adj`` (0 on each contract's first open bar)."""
-    rets = _close_returns(bars).where(is_open())
-    contract_start = F.min("local_time").over(Window.partitionBy("contract_name", "_contract"))
-    flagged = rets.withColumn("_start", F.col("local_time") == contract_start)
-    return flagged.withColumn("rtn_adj", F.when(F.col("_start"), F.lit(0.0)).otherwise(F.col("rtn")))
 
-
-def _neutralized_checked(bars: DataFrame, max_series_rows: int | None) -> DataFrame:
-    """:func:`_neutralized`, in monthly chunks when a series is too long."""
-    S.require(bars, chunked.ROLL_INPUT, "bars")
-    rows = chunked.materialize(bars.select(*chunked.ROLL_INPUT))
-    if chunked.longest_group(rows) > series_bound(max_series_rows):
-        return chunked.neutralized_split(rows, checkpoint=False)
-    return _neutralized(rows)
-
-
-def neutralize_rolls(bars: DataFrame, max_series_rows: int | None = None) -> DataFrame:
+def neutralize_rolls(bars: DataFrame) -> DataFrame:
     """Open-bar returns with each contract's first open bar set to zero."""
-    return _neutralized_checked(bars, max_series_rows).select(
+    return chunked.neutralized(bars).select(
         "contract_name", "local_time", F.col("_contract").alias("contract"), F.col("rtn_adj").alias("rtn")
     )
 
 
-def roll_gaps(bars: DataFrame, max_series_rows: int | None = None) -> DataFrame:
+def roll_gaps(bars: DataFrame) -> DataFrame:
     """Per series and contract, the raw return on the contract's first open bar.
 
     That bar's return is set to zero on the adjusted basis, so ``gap`` is the
     price jump the roll adjustment removes: over a series, the product of
     ``1 + gap`` equals the ratio of the unadjusted to the adjusted close.
     """
-    return _neutralized_checked(bars, max_series_rows).where("_start").select(
+    return chunked.neutralized(bars).where("_start").select(
         "contract_name", F.col("_contract").alias("contract"), "local_time", F.col("rtn").alias("gap")
     )
 
 
+def roll_gap_summary(gaps: DataFrame) -> DataFrame:
+    """Per series and year, the number of rolls and the mean and largest absolute gap.
+
+    A series' first contract is no roll, and bars without a contract belong to
+    none, so their gaps are left out.
+    """
+    named = gaps.where(F.col("contract").isNotNull())
+    first = named.groupBy("contract_name").agg(F.min("local_time").alias("_first"))
+    rolls = named.join(first, "contract_name").where(F.col("local_time") > F.col("_first"))
+    size = F.abs("gap")
+    return rolls.groupBy("contract_name", F.year("local_time").alias("year")).agg(
+        F.count(F.lit(1)).alias("rolls"), F.avg(size).alias("mean_abs_gap"), F.max(size).alias("max_abs_gap")
+    )
+
+
 def start_prices(bars: DataFrame) -> DataFrame:
     """Each series' first non-null close and its time, open market or not."""
     t = F.when(F.col("close_price").isNotNull(), F.col("local_time"))
@@ -136,44 +83,13 @@ def start_prices(bars: DataFrame) -> DataFrame:
     )
 
 
-def roll_adjustment(bars: DataFrame, carry=(), max_series_rows: int | None = None) -> DataFrame:
+def roll_adjustment(bars: DataFrame, carry=()) -> DataFrame:
     """Roll-adjusted (``adj``) and unadjusted (``unadj``) close on open bars.
 
     ``carry`` names further bar columns to keep (such as the raw prices).
     Series without any non-null close give no rows.
-
-    The input is checkpointed and its longest series counted. When every
-    series has at most ``max_series_rows`` bars, each series is one window
-    partition; otherwise every series is split into monthly chunks
-    (:mod:`barsmith.operators.chunked`), so a hot series spreads over many
-    tasks. Both give the same result.
-    """
-    S.require(bars, chunked.ROLL_INPUT, "bars")
-    rows = chunked.materialize(bars.select(*dict.fromkeys([*chunked.ROLL_INPUT, *carry])))
-    longest = rows.groupBy("contract_name").count().agg(F.max("count")).first()[0] or 0
-    if longest <= series_bound(max_series_rows):
-        return roll_adjustment_single(rows, carry)
-    return chunked.roll_adjustment_split(rows, carry, checkpoint=False)
-
-
-def roll_adjustment_single(bars: DataFrame, carry=()) -> DataFrame:
-    """The same result from windows over whole series: one task per series.
-
-    Simple and fast when series are short; kept as the plain statement of
-    the computation.
     """
-    S.require(bars, ["contract_name", "local_time", "close_price", "contract", "market_hour"], "bars")
-    n = _neutralized(bars)
-    growth = F.product(1.0 + F.col("rtn")).over(running())
-    growth_adj = F.product(1.0 + F.col("rtn_adj")).over(running())
-    return n.where(F.col("c0").isNotNull()).select(
-        "contract_name",
-        "local_time",
-        F.col("_contract").alias("contract"),
-        (F.col("c0") * growth).alias("unadj"),
-        (F.col("c0") * growth_adj).alias("adj"),
-        *carry,
-    )
+    return chunked.roll_adjustment(bars, carry)
 
 
 def roll_spread(adjusted: DataFrame) -> DataFrame:
@@ -259,84 +175,45 @@ def apply_return_events(returns: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def _names(x) -> list[str]:
-    return [x] if isinstance(x, str) else list(x)
-
-
-def series_scans(df: DataFrame, products: dict | None = None, forward=(), key="contract_name", order="local_time", max_series_rows: int | None = None) -> DataFrame:
+def series_scans(df: DataFrame, products: dict | None = None, forward=(), key="contract_name", order="local_time") -> DataFrame:
     """Running products and forward fills over each group of ``key`` in
-    ``order``, in one staged pass.
+    ``order``, from one staged copy of the input.
 
     ``products`` maps new column names to factors: each gets the product of
     its factor up to and including the row. ``forward`` names columns whose
-    NULLs take the latest earlier non-NULL value. The input is staged once
-    and its largest group counted; groups are split into monthly chunks when
-    one holds more than ``max_series_rows`` rows.
+    NULLs take the latest earlier non-NULL value.
     """
     products = products or {}
     factors = {f"_factor_{n}": c for n, c in products.items()}
-    staged = chunked.materialize(df.withColumns(factors))
-    if chunked.longest_group(staged, key) > series_bound(max_series_rows):
-        out = staged
-        for n in products:
-            out = chunked.running_product(out, F.col(f"_factor_{n}"), n, key, order)
-        if forward:
-            out = chunked.forward_fill(out, list(forward), key, order)
-    else:
-        run = chunked.running_frame(key, order)
-        out = staged.withColumns(
-            {
-                **{n: F.product(f"_factor_{n}").over(run) for n in products},
-                **{c: F.last(c, ignorenulls=True).over(run) for c in forward},
-            }
-        )
+    out = StagedTable(df.withColumns(factors), "series").rows
+    for n in products:
+        out = chunked.running_product(out, F.col(f"_factor_{n}"), n, key, order)
+    if forward:
+        out = chunked.forward_fill(out, list(forward), key, order)
     return out.drop(*factors)
 
 
-def running_growth(df: DataFrame, factor: Column, name: str, key="contract_name", order="local_time", max_series_rows: int | None = None) -> DataFrame:
-    """Add ``name``: the product of ``factor`` over each group's rows in
-    ``order`` up to and including the current one (see :func:`series_scans`)."""
-    return series_scans(df, {name: factor}, (), key, order, max_series_rows)
-
-
-def compound_returns(returns: DataFrame, starts: DataFrame, rtn: str = "rtn", max_series_rows: int | None = None) -> DataFrame:
+def compound_returns(returns: DataFrame, starts: DataFrame, rtn: str = "rtn") -> DataFrame:
     """``start_price × Π(1 + r)`` per series up to and including each row.
 
     A null return counts as 0; a series without a start price gives no rows.
     """
     joined = returns.join(starts.where(F.col("start_price").isNotNull()), "contract_name", "inner")
     factor = 1.0 + F.coalesce(F.col(rtn), F.lit(0.0))
-    grown = running_growth(joined.select("contract_name", "local_time", "start_price", rtn), factor, "_growth", max_series_rows=max_series_rows)
+    grown = series_scans(joined.select("contract_name", "local_time", "start_price", rtn), {"_growth": factor})
     return grown.select("contract_name", "local_time", (F.col("start_price") * F.col("_growth")).alias("price"))
 
 
-def fill_gaps(df: DataFrame, columns=("close_price",), directions=("forward", "backward"), key="contract_name", order="local_time", max_series_rows: int | None = None, longest: int | None = None) -> DataFrame:
+def fill_gaps(df: DataFrame, columns=("close_price",), directions=("forward", "backward"), key="contract_name", order="local_time") -> DataFrame:
     """Fill NULLs within each group of ``key`` in ``order``, in the directions
-    asked, in that order.
-
-    Groups are filled in monthly chunks when one holds more than
-    ``max_series_rows`` rows. ``longest`` is an upper bound on the largest
-    group that the caller already knows; without it the input is staged and
-    its largest group counted.
-    """
+    asked, in that order. Every row is kept, those with a null key or time too."""
+    fills = {"forward": chunked.forward_fill, "backward": chunked.backward_fill}
     for d in directions:
-        if d not in ("forward", "backward"):
+        if d not in fills:
             raise ValueError(f"direction must be forward or backward, not {d!r}")
-    out = df
-    if longest is None:
-        out = chunked.materialize(df)
-        longest = chunked.longest_group(out, key)
-    split = longest > series_bound(max_series_rows)
-    if split and out is df:
-        out = chunked.materialize(df)
+    out = StagedTable(df, "gaps").rows
     for d in directions:
-        if split:
-            out = (chunked.forward_fill if d == "forward" else chunked.backward_fill)(out, list(columns), key, order)
-        else:
-            # Both directions are running frames (the backward fill runs in
-            # descending order), which Spark evaluates in one pass; a frame
-            # reaching to the partition's end would be re-read for every row.
-            out = out.withColumns({c: F.last(c, ignorenulls=True).over(chunked.running_frame(key, order, d == "backward")) for c in columns})
+        out = fills[d](out, list(columns), key, order)
     return out
 
 

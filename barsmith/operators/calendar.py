@@ -27,6 +27,8 @@ from .dims import bounded_broadcast
 from .ingest import repeated_clock_flag
 
 DAY_STATUS = ("open", "holiday", "closed")
+# Days of a series whose slots one task makes: about 600,000 rows.
+SERIES_DAYS_PER_TASK = 2_000
 
 
 def _zone_key(c):
@@ -78,20 +80,20 @@ def instrument_universe(counts: DataFrame) -> DataFrame:
 
 
 def span_from_years(end: dt.datetime, years) -> tuple[dt.datetime, dt.datetime]:
-    """Start and last slot of a span of whole ``years`` (at least 2) ending at ``end``."""
+    """First and last slot of the ``years`` (at least 2) whole calendar years up to that of ``end``."""
     if isinstance(years, bool) or not isinstance(years, numbers.Integral):
         raise TypeError(f"years must be a whole number, not {years!r}")
     if years < 2:
         raise ValueError(f"years must be at least 2, not {years}")
-    start = end.replace(year=end.year - int(years))
-    return start, end
+    return dt.datetime(end.year - int(years) + 1, 1, 1), end
 
 
 def time_spine(universe: DataFrame, start: dt.datetime, last: dt.datetime, step_minutes: int = 5) -> DataFrame:
     """Every series × every UTC slot from ``start`` to ``last``, both included.
 
-    Days are exploded first and repartitioned, then each day's slots, so one
-    series' slots are spread over many tasks.
+    Days are exploded first and dealt out, then each day's slots, so one series'
+    slots are spread over many tasks. The number of partitions grows with series
+    times days: the small rows of days say little about the slots they become.
     """
     if last < start:
         raise ValueError("the span ends before it starts")
@@ -100,8 +102,8 @@ def time_spine(universe: DataFrame, start: dt.datetime, last: dt.datetime, step_
     days = universe.select(
         "contract_name", "zone", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("_day")
     )
-    n_days = (last_day - first_day).days + 1
-    days = days.repartition(max(1, min(4096, n_days // 30 + 1)), "contract_name", "_day")
+    series_days = universe.count() * ((last_day - first_day).days + 1)
+    days = days.repartition(series_days // SERIES_DAYS_PER_TASK + 1, "contract_name", "_day")
     slot = F.col("_day").cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("_i") * step_minutes)
     slots = days.select("contract_name", "zone", F.explode(F.sequence(F.lit(0), F.lit(per_day - 1))).alias("_i"), "_day")
     return slots.select("contract_name", "zone", slot.alias("utc_time")).where(

@@ -22,10 +22,10 @@ On the summary table (series x months, small), in one partitioning by
 series, the carried values are filled forward across chunks, each contract's
 first open bar is found among the candidates, and the products of earlier
 chunks are taken. A final pass per
-chunk joins its summary row, keyed on ``(contract_name, chunk)`` like the rows
-themselves, and compounds within the chunk. The rows are checkpointed once,
-so both passes read them without recomputing the bars. The result equals the single-window computation up to
-floating-point rounding of the products.
+chunk joins its summary row, keyed on series and chunk like the rows
+themselves, and compounds within the chunk. The rows are staged once, so both
+passes read them without recomputing the bars. The result equals that of one
+window over the whole series, up to floating-point rounding of the products.
 """
 
 from __future__ import annotations
@@ -34,19 +34,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schema as S
-from ..session import work_path
+from ..session import StagedTable
 
-KEY = ["contract_name", "_chunk"]
+KEY = ["_group", "_chunk"]
 ROLL_INPUT = ["contract_name", "local_time", "close_price", "contract", "market_hour"]
 
 
 def chunk_of(ts: str = "local_time", unit: str = "month") -> Column:
-    """Chunk number of a time: months (or days) since year 0 / 1970."""
+    """Chunk number of a time: months (or days) since year 0 / 1970.
+
+    Rows without a time form the first chunk, as nulls sort first.
+    """
     t = F.col(ts)
     if unit == "month":
-        return (F.year(t) * 12 + F.month(t)).cast("int")
+        return F.coalesce((F.year(t) * 12 + F.month(t)).cast("int"), F.lit(-(2**31)))
     if unit == "day":
-        return F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date"))
+        return F.coalesce(F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")), F.lit(-(2**31)))
     raise ValueError(f"unit must be month or day, not {unit!r}")
 
 
@@ -59,7 +62,7 @@ def _running(order: str = "local_time"):
 
 
 def _chunks():
-    return Window.partitionBy("contract_name").orderBy("_chunk")
+    return Window.partitionBy("_group").orderBy("_chunk")
 
 
 def _growth(close: Column, prev: Column) -> Column:
@@ -67,34 +70,22 @@ def _growth(close: Column, prev: Column) -> Column:
     return 1.0 + F.coalesce(F.try_divide(close, prev) - 1.0, F.lit(0.0))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """``df`` written as Parquet under the shared checkpoint folder and read back.
-
-    Later passes read the written rows instead of recomputing their lineage;
-    an executor lost afterwards costs a re-read, not a rebuild. Parquet is
-    columnar and compressed, and the read gives the planner true sizes.
-    """
-    spark = df.sparkSession
-    path = work_path(spark, "stage")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
+def group_of(keys) -> Column:
+    """The values of ``keys`` as one struct, which equals itself in joins even
+    where a value is null, so rows with a null key stay."""
+    return F.struct(*_names(keys))
 
-def chunked_rows(bars: DataFrame, carry=(), unit: str = "month", checkpoint: bool = True) -> DataFrame:
-    """The bars with their chunk number, checkpointed unless already read
-    from a checkpoint (``checkpoint=False``).
 
-    Both passes read these rows; each shuffles what it reads by
-    ``(contract_name, chunk)``.
-    """
+def chunked_rows(bars: DataFrame, carry=(), unit: str = "month") -> DataFrame:
+    """The bars with their group and chunk number, staged, since both passes read them."""
     S.require(bars, ROLL_INPUT, "bars")
-    rows = bars.select(*dict.fromkeys([*ROLL_INPUT, *carry])).withColumn("_chunk", chunk_of("local_time", unit))
-    return materialize(rows) if checkpoint else rows
+    rows = StagedTable(bars.select(*dict.fromkeys([*ROLL_INPUT, *carry])), "bars").rows
+    return rows.withColumns({"_group": group_of("contract_name"), "_chunk": chunk_of("local_time", unit)})
 
 
 def _chunk_summaries(rows: DataFrame) -> DataFrame:
     """One row per series and chunk with what its rows need from earlier chunks."""
-    t = F.col("local_time")
+    t, place = F.col("local_time"), F.struct("local_time")
     is_open = F.col("market_hour") == "open"
     run = _running()
     inner = rows.select(*KEY, "local_time", "close_price", "contract", "market_hour").withColumns(
@@ -114,9 +105,9 @@ def _chunk_summaries(rows: DataFrame) -> DataFrame:
     )
     inner = inner.withColumn("_cand", is_open & (F.col("_is_f") | F.col("_first")))
     chunk = inner.groupBy(*KEY).agg(
-        F.max_by("close_price", F.when(F.col("close_price").isNotNull(), t)).alias("_last_close"),
-        F.min_by("close_price", F.when(F.col("close_price").isNotNull(), t)).alias("_first_close"),
-        F.max_by("contract", F.when(F.col("contract").isNotNull(), t)).alias("_last_contract"),
+        F.max_by("close_price", F.when(F.col("close_price").isNotNull(), place)).alias("_last_close"),
+        F.min_by("close_price", F.when(F.col("close_price").isNotNull(), place)).alias("_first_close"),
+        F.max_by("contract", F.when(F.col("contract").isNotNull(), place)).alias("_last_contract"),
         F.coalesce(F.product(F.when(is_open & ~F.col("_cand"), F.col("_fac"))), F.lit(1.0)).alias("_g"),
         F.collect_list(
             F.when(
@@ -183,11 +174,11 @@ def _chunk_summaries(rows: DataFrame) -> DataFrame:
     )
 
 
-def neutralized_split(bars: DataFrame, carry=(), unit: str = "month", checkpoint: bool = True) -> DataFrame:
+def neutralized(bars: DataFrame, carry=(), unit: str = "month") -> DataFrame:
     """Open bars with ``_contract``, ``rtn``, ``rtn_adj`` and ``_start`` (a
     contract's first open bar), computed chunk by chunk, plus what
     compounding needs: ``c0``, ``_prior`` and ``_prior_adj`` of the chunk."""
-    rows = chunked_rows(bars, carry, unit, checkpoint)
+    rows = chunked_rows(bars, carry, unit)
     # Only the summary moves: the rows keep their (series, chunk) partitioning,
     # so the windows below need no exchange and no task holds a whole series.
     joined = rows.join(_chunk_summaries(rows).hint("shuffle_hash"), KEY)
@@ -206,10 +197,10 @@ def neutralized_split(bars: DataFrame, carry=(), unit: str = "month", checkpoint
     )
 
 
-def roll_adjustment_split(bars: DataFrame, carry=(), unit: str = "month", checkpoint: bool = True) -> DataFrame:
+def roll_adjustment(bars: DataFrame, carry=(), unit: str = "month") -> DataFrame:
     """Roll-adjusted (``adj``) and unadjusted (``unadj``) close on open bars,
     computed chunk by chunk; see the module notes."""
-    flagged = neutralized_split(bars, carry, unit, checkpoint)
+    flagged = neutralized(bars, carry, unit)
     run = _running()
     return flagged.where(F.col("c0").isNotNull()).select(
         "contract_name",
@@ -232,41 +223,34 @@ def _names(x) -> list[str]:
     return [x] if isinstance(x, str) else list(x)
 
 
-def running_frame(key="contract_name", order="local_time", descending: bool = False, extra=()):
+def running_frame(key="contract_name", order="local_time", descending: bool = False):
     """Rows from a group's first row (its last, when ``descending``) up to
-    and including the current one; ``extra`` adds partition columns."""
+    and including the current one."""
     orders = [F.col(o).desc() if descending else F.col(o) for o in _names(order)]
-    w = Window.partitionBy(*_names(key), *extra).orderBy(*orders)
+    w = Window.partitionBy(*_names(key)).orderBy(*orders)
     return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def longest_group(df: DataFrame, key="contract_name") -> int:
-    """Rows in the largest group of ``key`` (0 for an empty frame)."""
-    return df.groupBy(*_names(key)).count().agg(F.max("count")).first()[0] or 0
-
-
 def _keyed(df: DataFrame, key, order, unit: str):
     """``df`` with its chunk (from the first ordering column), the summary
     window over a group's chunks, and the ordering inside a chunk."""
-    keys, orders = _names(key), _names(order)
-    rows = df.withColumn("_chunk", chunk_of(orders[0], unit))
-    over_chunks = Window.partitionBy(*keys).orderBy("_chunk")
-    inside = Window.partitionBy(*keys, "_chunk").orderBy(*orders)
-    return rows, keys, F.struct(*orders), over_chunks, inside
+    orders = _names(order)
+    rows = df.withColumns({"_group": group_of(key), "_chunk": chunk_of(orders[0], unit)})
+    return rows, F.struct(*orders), _chunks(), Window.partitionBy(*KEY).orderBy(*orders)
 
 
 def forward_fill(df: DataFrame, columns, key="contract_name", order="local_time", unit: str = "month") -> DataFrame:
     """Each NULL in ``columns`` takes the latest earlier non-NULL value of its group."""
-    rows, keys, t, over_chunks, inside = _keyed(df, key, order, unit)
-    summary = rows.groupBy(*keys, "_chunk").agg(
+    rows, t, over_chunks, inside = _keyed(df, key, order, unit)
+    summary = rows.groupBy(*KEY).agg(
         *[F.max_by(c, F.when(F.col(c).isNotNull(), t)).alias(f"_last_{c}") for c in columns]
     )
     before = over_chunks.rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
-        *keys, "_chunk", *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_in_{c}") for c in columns]
+        *KEY, *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_in_{c}") for c in columns]
     )
     run = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = rows.join(carry.hint("shuffle_hash"), [*keys, "_chunk"])
+    joined = rows.join(carry.hint("shuffle_hash"), KEY)
     return joined.withColumns(
         {c: F.coalesce(F.last(c, ignorenulls=True).over(run), F.col(f"_in_{c}")) for c in columns}
     ).select(*df.columns)
@@ -274,17 +258,17 @@ def forward_fill(df: DataFrame, columns, key="contract_name", order="local_time"
 
 def backward_fill(df: DataFrame, columns, key="contract_name", order="local_time", unit: str = "month") -> DataFrame:
     """Each NULL in ``columns`` takes the earliest later non-NULL value of its group."""
-    rows, keys, t, over_chunks, inside = _keyed(df, key, order, unit)
-    summary = rows.groupBy(*keys, "_chunk").agg(
+    rows, t, over_chunks, inside = _keyed(df, key, order, unit)
+    summary = rows.groupBy(*KEY).agg(
         *[F.min_by(c, F.when(F.col(c).isNotNull(), t)).alias(f"_first_{c}") for c in columns]
     )
     after = over_chunks.rowsBetween(1, Window.unboundedFollowing)
     carry = summary.select(
-        *keys, "_chunk", *[F.first(f"_first_{c}", ignorenulls=True).over(after).alias(f"_in_{c}") for c in columns]
+        *KEY, *[F.first(f"_first_{c}", ignorenulls=True).over(after).alias(f"_in_{c}") for c in columns]
     )
     # A descending running frame: one pass per chunk.
-    ahead = running_frame(key, order, descending=True, extra=("_chunk",))
-    joined = rows.join(carry.hint("shuffle_hash"), [*keys, "_chunk"])
+    ahead = running_frame(KEY, order, descending=True)
+    joined = rows.join(carry.hint("shuffle_hash"), KEY)
     return joined.withColumns(
         {c: F.coalesce(F.last(c, ignorenulls=True).over(ahead), F.col(f"_in_{c}")) for c in columns}
     ).select(*df.columns)
@@ -293,12 +277,12 @@ def backward_fill(df: DataFrame, columns, key="contract_name", order="local_time
 def running_product(df: DataFrame, factor: Column, name: str, key="contract_name", order="local_time", unit: str = "month") -> DataFrame:
     """Add ``name``: the product of ``factor`` over the group's rows up to and
     including the current one (NULL factors are skipped)."""
-    rows, keys, _, over_chunks, inside = _keyed(df.withColumn("_factor", factor), key, order, unit)
-    summary = rows.groupBy(*keys, "_chunk").agg(F.product("_factor").alias("_g"))
+    rows, _, over_chunks, inside = _keyed(df.withColumn("_factor", factor), key, order, unit)
+    summary = rows.groupBy(*KEY).agg(F.product("_factor").alias("_g"))
     before = over_chunks.rowsBetween(Window.unboundedPreceding, -1)
-    prior = summary.select(*keys, "_chunk", F.coalesce(F.product("_g").over(before), F.lit(1.0)).alias("_prior"))
+    prior = summary.select(*KEY, F.coalesce(F.product("_g").over(before), F.lit(1.0)).alias("_prior"))
     run = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = rows.join(prior.hint("shuffle_hash"), [*keys, "_chunk"])
+    joined = rows.join(prior.hint("shuffle_hash"), KEY)
     product = F.col("_prior") * F.coalesce(F.product("_factor").over(run), F.lit(1.0))
     return joined.withColumn(name, product).select(*df.columns, name)
 
@@ -306,14 +290,14 @@ def running_product(df: DataFrame, factor: Column, name: str, key="contract_name
 def close_returns(df: DataFrame, key="contract_name", order="local_time", unit: str = "month") -> DataFrame:
     """Add ``rtn``: close-to-close return over forward-filled closes, 0 where
     undefined; the first bar of a chunk divides by the close carried in."""
-    rows, keys, t, over_chunks, inside = _keyed(df, key, order, unit)
-    summary = rows.groupBy(*keys, "_chunk").agg(
+    rows, t, over_chunks, inside = _keyed(df, key, order, unit)
+    summary = rows.groupBy(*KEY).agg(
         F.max_by("close_price", F.when(F.col("close_price").isNotNull(), t)).alias("_last")
     )
     before = over_chunks.rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, "_chunk", F.last("_last", ignorenulls=True).over(before).alias("_in"))
+    carry = summary.select(*KEY, F.last("_last", ignorenulls=True).over(before).alias("_in"))
     run = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = rows.join(carry.hint("shuffle_hash"), [*keys, "_chunk"])
+    joined = rows.join(carry.hint("shuffle_hash"), KEY)
     filled = joined.withColumn("_close", F.coalesce(F.last("close_price", ignorenulls=True).over(run), F.col("_in")))
     prev = F.coalesce(F.lag("_close").over(inside), F.col("_in"))
     return filled.withColumn("rtn", _growth(F.col("_close"), prev) - 1.0).select(*df.columns, "rtn")

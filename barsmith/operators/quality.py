@@ -112,3 +112,29 @@ def enforce(findings: DataFrame, what: str, mode: str = "warn") -> int:
             raise ValueError(msg)
         log.warning(msg)
     return n
+
+
+def ohlc_findings(bars: DataFrame) -> DataFrame:
+    """The five counts of :func:`check_ohlc`, one row each: ``check_name``, ``findings``."""
+    counts = check_ohlc(bars)
+    return counts.unpivot([], counts.columns, "check_name", "findings")
+
+
+def audit(bars: DataFrame, feed: DataFrame) -> DataFrame:
+    """One row per quality check: ``check_name``, ``findings`` and ``passed``, also where nothing is found."""
+    listed = {"trading_days": check_trading_days(bars), "session_hours": check_session_hours(bars), "duplicates": check_duplicates(feed)}
+    rows = ohlc_findings(bars)
+    for name, found in listed.items():
+        rows = rows.unionByName(found.agg(F.count(F.lit(1)).alias("findings")).select(F.lit(name).alias("check_name"), "findings"))
+    return rows.withColumn("passed", F.col("findings") == 0)
+
+
+def report(findings: DataFrame, mode: str = "warn") -> None:
+    """Log each check's ``findings``; in mode ``fail``, end with an error when there are any."""
+    if mode not in ("warn", "fail"):
+        raise ValueError(f"mode must be warn or fail, not {mode!r}")
+    counts = {r["check_name"]: r["findings"] for r in findings.select("check_name", "findings").collect()}
+    for name, n in counts.items():
+        log.log(logging.WARNING if n else logging.INFO, "%s: %d finding(s)", name, n)
+    if mode == "fail" and any(counts.values()):
+        raise ValueError("checks with findings: " + ", ".join(f"{name} ({n})" for name, n in counts.items() if n))

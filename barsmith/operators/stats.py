@@ -23,8 +23,10 @@ def histogram(df: DataFrame, value: str, by, bins: int = 30) -> DataFrame:
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     bounds = vals.groupBy(*keys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.avg("_v").alias("mean"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    raw_bin = F.floor((F.col("_v") - F.col("_lo")) / width).cast("int") + 1
-    b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins)))
+    guess = F.floor((F.col("_v") - F.col("_lo")) / width).cast("int") + 1
+    # Rounding may put a value next to its bin: the edges that are reported decide.
+    settled = guess + F.when(F.col("_v") >= F.col("_lo") + guess * width, 1).when(F.col("_v") < F.col("_lo") + (guess - 1) * width, -1).otherwise(0)
+    b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(F.greatest(F.least(settled, F.lit(bins)), F.lit(1)))
     binned = vals.join(bounds, keys).withColumn("bin", b)
     counts = binned.groupBy(*keys, "bin").agg(
         F.count(F.lit(1)).alias("count"),

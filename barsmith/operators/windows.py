@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..functions.clocks import CLOSED_HOURS, ZONE_TZ, exists_on_clock, utc_to_clock
 from ..functions.prices import percent_change, ratio_return, relative_range
 from .adjust import basis_prices, fill_gaps
-from .chunked import materialize
+from ..session import StagedTable
 from .dims import bounded_broadcast
 
 BOUNDS = ("half_open", "closed", "endpoints")
@@ -151,14 +151,17 @@ def avg_total_window_return(totals: DataFrame) -> DataFrame:
 def rank_by_return(averages: DataFrame) -> DataFrame:
     """Series in ascending order of mean window return, ``rank`` 1 for the least.
 
-    The input has one row per series; ranks come from a global sort whose
-    partitions are numbered with ``zipWithIndex``, so no single task holds
-    every series.
+    The input has one row per series. Ranks are counted inside the partitions
+    of a global sort, and each partition starts after the rows of those before
+    it, so no single task holds every series.
     """
-    ordered = averages.select("contract_name", "value").orderBy(F.col("value").asc_nulls_last(), "contract_name")
-    spark = averages.sparkSession
-    indexed = ordered.rdd.zipWithIndex().map(lambda r: (r[0][0], r[0][1], r[1] + 1))
-    return spark.createDataFrame(indexed, "contract_name string, value double, rank int")
+    order = [F.col("value").asc_nulls_last(), F.col("contract_name")]
+    sliced = StagedTable(averages.select("contract_name", "value").repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "ranks").rows
+    sizes = sliced.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    starts = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_start"))
+    inside = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    ranked = sliced.withColumn("_row", inside).join(starts, "_part")
+    return ranked.select("contract_name", "value", (F.col("_start") + F.col("_row")).cast("int").alias("rank"))
 
 
 def _preset_rows(presets: dict, make) -> Column:
@@ -258,7 +261,7 @@ def cumulative_window_return(kept: DataFrame) -> DataFrame:
     carried forward per series.
     """
     # Four branches read the kept bars: stage them once.
-    k = materialize(kept.select("window", "contract_name", "time", "adj", "unadj"))
+    k = StagedTable(kept.select("window", "contract_name", "time", "adj", "unadj"), "kept-bars").rows
     axis = k.select("window", "time").distinct().withColumn("_day", F.to_date("time"))
     firsts = k.groupBy("window", "contract_name").agg(F.min("time").alias("_first"))
     # One row per preset: these two are broadcast, bounded by the preset list.
@@ -281,12 +284,9 @@ def cumulative_window_return(kept: DataFrame) -> DataFrame:
     )
     after = k.join(F.broadcast(t0.select("window", "_t0")), "window").where(F.col("time") > F.col("_t0"))
     at_axis = panel.select("window", "contract_name", "time").join(after.select("window", "contract_name", "time", "adj", "unadj"), ["window", "contract_name", "time"], "left")
-    # A series' panel rows are axis times of its preset: the longest axis
-    # bounds every group, so the fill needs no staging to find it.
-    longest = axis.groupBy("window").count().agg(F.max("count")).first()[0] or 0
     carried = fill_gaps(
         at_axis.join(before, ["window", "contract_name"], "left"), ["adj", "unadj"], ("forward",),
-        key=["window", "contract_name"], order="time", longest=longest,
+        key=["window", "contract_name"], order="time",
     )
     filled = carried.withColumns({"adj": F.coalesce("adj", "_adj0"), "unadj": F.coalesce("unadj", "_unadj0")})
     later = filled.join(F.broadcast(t0.select("window", "_t0")), "window").where(F.col("time") > F.col("_t0"))

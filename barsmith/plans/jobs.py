@@ -19,13 +19,14 @@ from .. import schema as S
 from ..functions import calendar_fields as _calendar_fields
 from ..functions import format_minute, parse_minute, price_math as _price_math, shift_minutes, shift_years, truncate_ntz
 from ..functions.prices import number_of_contract, series_of_contract, zone_of_series
-from ..operators import adjust, calendar, daily, ingest, quality, reshape, rolls, stats, windows
-from ..session import work_path
+from ..operators import adjust, calendar, daily, ingest, performance, quality, reshape, revisions, rolls, stats, windows
+from ..session import StagedTable, work_path
 from ..sources import sinks, store
 from ..sources.tables import read_table, read_with_fallback as _read_with_fallback, table_path
 
-SPAN_START = dt.datetime(2021, 1, 1, 0, 0)
 SPAN_LAST = dt.datetime(2024, 12, 31, 23, 55)
+SPAN_YEARS = 4
+SPAN_START, _ = calendar.span_from_years(SPAN_LAST, SPAN_YEARS)
 
 
 # ---------------------------------------------------------------- inputs
@@ -76,7 +77,9 @@ def universe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolls_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rolls.contract_rolls(universe(spark, data_dir), rolls.roll_schedule(market_days(spark, data_dir)))
+    """Roll dates of every series that has deliveries, by the zone of its first one."""
+    series = feed(spark, data_dir).groupBy("contract_name").agg(F.min_by("zone", "bar_id").alias("zone"))
+    return rolls.contract_rolls(series, rolls.roll_schedule(market_days(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- calendar
@@ -86,8 +89,10 @@ def instrument_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return universe(spark, data_dir).select("zone", "contract_name")
 
 
-def time_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.time_spine(universe(spark, data_dir), SPAN_START, SPAN_LAST).select("contract_name", "zone", "utc_time")
+def time_spine(spark: SparkSession, data_dir: str, years: int = SPAN_YEARS, counts: dict | None = None) -> DataFrame:
+    """Slots of the last ``years`` whole years (at least 2); ``counts`` gives the series per zone instead of the instruments."""
+    series = universe(spark, data_dir) if counts is None else calendar.instrument_universe(calendar.counts_frame(spark, counts))
+    return calendar.time_spine(series, *calendar.span_from_years(SPAN_LAST, years)).select("contract_name", "zone", "utc_time")
 
 
 def localize_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +126,13 @@ def non_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.non_trading_days(market_days(spark, data_dir))
 
 
-def build_trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and write the calendar; return the written table."""
-    cal = calendar.trading_calendar(calendar_series(spark, data_dir), zones(spark, data_dir), market_days(spark, data_dir), SPAN_START, SPAN_LAST)
+def build_trading_calendar(spark: SparkSession, data_dir: str, years: int = SPAN_YEARS, counts: dict | None = None) -> DataFrame:
+    """Build and write the calendar of the last ``years`` years; return the written table.
+
+    ``counts`` gives the series per zone instead of the instruments.
+    """
+    series = calendar_series(spark, data_dir) if counts is None else calendar.instrument_universe(calendar.counts_frame(spark, counts))
+    cal = calendar.trading_calendar(series, zones(spark, data_dir), market_days(spark, data_dir), *calendar.span_from_years(SPAN_LAST, years))
     path = work_path(spark, "calendar")
     sinks.write_parquet(cal.withColumn("year", F.year("local_time")), path, partition_by=("zone", "year"))
     return spark.read.parquet(path).select(*cal.columns)
@@ -175,8 +184,19 @@ def edge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 
-def check_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_trading_days(bars(spark, data_dir))
+def check_trading_days(spark: SparkSession, data_dir: str, mode: str = "warn") -> DataFrame:
+    """Series-years without 250 open days; ``mode`` says whether finding any warns or fails."""
+    found = quality.check_trading_days(bars(spark, data_dir, ("contract_name", "local_time", "market_day")))
+    quality.enforce(found, "series-years with an unexpected number of trading days", mode)
+    return found
+
+
+def bar_table_audit(spark: SparkSession, data_dir: str, mode: str = "warn") -> DataFrame:
+    """Findings and verdict of every quality check; ``mode`` fail ends the run when any check finds something."""
+    current = StagedTable(bars(spark, data_dir), "audited-bars").rows
+    audit = quality.audit(current, feed(spark, data_dir))
+    quality.report(audit, mode)
+    return audit
 
 
 def check_session_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,9 +243,7 @@ def ingest_bar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "current-bars")
     sinks.write_bars(ingest.current_bars(raw), path)
     written = sinks.read_partitioned_bars(spark, path)
-    quality.enforce(quality.check_ohlc(written).where(
-        F.greatest(*[F.col(c) for c in ("open_below_low", "open_above_high", "close_below_low", "close_above_high", "low_above_high")]) > 0
-    ), "bars breaking the OHLC order", "warn")
+    quality.report(quality.ohlc_findings(written))
     quality.enforce(quality.check_duplicates(written), "duplicate or missing bar cells", "warn")
     return written
 
@@ -307,6 +325,30 @@ def drop_first_date(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- returns and roll adjustment
 
 
+def roll_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return adjust.roll_gap_summary(adjust.roll_gaps(bars(spark, data_dir, ROLL_INPUT)))
+
+
+def yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return performance.yearly_performance(adjust.roll_adjustment(bars(spark, data_dir, ROLL_INPUT)))
+
+
+def cross_market_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every two series over the hours 9 to 12 of New York, at the same instants."""
+    return performance.cross_market_correlation(window_return(spark, data_dir, how="instant"))
+
+
+def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of every bar as a table and return it."""
+    path = work_path(spark, "bar-history")
+    sinks.write_parquet(revisions.bar_revision_history(feed(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def missing_bar_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.missing_bar_spans(build_trading_calendar(spark, data_dir), feed(spark, data_dir))
+
+
 def bar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjust.bar_returns(bars(spark, data_dir, CLOSES))
 
@@ -371,7 +413,7 @@ def bars_from_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "assembled-bars")
     sinks.write_bars(built, path)
     written = sinks.read_partitioned_bars(spark, path)
-    quality.enforce(quality.check_ohlc(written).where(F.col("low_above_high") > 0), "assembled bars with low above high", "warn")
+    quality.report(quality.ohlc_findings(written))
     return written
 
 

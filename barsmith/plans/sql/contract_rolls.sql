@@ -6,9 +6,7 @@ WITH schedule AS (
     SELECT t.zone, t.quarter, (SELECT min(m.date) FROM market_days m WHERE m.zone = t.zone AND m.market_day = 'open' AND m.date >= t.target) AS roll_date
     FROM t
 ), universe AS (
-    WITH counts AS (SELECT lower(trim(zone)) AS kz, count(*) AS n FROM instruments GROUP BY ALL),
-    zc AS (SELECT z.zone, coalesce(c.n, 1) AS n FROM zones z LEFT JOIN counts c ON lower(trim(z.zone)) = c.kz)
-    SELECT zone, zone || i AS contract_name FROM zc, range(1, n + 1) r(i)
+    SELECT contract_name, arg_min(zone, bar_id) AS zone FROM bar_feed GROUP BY contract_name
 ), crolls AS (
     SELECT u.contract_name, s.roll_date,
            u.contract_name || '_' || (row_number() OVER (PARTITION BY u.contract_name ORDER BY s.roll_date) + 1) AS contract

@@ -22,33 +22,12 @@ def test_job_matches_sql(spark, sf001, name):
     assert not problems, "\n".join(problems)
 
 
-# Jobs whose per-series scans switch to monthly chunks for long series. With
-# the bound lowered to a few rows every series is split, and the result must
-# still equal the SQL.
-SPLIT_JOBS = [
-    "roll_adjusted_close",
-    "roll_adjusted_ohlc",
-    "daily_bars",
-    "window_return",
-    "window_range",
-    "bar_returns",
-    "neutralize_rolls",
-    "roll_gaps",
-    "apply_return_events",
-    "fill_gaps",
-    "compound_returns",
-    "ohlc_from_offsets",
-    "label_contracts",
-]
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", SPLIT_JOBS)
-def test_split_jobs_match_sql(spark, data_root, monkeypatch, folder, name):
-    from barsmith.operators import adjust
-
-    monkeypatch.setattr(adjust, "SERIES_ROWS_PER_TASK", 50)
-    path = os.path.join(data_root, folder)
-    got = getattr(jobs, name)(spark, path)
-    problems = compare(got, duck_frame(path, statement(name)))
+# Jobs with per-series scans, on tables with nulls and repeated rows and keys.
+SCANS = ["roll_adjusted_ohlc", "window_return", "neutralize_rolls", "apply_return_events", "fill_gaps", "compound_returns", "ohlc_from_offsets", "label_contracts"]
+
+
+@pytest.mark.parametrize("name", SCANS)
+def test_scans_of_odd_tables_match_sql(spark, data_root, name):
+    path = os.path.join(data_root, "odd")
+    problems = compare(getattr(jobs, name)(spark, path), duck_frame(path, statement(name)))
     assert not problems, "\n".join(problems)

@@ -5,7 +5,6 @@ import datetime as dt
 import pytest
 
 from barsmith import schema as S
-from barsmith.operators import adjust
 from barsmith.operators.assemble import bars_from_returns
 
 T = dt.datetime
@@ -28,11 +27,7 @@ def calendar(spark):
     )
 
 
-@pytest.mark.parametrize("bound", [None, 2])
-def test_bars_from_returns(spark, monkeypatch, bound):
-    if bound is not None:
-        # Split the one series into chunks to check the chunked scans.
-        monkeypatch.setattr(adjust, "SERIES_ROWS_PER_TASK", bound)
+def test_bars_from_returns(spark):
     t1, t2, t3, t4, t5 = (t for t, _ in CALENDAR)
     instruments = spark.createDataFrame([("NYC1", "NYC", 100.0)], "contract_name string, zone string, start_price double")
     observations = spark.createDataFrame(

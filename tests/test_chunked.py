@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barsmith import schema as S
 from barsmith.operators import adjust, chunked
+from tests import one_window
 
 T = dt.datetime
 
@@ -84,12 +85,12 @@ def hand_rows():
 @pytest.mark.parametrize("unit", ["day", "month"])
 def test_hand_built_edges(spark, unit):
     b = frame(spark, hand_rows())
-    assert not mismatches(adjust.roll_adjustment_single(b), chunked.roll_adjustment_split(b, unit=unit))
+    assert not mismatches(one_window.roll_adjustment(b), chunked.roll_adjustment(b, unit=unit))
 
 
 def test_hand_built_values(spark):
     b = frame(spark, hand_rows())
-    got = {(r.contract_name, r.local_time): r for r in chunked.roll_adjustment_split(b, unit="day").collect()}
+    got = {(r.contract_name, r.local_time): r for r in chunked.roll_adjustment(b, unit="day").collect()}
     assert not any(k[0] == "C" for k in got)
     first = got[("A", T(2024, 1, 1, 9))]
     assert first.unadj == pytest.approx(100.0) and first.adj == pytest.approx(100.0)
@@ -133,27 +134,21 @@ def random_rows(seed, series=4, days=25):
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_random_series_with_many_chunks(spark, seed):
     b = frame(spark, random_rows(seed))
-    assert not mismatches(adjust.roll_adjustment_single(b), chunked.roll_adjustment_split(b, unit="day"))
+    assert not mismatches(one_window.roll_adjustment(b), chunked.roll_adjustment(b, unit="day"))
 
 
 def test_carry_columns_are_kept(spark):
     b = frame(spark, hand_rows())
-    out = chunked.roll_adjustment_split(b, carry=["open_price", "utc_time"], unit="day")
+    out = chunked.roll_adjustment(b, carry=["open_price", "utc_time"], unit="day")
     assert out.columns == ["contract_name", "local_time", "contract", "unadj", "adj", "open_price", "utc_time"]
     assert out.where(F.col("utc_time") != F.col("local_time")).count() == 0
 
 
-@pytest.mark.parametrize("bound", [3, 10_000])
-def test_roll_adjustment_splits_long_series_only_when_needed(spark, bound):
-    b = frame(spark, random_rows(7))
-    assert not mismatches(adjust.roll_adjustment_single(b), adjust.roll_adjustment(b, max_series_rows=bound))
-
-
 @pytest.mark.parametrize("rows", [hand_rows, lambda: random_rows(11)])
 def test_roll_gaps_explain_the_gap_between_bases(spark, rows):
     b = frame(spark, rows())
     growth = adjust.roll_gaps(b).groupBy("contract_name").agg(F.product(1.0 + F.col("gap")).alias("g"))
-    last = adjust.roll_adjustment_single(b).groupBy("contract_name").agg(
+    last = one_window.roll_adjustment(b).groupBy("contract_name").agg(
         F.max_by(F.try_divide("unadj", "adj"), "local_time").alias("ratio")
     )
     # A zero close leaves both bases at zero from then on: no ratio to explain.
@@ -179,8 +174,8 @@ def same_rows(a, b, key=("contract_name", "local_time")):
 @pytest.mark.parametrize("directions", [("forward", "backward"), ("backward",), ("backward", "forward")])
 def test_fill_gaps_in_chunks(spark, directions):
     b = frame(spark, random_rows(5)).select("contract_name", "local_time", "close_price", "open_price")
-    whole = adjust.fill_gaps(b, ["close_price", "open_price"], directions)
-    split = adjust.fill_gaps(b, ["close_price", "open_price"], directions, max_series_rows=3)
+    whole = one_window.fill_gaps(b, ["close_price", "open_price"], directions)
+    split = adjust.fill_gaps(b, ["close_price", "open_price"], directions)
     same_rows(whole, split)
 
 
@@ -191,8 +186,8 @@ def test_compound_returns_in_chunks(spark):
         "contract_name string, local_time timestamp_ntz, rtn double",
     )
     starts = spark.createDataFrame([("S0", 10.0), ("S1", None), ("S2", 5.0)], "contract_name string, start_price double")
-    whole = adjust.compound_returns(returns, starts)
-    split = adjust.compound_returns(returns, starts, max_series_rows=3)
+    whole = one_window.compound_returns(returns, starts)
+    split = adjust.compound_returns(returns, starts)
     assert whole.select("contract_name").distinct().count() == 2
     same_rows(whole, split)
 
@@ -200,25 +195,17 @@ def test_compound_returns_in_chunks(spark):
 @pytest.mark.parametrize("seed", [4, 8])
 def test_return_family_in_chunks(spark, seed):
     b = frame(spark, random_rows(seed))
-    same_rows(adjust.bar_returns(b), adjust.bar_returns(b, max_series_rows=3))
-    same_rows(adjust.neutralize_rolls(b), adjust.neutralize_rolls(b, max_series_rows=3))
-    same_rows(adjust.roll_gaps(b), adjust.roll_gaps(b, max_series_rows=3))
-
-
-@pytest.mark.parametrize("name, key", [("aligned_panel", ("contract_name", "nyc_time")), ("cumulative_window_return", ("window", "contract_name", "time", "roll"))])
-def test_panels_filled_in_chunks(spark, sf001, monkeypatch, name, key):
-    from barsmith.plans import jobs
-
-    whole = getattr(jobs, name)(spark, sf001)
-    monkeypatch.setattr(adjust, "SERIES_ROWS_PER_TASK", 50)
-    split = getattr(jobs, name)(spark, sf001)
-    values = [c for c in whole.columns if c not in key]
-    a = whole.withColumn("_in", F.lit(True)).alias("a")
-    b = split.withColumn("_in", F.lit(True)).alias("b")
-    j = a.join(b, list(key), "full")
-    bad = F.col("a._in").isNull() | F.col("b._in").isNull()
-    for c in values:
-        x, y = F.col(f"a.{c}"), F.col(f"b.{c}")
-        bad = bad | (x.isNull() != y.isNull()) | F.coalesce(F.abs(x - y) > 1e-9 * F.greatest(F.abs(x), F.lit(1.0)), F.lit(False))
-    assert whole.count() > 0
-    assert j.where(bad).count() == 0
+    plain = one_window.neutralized(b)
+    same_rows(adjust.bar_returns(b), one_window.close_returns(b).select("contract_name", "local_time", "rtn"))
+    same_rows(adjust.neutralize_rolls(b), plain.select("contract_name", "local_time", F.col("_contract").alias("contract"), F.col("rtn_adj").alias("rtn")))
+    same_rows(adjust.roll_gaps(b), plain.where("_start").select("contract_name", F.col("_contract").alias("contract"), "local_time", F.col("rtn").alias("gap")))
+
+
+def test_rows_with_null_keys_stay(spark):
+    day = T(2024, 1, 1)
+    rows = [("A", day, 1.0), ("A", None, 2.0), ("A", day.replace(month=3), None), (None, day, 4.0), (None, day.replace(month=2), None), (None, None, None), ("B", day, None)]
+    b = spark.createDataFrame(rows, "contract_name string, local_time timestamp_ntz, close_price double")
+    filled = adjust.fill_gaps(b, directions=("forward",))
+    got = {(r.contract_name, r.local_time): r.close_price for r in filled.collect()}
+    assert got == {("A", None): 2.0, ("A", day): 1.0, ("A", day.replace(month=3)): 1.0, (None, None): None, (None, day): 4.0, (None, day.replace(month=2)): 4.0, ("B", day): None}
+    assert adjust.bar_returns(b).count() == len(rows)

@@ -53,6 +53,6 @@ def test_dimension_broadcast_only_under_its_bound(spark):
 def test_chunked_summaries_join_without_broadcasting_bars(spark, sf001):
     from barsmith.operators import chunked
 
-    plan = physical(chunked.roll_adjustment_split(jobs.bars(spark, sf001, jobs.ROLL_INPUT)))
+    plan = physical(chunked.roll_adjustment(jobs.bars(spark, sf001, jobs.ROLL_INPUT)))
     assert "ShuffledHashJoin" in plan
     assert "BroadcastHashJoin" not in plan
