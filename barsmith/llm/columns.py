@@ -23,7 +23,14 @@ def each_value(fn: Callable, returns: str) -> Callable[[Column], Column]:
     names = result.fieldNames() if isinstance(result, StructType) else None
 
     def apply(column: pa.Array) -> pa.Array:
-        found = (fn(v.as_py()) for v in column)
+        found = (fn(_value(v)) for v in column)
         return pa.array((dict(zip(names, x)) for x in found) if names else found, kind)
 
     return F.arrow_udf(apply, result)
+
+
+def _value(value: pa.Scalar):
+    """A Python value; lists of integers are converted at once, not number by number."""
+    if pa.types.is_list(value.type) and pa.types.is_integer(value.type.value_type) and value.is_valid:
+        return value.values.to_numpy().tolist()
+    return value.as_py()

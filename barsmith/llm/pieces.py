@@ -35,7 +35,7 @@ UNKNOWN_PENALTY = 10.0
 #: frequencies 1 / (rank + RANK_OFFSET) that words of a language tend to have.
 RANK_OFFSET = 1_000
 #: Words whose ids a task remembers, and the longest word it remembers.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 REMEMBERED_LENGTH = 24
 
 _LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
@@ -183,7 +183,7 @@ class Decoder:
 
     def decode(self, ids: list[int] | None) -> str | None:
         """The text that was encoded; null for null. Ids outside the vocabulary are an error."""
-        return None if ids is None else b"".join([self.of[i] for i in ids])[1:].decode("utf-8", "replace")
+        return None if ids is None else b"".join(map(self.of.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
