@@ -196,24 +196,30 @@ def repeated_spans(documents: DataFrame, text: str = "text", key: str = "doc_id"
     return spans
 
 
-def without_spans(row: dict) -> tuple[int, int, bytes]:
-    """Number of bytes removed, number of spans and the remaining bytes of ``text`` without its ``spans``."""
+def without_spans(row: dict, whole_letters: bool = False) -> tuple[int, int, bytes]:
+    """Number of bytes removed, number of spans and the remaining bytes of ``text`` without its ``spans``.
+
+    With ``whole_letters``, a letter of which a span covers some bytes goes entirely.
+    """
     text, spans = row["text"] or b"", row["spans"] or []
     edges = [0, *(edge for s in spans for edge in (s["start"], s["stop"])), len(text)]
-    kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+    parts = (text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+    kept = b"".join(p.decode("utf-8", "ignore").encode() for p in parts) if whole_letters and spans else b"".join(parts)
     return len(text) - len(kept), len(spans), kept
 
 
-def remove_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id", length: int = LENGTH) -> DataFrame:
+def remove_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id", length: int = LENGTH, whole_letters: bool = False) -> DataFrame:
     """Removes every byte covered by a string of ``length`` bytes that also starts elsewhere, in any document.
 
     All places of a repeated string are removed, the first too, and strings are
     judged on the input. Returns every column of ``documents`` inside the struct
     ``document``, with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the
     remaining bytes; a null text counts as empty). Rows repeat as in the input.
+    With ``whole_letters``, letters that a cut would split go too, so that
+    ``kept`` is valid UTF-8.
     """
     spans = bounded_broadcast(repeated_spans(documents, text, key, length), BROADCAST_ROWS)
     rows = documents.select(F.struct("*").alias("document"), *_keyed(F.col(text)), F.col(text).cast("binary").alias("text"))
-    cut = each_value(without_spans, "n_removed long, n_spans long, kept binary")(F.struct("text", "spans"))
+    cut = each_value(lambda row: without_spans(row, whole_letters), "n_removed long, n_spans long, kept binary")(F.struct("text", "spans"))
     result = rows.join(spans, TEXT_KEY, "left").select("document", F.coalesce("n_bytes", F.lit(0)).alias("n_bytes"), cut.alias("cut"))
     return result.select("document", "n_bytes", "cut.*")

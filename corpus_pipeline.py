@@ -27,11 +27,11 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts long passages that occur more than once out of the texts.
 
-    A letter that a cut splits is dropped. Null texts stay null, and a text of
-    which nothing is left stays as an empty one.
+    A letter that a cut would split is removed. Null texts stay null, and a text
+    of which nothing is left stays as an empty one.
     """
-    cut = repeats.remove_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.decode(F.col("kept"), "UTF-8"), "�", "")).otherwise(F.col("document.text"))
+    cut = repeats.remove_repeats(docs, whole_letters=True)
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("document.text"))
     changed = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length(text).cast("long")).otherwise(F.col("document.n_chars"))}
     return cut.select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
