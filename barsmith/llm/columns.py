@@ -30,7 +30,7 @@ def each_value(fn: Callable, returns: str) -> Callable[[Column], Column]:
 
 
 def _value(value: pa.Scalar):
-    """A Python value; lists of integers are converted at once, not number by number."""
+    """A Python value; lists of integers come as NumPy arrays."""
     if pa.types.is_list(value.type) and pa.types.is_integer(value.type.value_type) and value.is_valid:
-        return value.values.to_numpy().tolist()
+        return value.values.to_numpy()
     return value.as_py()

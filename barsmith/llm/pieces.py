@@ -17,6 +17,7 @@ import hashlib
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -130,15 +131,19 @@ def best_pieces(text: str, vocabulary: Vocabulary, finder: ahocorasick.Automaton
     yield path(len(text))
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class _Remembered(dict):
-    """Ids by word; a new word is encoded when it is first asked for."""
+    """Ids by word, as the bytes of 32-bit integers; a new word is encoded when it is first asked for."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary, self.finder = vocabulary, piece_finder(vocabulary)
 
-    def __missing__(self, word: str) -> list[int]:
-        ids = [i for part in best_pieces(word, self.vocabulary, self.finder) for i in part]
+    def __missing__(self, word: str) -> bytes:
+        ids = b"".join(map(_packed, best_pieces(word, self.vocabulary, self.finder)))
         if len(word) <= REMEMBERED_LENGTH and len(self) < REMEMBERED:
             self[word] = ids
         return ids
@@ -164,26 +169,33 @@ class Encoder:
         """Ids of a text; none for an empty text, null for null."""
         if not text:
             return None if text is None else np.empty(0, np.int32)
-        ids: list[int] = []
+        ids: list[bytes] = []
         for i, part in enumerate(text.split(MARKER)):
             if i:  # the text has a marker of its own here
-                ids += [self.vocabulary.bytes_to_ids[b] for b in MARKER.encode()]
+                ids.append(_packed([self.vocabulary.bytes_to_ids[b] for b in MARKER.encode()]))
             marked = ("" if i else MARKER) + part.replace(" ", MARKER)
-            runs = map(self.words.__getitem__, _WORDS.findall(marked)) if self.vocabulary.splits_at_words else best_pieces(marked, self.vocabulary, self.words.finder)
-            ids += chain.from_iterable(runs)
-        return np.array(ids, np.int32)
+            if self.vocabulary.splits_at_words:
+                ids += map(self.words.__getitem__, _WORDS.findall(marked))
+            else:
+                ids += map(_packed, best_pieces(marked, self.vocabulary, self.words.finder))
+        return np.frombuffer(b"".join(ids), np.int32)
 
 
 class Decoder:
     """Turns ids back into text."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.of = {i: piece.replace(MARKER, " ").encode() for piece, (i, _) in vocabulary.pieces.items()}
-        self.of |= {i: bytes([b]) for b, i in enumerate(vocabulary.bytes_to_ids)}
+        of = {i: piece.replace(MARKER, " ").encode() for piece, (i, _) in vocabulary.pieces.items()}
+        of |= {i: bytes([b]) for b, i in enumerate(vocabulary.bytes_to_ids)}
+        self.of = np.array([of.get(i) for i in range(max(of) + 1)], object)
 
-    def decode(self, ids: list[int] | None) -> str | None:
+    def decode(self, ids: np.ndarray | None) -> str | None:
         """The text that was encoded; null for null. Ids outside the vocabulary are an error."""
-        return None if ids is None else b"".join(map(self.of.__getitem__, ids))[1:].decode("utf-8", "replace")
+        if ids is None:
+            return None
+        if len(ids) and ids.min() < 0:
+            raise IndexError("piece ids are never negative")
+        return b"".join(self.of[ids].tolist())[1:].decode("utf-8", "replace")
 
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:

@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,8 +45,11 @@ def test_round_trip():
     vocabulary = pieces.load_vocabulary()
     encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
     for text in TEXTS:
-        assert decoder.decode(encoder.encode(text).tolist()) == text
+        assert decoder.decode(encoder.encode(text)) == text
     assert encoder.encode(None) is None and decoder.decode(None) is None
+    for outside in (-1, 0, 10**6):
+        with pytest.raises((IndexError, TypeError)):
+            decoder.decode(np.array([outside]))
 
 
 def test_columns(spark):
