@@ -6,36 +6,46 @@ flag for rows that lose a repeated wall-clock time. Keeping the hidden rows
 matters: a late delivery of an earlier slot can change which row of a
 repeated hour wins, and the loser must still be there to come back.
 
-The store is partitioned by zone and local year. A merge rewrites only the
-partitions its batch touches: those partitions are merged with the batch,
-staged under the checkpoint folder, then swapped in with dynamic partition
-overwrite. Every write is rebalanced on (zone, year) first, so a folder gets
-few files and a busy zone is split over several tasks. Merging the same
-batch twice leaves the table unchanged.
+The store is partitioned by zone and local month. A merge rewrites only the
+partitions its batch touches: their new rows are first written in full to a
+folder inside the store that readers skip, then swapped in with dynamic
+partition overwrite. A merge that stops during the swap is finished from that
+folder by the next one, so no stored bar is lost. Merging the same batch twice
+leaves the table unchanged.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..operators.ingest import BOOKKEEPING, latest_deliveries, repeated_clock_flag, require_feed
-from ..session import path_exists, work_path
-from .sinks import PARTITIONS
+from ..session import path_exists
 
 STORE_COLUMNS = S.BAR_COLUMNS + BOOKKEEPING + ["hidden"]
+STORE_PARTITIONS = ["zone", "month"]
+#: Folder in the store for rows about to be swapped in; readers skip names with a leading underscore.
+STAGED = "_merge/rows"
+
+
+def with_month(bars: DataFrame) -> DataFrame:
+    """Add the partition column ``month``, such as 202403."""
+    return bars.withColumn("month", F.year("local_time") * 100 + F.month("local_time"))
 
 
-def _store_rows(feed: DataFrame) -> DataFrame:
-    rows = repeated_clock_flag(latest_deliveries(S.with_nan_as_null(feed)))
-    return rows.select(*STORE_COLUMNS).withColumn("year", F.year("local_time"))
+def _write(rows: DataFrame, path: str) -> None:
+    rows = with_month(repeated_clock_flag(rows).select(*STORE_COLUMNS))
+    rows.hint("rebalance", *STORE_PARTITIONS).write.mode("overwrite").partitionBy(*STORE_PARTITIONS).parquet(path)
 
 
 def create_store(feed: DataFrame, path: str) -> None:
     """Build the store from deliveries, replacing anything at ``path``."""
     require_feed(feed)
-    _store_rows(feed).hint("rebalance", *PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
+    _write(latest_deliveries(S.with_nan_as_null(feed)), path)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -53,43 +63,41 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str) -> list[tuple]
     A batch row replaces the stored bar of its series and UTC slot when it was
     received later (ties: greater ``bar_id``); repeated clocks are then
     resolved again in the touched partitions. Returns the rewritten
-    partitions as (zone, year) pairs. Creates the store when it does not
+    partitions as (zone, month) pairs. Creates the store when it does not
     exist yet.
     """
     require_feed(batch)
     cols = S.BAR_COLUMNS + BOOKKEEPING
-    incoming = S.with_nan_as_null(batch).select(*cols).withColumn("year", F.year("local_time"))
-    # One row per zone and year touched: bounded by markets × years.
-    touched = [tuple(r) for r in incoming.select(*PARTITIONS).distinct().collect()]
+    incoming = S.with_nan_as_null(batch).select(*cols)
+    # One row per zone and month touched: bounded by markets × months.
+    touched = [tuple(r) for r in with_month(incoming).select(*STORE_PARTITIONS).distinct().collect()]
     if not touched:
         return []
-    if not path_exists(spark, path):
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         create_store(batch, path)
         return touched
+    staged = f"{path}/{STAGED}"
+    if path_exists(spark, f"{staged}/_SUCCESS"):
+        _swap_in(spark, path)
     affected = read_store(spark, path).where(partition_filter(touched)).select(*cols)
-    merged = latest_deliveries(affected.unionByName(incoming.drop("year")), keep=cols)
-    rows = repeated_clock_flag(merged).select(*STORE_COLUMNS).withColumn("year", F.year("local_time"))
-    staging = work_path(spark, "store-staging")
-    rows.hint("rebalance", *PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .select(*STORE_COLUMNS, "year")
-        .hint("rebalance", *PARTITIONS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(path)
-    )
-    _remove(spark, staging)
+    _write(latest_deliveries(affected.unionByName(incoming), keep=cols), staged)
+    _swap_in(spark, path)
+    _remove(spark, staged)
     return touched
 
 
+def _swap_in(spark: SparkSession, path: str) -> None:
+    """Replace the store's partitions by the staged ones. Doing it again changes nothing."""
+    staged = spark.read.parquet(f"{path}/{STAGED}").select(*STORE_COLUMNS, "month")
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*STORE_PARTITIONS).parquet(path)
+
+
 def partition_filter(touched: list[tuple]):
-    """A predicate selecting the given (zone, year) partitions."""
-    cond = F.lit(False)
-    for zone, year in touched:
-        cond = cond | ((F.col("zone") == zone) & (F.col("year") == year))
-    return cond
+    """A predicate selecting the given (zone, month) partitions."""
+    months: dict[str, list[int]] = {}
+    for zone, month in touched:
+        months.setdefault(zone, []).append(month)
+    return reduce(or_, [(F.col("zone") == zone) & F.col("month").isin(found) for zone, found in months.items()], F.lit(False))
 
 
 def _remove(spark: SparkSession, path: str) -> None:

@@ -5,7 +5,7 @@ micro-batches and each batch is merged into the delivery store
 (:mod:`barsmith.sources.store`) with the same rule as a full rebuild: the
 latest delivery of a series and UTC slot wins, however late it arrives, so
 no watermark drops anything. Daily volume is re-aggregated for the zones and
-years a batch touched and swapped into its own partitioned table, so a
+months a batch touched and swapped into its own partitioned table, so a
 re-delivered bar replaces its old volume instead of adding to it.
 
 Progress lives in the checkpoint folder: a restart resumes after the last
@@ -22,13 +22,14 @@ from pyspark.sql.streaming import StreamingQuery
 from .. import schema as S
 from ..operators.daily import daily_volume
 from ..session import path_exists
-from ..sources.sinks import PARTITIONS
-from ..sources.store import current_from_store, merge_batch, partition_filter, read_store
+from ..sources.store import STORE_PARTITIONS, current_from_store, merge_batch, partition_filter, read_store, with_month
 
+#: Most landed files merged at once.
+FILES_PER_BATCH = 1_000
 DAILY_COLUMNS = ["contract_name", "date", "buy_vol", "sell_vol"]
 
 
-def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Deliveries arriving as Parquet files under ``landing``."""
     return (
         spark.readStream.schema(S.struct_type(S.FEED_FIELDS))
@@ -38,14 +39,14 @@ def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
 
 
 def refresh_daily_volume(spark: SparkSession, store: str, daily: str, touched: list[tuple]) -> None:
-    """Recompute daily volume of the touched (zone, year) partitions."""
+    """Recompute daily volume of the touched (zone, month) partitions."""
     if not touched:
         return
-    bars = current_from_store(spark, store).withColumn("year", F.year("local_time")).where(partition_filter(touched))
-    days = daily_volume(bars.withColumn("_zone", F.col("zone"))).select(*DAILY_COLUMNS)
+    bars = read_store(spark, store).where(partition_filter(touched)).where(~F.col("hidden"))
+    days = daily_volume(bars).select(*DAILY_COLUMNS)
     zone_of = bars.select("contract_name", "zone").distinct()
-    out = days.join(zone_of, "contract_name").withColumn("year", F.year("date"))
-    writer = out.write.mode("overwrite").partitionBy(*PARTITIONS)
+    out = with_month(days.join(zone_of, "contract_name").withColumn("local_time", F.col("date"))).drop("local_time")
+    writer = out.write.mode("overwrite").partitionBy(*STORE_PARTITIONS)
     if path_exists(spark, daily):
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(daily)
@@ -57,7 +58,7 @@ def start_feed_stream(
     store: str,
     checkpoint: str,
     daily: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream that merges every micro-batch into ``store`` (and
@@ -76,7 +77,7 @@ def start_feed_stream(
     return writer.start()
 
 
-def run_until_caught_up(spark: SparkSession, landing: str, store: str, checkpoint: str, daily: str | None = None, files_per_batch: int = 1) -> None:
+def run_until_caught_up(spark: SparkSession, landing: str, store: str, checkpoint: str, daily: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> None:
     q = start_feed_stream(spark, landing, store, checkpoint, daily, files_per_batch, available_now=True)
     q.awaitTermination()
     if q.exception() is not None:
