@@ -20,7 +20,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth vector among all vectors."""
     vectors = _table(spark, folder, "embeddings")
-    found = neighbours.search(neighbours.build_graph(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+    found = neighbours.search(vectors, vectors.where("vec_id % 20 = 0"), k=20)
     return found.withColumnRenamed("id", "vec_id")
 
 

@@ -1,121 +1,25 @@
-"""Approximate nearest neighbours by inner product, on a graph built by NN-descent.
+"""Nearest neighbours by inner product, found by comparing every query with every vector.
 
-A neighbour graph links every vector to the nearest ones known. It starts from
-comparisons inside small blocks of vectors that lie near the same pivots, and
-gets better by joins: neighbours of one vector are likely neighbours of each
-other, so each round compares them and keeps the best for both. A query starts
-at the nearest pivots and walks greedily: each step looks at the neighbours of
-the best vectors found so far.
-
-Lengths of vectors may differ. For the graph every vector gets one more
-component that brings all to the same length; queries have 0 there, which
-leaves the inner products as they are. Equal vectors share one node.
+The vectors are dealt out to all cores. Each task goes through its part once,
+with all queries in memory, multiplies blocks of both as matrices and keeps the
+best vectors of each query; the best of all parts are the result. Nothing is
+left out or rounded, so the neighbours are the true ones for any number of
+vectors, any lengths and any distribution. Equal vectors are compared once.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.dims import bounded_broadcast
 from ..session import StagedTable
 
-#: Neighbours kept per vector.
-DEGREE = 32
-#: Neighbours in either direction that meet in a round, and links a round may find for each of them.
-MEETING, FINDS = 16, 6
-#: Rounds of comparing neighbours of neighbours.
-ROUNDS = 2
-#: Vectors that orient the first blocks and that searches start from.
-PIVOTS = 512
-#: Vectors compared with each other at the start.
-BLOCK = 4096
-#: Candidates a search keeps, how many it expands in a step, and its steps.
-BEAM, WIDTH, STEPS = 256, 64, 6
-#: Queries that look at one node's neighbours together.
-TOGETHER = 1000
-#: Rows up to which queries are sent to all tasks instead of moving the graph to them.
-BROADCAST_ROWS = 100_000
-
-LISTS = "node long, near array<long>, score array<float>"
-
-
-def _matrix(column: pa.Array) -> np.ndarray:
-    """Vectors stored as one byte a component, as a matrix; only the order of their products matters."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.int8).reshape(len(column), -1).astype(np.float32)
-
-
-def _lists(nodes, near: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
-    """One row per node with equally long lists."""
-    offsets = pa.array(np.arange(0, near.size + 1, near.shape[1], np.int32)) if near.shape[1] else pa.array(np.zeros(len(nodes) + 1, np.int32))
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(x.ravel())) for x in (near, score.astype(np.float32))]
-    return pa.RecordBatch.from_arrays([pa.array(nodes), *lists], ["node", "near", "score"])
-
-
-def _nearest_within(ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.RecordBatch:
-    """For each of some vectors the ``k`` nearest of the others."""
-    scores = vectors @ vectors.T
-    np.fill_diagonal(scores, -np.inf)
-    k = min(k, len(ids) - 1)
-    best = np.argpartition(-scores, k - 1, axis=1)[:, :k] if k > 0 else np.empty((len(ids), 0), np.int64)
-    return _lists(ids, ids[best], np.take_along_axis(scores, best, axis=1))
-
-
-def _compare_blocks(batches):
-    for batch in batches:
-        ids, vectors = batch["node"].to_numpy(), _matrix(batch["v"])
-        for rows in np.array_split(np.arange(len(ids)), max(1, round(len(ids) / BLOCK))):
-            yield _nearest_within(ids[rows], vectors[rows], DEGREE)
-
-
-def _compare_members(batches):
-    for batch in batches:
-        for members in batch["members"]:
-            ids, vectors = members.values.field("member").to_numpy(), _matrix(members.values.field("v"))
-            yield _nearest_within(ids, vectors, FINDS)
-
-
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the ``k`` best different ids, best first."""
-    order = np.lexsort((ids, -scores))
-    _, first = np.unique(ids[order], return_index=True)
-    return order[np.sort(first)[:k]]
-
-
-def _keep_best(batches):
-    for batch in batches:
-        near, score = [], []
-        for ids, scores in zip(batch["near"], batch["score"]):
-            ids, scores = ids.values.to_numpy(), scores.values.to_numpy()
-            best = _best(ids, scores, DEGREE)
-            near.append(ids[best])
-            score.append(scores[best])
-        yield pa.RecordBatch.from_arrays([batch["node"], pa.array(near, pa.list_(pa.int64())), pa.array(score, pa.list_(pa.float32()))], ["node", "near", "score"])
-
-
-def _merged(lists: DataFrame) -> DataFrame:
-    """The best neighbours of each node from all its lists."""
-    gathered = lists.groupBy("node").agg(F.collect_list(F.struct("near", "score")).alias("l"))
-    return gathered.select("node", F.flatten("l.near").alias("near"), F.flatten("l.score").alias("score")).mapInArrow(_keep_best, LISTS)
-
-
-@dataclass(frozen=True)
-class NeighbourGraph:
-    """A graph ready for searches: ``nodes`` (``node``, ``v``, ``vector``), ``links``
-    (``middle``, ``members``: neighbours in both directions with their vectors),
-    ``copies`` (``node``, ``id``: the rows of vectors that occur more than once)
-    and the pivots."""
-
-    dimension: int
-    nodes: DataFrame
-    links: DataFrame
-    copies: DataFrame
-    pivots: np.ndarray
-    pivot_vectors: np.ndarray
+#: Components of the queries that go through the vectors together; more queries take further passes.
+COMPONENTS_PER_PASS = 1 << 22
+#: Scores computed at a time, and pairs whose components are multiplied one by one.
+SCORES, PAIRS = 1 << 21, 1 << 14
 
 
 def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
@@ -125,142 +29,91 @@ def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     return vectors.select(F.col(key).cast("long").alias("id"), value.alias("vector")).where("id is not null and vector is not null").where(~F.coalesce(bad, F.lit(True)) & F.exists(value, lambda x: x != 0))
 
 
-def build_graph(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding") -> NeighbourGraph:
-    """Builds the neighbour graph of all usable vectors.
-
-    Vectors must have one length; the most frequent one is taken and vectors of
-    another take no part.
-    """
-    rows = usable(vectors.select(F.col(key).alias("id"), F.col(vector).alias("vector")), "id", "vector")
-    squared = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
-    extent = F.array_max(F.transform("vector", F.abs))
-    sizes = rows.groupBy(F.size("vector").alias("d")).agg(F.count("*").alias("n"), F.max(squared).alias("longest"), F.min(squared).alias("shortest"), F.max(extent).alias("extent"))
-    found = sizes.orderBy(F.desc("n"), "d").first()
-    dimension, longest = (found["d"], found["longest"]) if found else (0, 0.0)
-    largest = max(found["extent"], (longest - found["shortest"]) ** 0.5) if found else 1.0
-    rows = rows.where(F.size("vector") == dimension)
-
-    def padded(batches):
-        for batch in batches:
-            x = batch["vector"].flatten().to_numpy().reshape(batch.num_rows, dimension)
-            rest = np.sqrt(np.maximum(0, longest - (x * x).sum(axis=1, keepdims=True)))
-            small = np.rint(np.hstack((x, rest)) * (127 / largest)).astype(np.int8)
-            yield pa.RecordBatch.from_arrays([batch["node"], batch["vector"], pa.array([v.tobytes() for v in small], pa.binary())], ["node", "vector", "v"])
-
-    classes = rows.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("n"))
-    nodes = StagedTable(classes.select("node", "vector").mapInArrow(padded, "node long, vector array<double>, v binary"), "graph-nodes").rows
-    copies = StagedTable(rows.join(classes.where("n > 1"), "vector").select("node", "id").distinct(), "equal-vectors").rows
-
-    sample = nodes.select("node", "v").orderBy(F.xxhash64("node"), "node").limit(PIVOTS).toArrow()
-    pivots = sample["node"].to_numpy()
-    pivot_vectors = _matrix(sample["v"].combine_chunks()) if len(pivots) else np.empty((0, dimension + 1), np.float32)
-
-    def cells(half: int):
-        chosen = pivot_vectors[half::2] if len(pivots) > 8 else pivot_vectors
-
-        def name(batches):
-            for batch in batches:
-                order = np.argsort(-(_matrix(batch["v"]) @ chosen.T), axis=1)[:, :4].astype(np.int64)
-                cell = order @ (1 << 9 * np.arange(order.shape[1])[::-1])
-                yield pa.RecordBatch.from_arrays([batch["node"], batch["v"], pa.array(cell)], ["node", "v", "cell"])
-
-        named = nodes.select("node", "v").mapInArrow(name, "node long, v binary, cell long")
-        return named.repartitionByRange("cell", "node").sortWithinPartitions("cell", "node").mapInArrow(_compare_blocks, LISTS)
-
-    lists = StagedTable(_merged(cells(0).unionByName(cells(1))), "neighbours")
-    for _ in range(ROUNDS):
-        compared = _neighbourhoods(lists.rows, nodes, MEETING).mapInArrow(_compare_members, LISTS)
-        better = StagedTable(_merged(lists.rows.unionByName(compared)), "neighbours")
-        lists.drop()
-        lists = better
-    links = StagedTable(_neighbourhoods(lists.rows, nodes, DEGREE), "graph-links").rows
-    return NeighbourGraph(dimension, nodes, links, copies, pivots, pivot_vectors)
+def _matrix(column: pa.Array, dimension: int) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), dimension)
 
 
-def _neighbourhoods(lists: DataFrame, nodes: DataFrame, most: int) -> DataFrame:
-    """Each node (``middle``) with up to ``most`` neighbours in each direction and itself as ``members``.
-
-    Of the nodes that name a very popular one as neighbour it meets a random
-    part, as NN-descent samples them; they all keep their own links to it.
-    """
-    forward = lists.select(F.col("node").alias("middle"), F.explode(F.slice("near", 1, most)).alias("member"))
-    turn = F.row_number().over(Window.partitionBy("middle").orderBy(F.xxhash64("middle", "member")))
-    backward = forward.select(F.col("member").alias("middle"), F.col("middle").alias("member")).withColumn("turn", turn).where(F.col("turn") <= most).drop("turn")
-    itself = lists.select(F.col("node").alias("middle"), F.col("node").alias("member"))
-    met = forward.unionByName(backward).unionByName(itself).distinct()
-    return met.join(nodes.select(F.col("node").alias("member"), "v"), "member").groupBy("middle").agg(F.collect_list(F.struct("member", "v")).alias("members"))
+def _products(queries: np.ndarray, vectors: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Inner products of some pairs, summed in the order of the components, so that equal scores come out equal."""
+    parts = [slice(i, i + PAIRS) for i in range(0, len(row), PAIRS)]
+    return np.concatenate([np.empty(0), *(np.cumsum(queries[row[p]] * vectors[column[p]], axis=1)[:, -1] for p in parts)])
 
 
-def search(graph: NeighbourGraph, queries: DataFrame, k: int, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """The ``k`` nearest rows found for each query, the query's own row left out.
+def keep_best(queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, near: np.ndarray, best: np.ndarray) -> None:
+    """Updates the best ids (``near``) and scores (``best``) of each query, best first, with more vectors.
 
-    Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score``, the inner
-    product in double precision; ties go to the smaller id. Queries that are
-    null, zero or not finite have no result.
+    Ties go to the smaller id. Places not taken yet have the score -inf.
     """
-    wanted = usable(queries, key, vector).select(F.col("id").alias("query_id"), F.col("vector").alias("query")).where(F.size("query") == graph.dimension).distinct()
-    pivots, pivot_vectors = graph.pivots, graph.pivot_vectors
-    found = "query_id long, near array<long>, score array<float>, done array<boolean>"
-
-    def start(batches):
+    most = near.shape[1]
+    scores = queries @ vectors.T
+    floor = best[:, -1]
+    if len(ids) >= most and np.isneginf(floor).any():
+        floor = np.maximum(floor, np.partition(scores, len(ids) - most, axis=1)[:, -most])
+    # The order of summation changes a product by less than this.
+    rounding = 4 * queries.shape[1] * np.finfo(float).eps * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
+    row, column = np.nonzero(scores >= (floor - rounding)[:, None])
+    score = np.concatenate((best.ravel(), _products(queries, vectors, row, column)))
+    found = np.concatenate((near.ravel(), ids[column]))
+    row = np.concatenate((np.repeat(np.arange(len(queries)), most), row))
+    order = np.lexsort((found, -score, row))
+    starts = np.searchsorted(row[order], np.arange(len(queries)))
+    chosen = order[starts[:, None] + np.arange(most)]
+    near[:], best[:] = found[chosen], score[chosen]
+
+
+def _compare(query_ids: np.ndarray, queries: np.ndarray, most: int):
+    """A task that gives the ``most`` best of its vectors for each query."""
+
+    def compare(batches):
+        near, best = np.zeros((len(queries), most), np.int64), np.full((len(queries), most), -np.inf)
         for batch in batches:
-            query = batch["query"].flatten().to_numpy().reshape(batch.num_rows, -1).astype(np.float32)
-            scores = query @ pivot_vectors[:, :-1].T
-            best = np.argsort(-scores, axis=1)[:, :BEAM]
-            yield _candidates(batch["query_id"], pivots[best], np.take_along_axis(scores, best, axis=1), np.zeros(best.shape, bool))
+            if batch.num_rows:
+                ids, vectors = batch["node"].to_numpy(), _matrix(batch["vector"], queries.shape[1])
+                step = max(1, SCORES // len(ids))
+                for start in range(0, len(queries), step):
+                    some = slice(start, start + step)
+                    keep_best(queries[some], ids, vectors, near[some], best[some])
+        for start in range(0, len(queries), 10_000):
+            some = slice(start, start + 10_000)
+            row, place = np.nonzero(best[some] > -np.inf)
+            columns = (query_ids[some][row], near[some][row, place], best[some][row, place])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "node", "score"])
 
-    def look(batches):
-        for batch in batches:
-            found = []
-            for middle, asking, members in zip(batch["middle"], batch["asking"], batch["members"]):
-                ids, asking = members.values.field("member").to_numpy(), asking.values
-                queries = asking.field("query").flatten().to_numpy().reshape(len(asking), -1).astype(np.float32)
-                scores = queries @ _matrix(members.values.field("v"))[:, :-1].T
-                itself = ids == middle.as_py()
-                for query, score, floor in zip(asking.field("query_id").to_numpy(), scores, asking.field("floor").to_numpy()):
-                    good = (score >= floor) | itself
-                    found.append((query, ids[good], score[good], itself[good]))
-            if found:
-                queries, *lists = zip(*found)
-                yield _candidates(pa.array(queries, pa.int64()), *lists)
+    return compare
 
-    def merge(batches):
-        for batch in batches:
-            near, score, done = [], [], []
-            for lists in zip(batch["near"], batch["score"], batch["done"]):
-                ids, scores, over = (x.values.to_numpy(zero_copy_only=False) for x in lists)
-                best = _best(ids, scores, BEAM)
-                near.append(ids[best])
-                score.append(scores[best])
-                done.append(np.isin(ids[best], ids[over]))
-            yield _candidates(batch["query_id"], near, score, done)
 
-    wanted = StagedTable(wanted, "queries").rows
-    parts = 1 + wanted.count() // TOGETHER
-    beam = StagedTable(wanted.mapInArrow(start, found), "search")
-    for _ in range(STEPS):
-        ahead = F.slice(F.filter("near", lambda _, i: ~F.col("done")[i]), 1, WIDTH)
-        floor = F.when(F.size("score") >= BEAM, F.array_min("score")).otherwise(float("-inf")).alias("floor")
-        front = beam.rows.select("query_id", floor, F.explode(ahead).alias("middle")).join(wanted, "query_id")
-        part = F.pmod(F.xxhash64("query_id"), F.lit(parts))
-        asking = front.groupBy("middle", part).agg(F.collect_list(F.struct("query_id", "query", "floor")).alias("asking"))
-        seen = graph.links.join(bounded_broadcast(asking.select("middle", "asking"), BROADCAST_ROWS), "middle").mapInArrow(look, found)
-        lists = beam.rows.unionByName(seen).groupBy("query_id").agg(F.collect_list(F.struct("near", "score", "done")).alias("l"))
-        following = StagedTable(lists.select("query_id", *[F.flatten(f"l.{c}").alias(c) for c in ("near", "score", "done")]).mapInArrow(merge, found), "search")
-        beam.drop()
-        beam = following
+def search(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+    """The ``k`` nearest of all ``vectors`` for each query, the query's own row left out.
 
+    Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score``, the inner
+    product in double precision; ties go to the smaller id. Vectors must have
+    one length; the most frequent one is taken and vectors of another take no
+    part. Queries that are null, zero or not finite have no result.
+    """
+    rows = usable(vectors, key, vector)
+    common = rows.groupBy(F.size("vector").alias("d")).count().orderBy(F.desc("count"), "d").first()
+    dimension = common["d"] if common else 0
+    rows = rows.where(F.size("vector") == dimension)
+    classes = StagedTable(rows.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("n")), "distinct-vectors").rows
+
+    wanted = StagedTable(usable(queries, key, vector).where(F.size("vector") == dimension).distinct(), "queries").rows
+    passes = 1 + wanted.count() * dimension // COMPONENTS_PER_PASS
+    dealt = classes.select("node", "vector").repartition(vectors.sparkSession.sparkContext.defaultParallelism)
+    found = None
+    for i in range(passes):
+        asked = wanted.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == i).toArrow().combine_chunks()
+        matrix = _matrix(asked["vector"].combine_chunks(), dimension) if len(asked) else np.empty((0, dimension))
+        # The query's own row may be among the best, so one more is kept.
+        compared = dealt.mapInArrow(_compare(asked["id"].to_numpy(), matrix, k + 1), "query_id long, node long, score double")
+        part = StagedTable(compared, "nearest").rows
+        found = found.unionByName(part) if found else part
+
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "node"))
+    nearest = found.withColumn("place", place).where(F.col("place") <= k + 1)
     # Of equal vectors a query can use only the k + 1 with the smallest ids.
     turn = F.row_number().over(Window.partitionBy("node").orderBy("id"))
-    copies = graph.copies.withColumn("turn", turn).where(F.col("turn") <= k + 1).groupBy("node").agg(F.collect_list("id").alias("ids"))
-    reached = beam.rows.select("query_id", F.explode("near").alias("node")).join(wanted, "query_id").join(graph.nodes.select("node", "vector"), "node")
-    product = F.aggregate(F.zip_with("query", "vector", lambda a, b: a * b), F.lit(0.0), lambda a, x: a + x)
-    scored = reached.select("query_id", "node", product.alias("score")).join(copies, "node", "left")
-    every = scored.select("query_id", "score", F.explode(F.coalesce("ids", F.array("node"))).alias("id")).where("id != query_id")
+    copies = rows.join(classes.where("n > 1"), "vector").select("node", "id").distinct()
+    copies = copies.withColumn("turn", turn).where(F.col("turn") <= k + 1).groupBy("node").agg(F.collect_list("id").alias("ids"))
+    every = nearest.join(copies, "node", "left").select("query_id", "score", F.explode(F.coalesce("ids", F.array("node"))).alias("id")).where("id != query_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return every.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
-
-
-def _candidates(queries: pa.Array, near, score, done) -> pa.RecordBatch:
-    kinds = (pa.int64(), pa.float32(), pa.bool_())
-    return pa.RecordBatch.from_arrays([queries, *(pa.array(list(x), pa.list_(t)) for x, t in zip((near, score, done), kinds))], ["query_id", "near", "score", "done"])

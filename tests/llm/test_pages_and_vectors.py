@@ -66,22 +66,31 @@ def test_recall_with_vectors_of_any_length(spark):
     x = rng.normal(size=(6_000, 16)) * rng.uniform(0.2, 2, (6_000, 1))
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    got, want = found(neighbours.search(neighbours.build_graph(table), table.where("vec_id % 100 = 0"), 20)), exact(rows, rows[::100], 20)
+    got, want = found(neighbours.search(table, table.where("vec_id % 100 = 0"), 20)), exact(rows, rows[::100], 20)
     assert all(len(g) == 20 for g in got.values()) and got.keys() == want.keys()
     assert np.mean([len(set(got[q]) & set(want[q])) / 20 for q in want]) >= 0.9
 
 
+@pytest.mark.parametrize("passes", [1, 3])
+def test_no_neighbour_is_missed(spark, monkeypatch, passes):
+    """Vectors without any structure, where no shortcut leads to the nearest ones."""
+    monkeypatch.setattr(neighbours, "COMPONENTS_PER_PASS", 40 * 64 // passes + 1)
+    x = np.random.default_rng(2).normal(size=(20_000, 64))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert found(neighbours.search(table, table.where("vec_id % 500 = 0"), 20)) == exact(rows, rows[::500], 20)
+
+
 def test_odd_vectors(spark):
     good = [(i, [float(i % 5), 1.0]) for i in range(60)] + [(100 + i, [9.0, 9.0]) for i in range(40)]
     bad = [(200, None), (201, [0.0, 0.0]), (202, [float("nan"), 1.0]), (203, [float("inf"), 1.0]), (204, [None, 1.0]), (205, []), (None, [1.0, 1.0])]
     table = spark.createDataFrame([(k, v, "x") for k, v in good + bad], "vec_id long, embedding array<double>, node string")
-    graph = neighbours.build_graph(table)
-    assert found(neighbours.search(graph, table, 5)) == exact(good, good, 5)
+    assert found(neighbours.search(table, table, 5)) == exact(good, good, 5)
     few = table.where("vec_id < 3")
-    assert found(neighbours.search(neighbours.build_graph(few), few, 5)) == exact(good[:3], good[:3], 5)
+    assert found(neighbours.search(few, few, 5)) == exact(good[:3], good[:3], 5)
 
 
 @pytest.mark.parametrize("keep", ["vec_id = 200", "false"])
 def test_no_usable_vectors(spark, keep):
     table = spark.createDataFrame([(200, None)], "vec_id long, embedding array<double>").where(keep)
-    assert neighbours.search(neighbours.build_graph(table), table, 5).count() == 0
+    assert neighbours.search(table, table, 5).count() == 0
