@@ -81,6 +81,15 @@ def test_no_neighbour_is_missed(spark, monkeypatch, passes):
     assert found(neighbours.search(table, table.where("vec_id % 500 = 0"), 20)) == exact(rows, rows[::500], 20)
 
 
+def test_one_long_vector_hides_no_others(spark):
+    x = np.random.default_rng(3).normal(size=(3_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[7] *= 100
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert found(neighbours.search(table, table.where("vec_id % 100 = 0"), 20)) == exact(rows, rows[::100], 20)
+
+
 def test_odd_vectors(spark):
     good = [(i, [float(i % 5), 1.0]) for i in range(60)] + [(100 + i, [9.0, 9.0]) for i in range(40)]
     bad = [(200, None), (201, [0.0, 0.0]), (202, [float("nan"), 1.0]), (203, [float("inf"), 1.0]), (204, [None, 1.0]), (205, []), (None, [1.0, 1.0])]
