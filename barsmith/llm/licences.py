@@ -1,7 +1,7 @@
 """Finding licences in texts by the sentences they consist of.
 
-Every sentence of a text is normalised and looked up among known licence
-sentences, which gives a short sequence of sentence identifiers. Rules name a
+Every sentence of a text is normalised and matched with known licence sentences,
+in which names of works and holders may vary. This gives a short sequence of sentence identifiers. Rules name a
 licence by the identifiers that must follow one another.
 """
 
@@ -14,63 +14,92 @@ from pyspark.sql import functions as F
 
 from .columns import each_value
 
-#: Known licence sentences by identifier, in lower case, with single blanks for everything but letters and digits.
+#: What a notice may be about: a few words, none of which turns the statement around or makes it one about something else.
+_SUBJECT = r"(?:(?!(?:not?|never|nothing|none|neither|nor|t|cannot|unless|if|whether|was|were|previously|formerly|be|which|that|uses?) )[a-z0-9]+ ){0,8}?"
+_NOTICE = _SUBJECT + r"(?:(?:licen[cs]ed|released|distributed|available|published|provided|shared|offered) under (?:an? |the )?(?:(?:terms|conditions) of (?:an? |the )?)?|(?:spdx )?licen[cs]e (?:identifier )?)"
+_AFTER = r"(?: mit| the license)?(?: (?:see|copyright) .*)?"
+_GPL = r"(?:gnu general public licen[cs]e|(?:gnu )?gpl)(?: gpl)?(?: licen[cs]e)?(?: version)? ?v? ?"
+_LATER = r"(?: 0)? or (?:at your option )?(?:any )?(?:later|newer)(?: versions?)?(?: licen[cs]e)?"
+_CC_END = r" 4 0(?: international)?(?: public)?(?: licen[cs]e)?"
+
+#: Names that notices use for a licence.
+_NAMES = {
+    "mit": r"mit(?: licen[cs]e)?",
+    "apache": r"apache(?: software)?(?: licen[cs]e)?(?: version)? v?2(?: 0)?(?: licen[cs]e)?",
+    "bsd-3": r"(?:(?:3 clause|new|modified|revised) bsd|bsd 3 clause)(?: (?:new|revised))?(?: licen[cs]e)?",
+    "bsd-2": r"(?:(?:2 clause|simplified) bsd|bsd 2 clause)(?: simplified)?(?: licen[cs]e)?",
+    "gpl-3-later": _GPL + "3" + _LATER,
+    "gpl-2-later": _GPL + "2" + _LATER,
+    "gpl-3": _GPL + r"3(?: 0)?(?: only)?(?: licen[cs]e)?",
+    "gpl-2": _GPL + r"2(?: 0)?(?: only)?(?: licen[cs]e)?",
+    "cc-by-nc-4": r"(?:cc by nc|creative commons attribution non ?commercial)(?: cc by nc)?" + _CC_END,
+    "cc-by-sa-4": r"(?:cc by sa|creative commons attribution share ?alike)(?: cc by sa)?" + _CC_END,
+    "cc-by-4": r"(?:cc by|creative commons attribution)(?: cc by)?" + _CC_END,
+    "isc": r"isc(?: licen[cs]e)?",
+}
+
+#: Known licence sentences by identifier, as expressions for the whole sentence in lower case with single blanks for
+#: everything but letters and digits. Sentences end at semicolons and colons too.
 SENTENCES = {
-    "mit-notice": "released under the mit license",
-    "mit-notice-licensed": "licensed under the mit license",
-    "mit-title": "mit license",
+    **{f"{name}-notice": f"{_NOTICE}(?:{wording}){_AFTER}" for name, wording in _NAMES.items()},
+    "mit-title": r"(?:the )?mit license(?: mit)?",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
-    "mit-condition": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+    "mit-condition": "the above copyright notice and this permission notice(?: including the next paragraph)? shall be included in all copies or substantial portions of the software",
     "mit-warranty": "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement",
-    "apache-notice": "licensed under the apache license version 2 0",
-    "apache-header": "licensed under the apache license version 2 0 the license",
     "apache-compliance": "you may not use this file except in compliance with the license",
-    "apache-copy": "you may obtain a copy of the license at",
+    "apache-copy": "you may obtain a copy of the license at(?: https? www apache org licenses license 2 0)?",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
-    "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
-    "bsd-endorsement": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-    "gpl-3-notice": "this work is licensed under the gnu general public license version 3",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl-free-2": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
-    "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
-    "cc-by-nc-4-notice": "licensed under cc by nc 4 0",
-    "cc-by-4-notice": "licensed under cc by 4 0",
-    "cc-by-sa-4-notice": "licensed under cc by sa 4 0",
-    "cc-by-4-sentence": "this work is licensed under a creative commons attribution 4 0 international license",
-    "cc-by-sa-4-sentence": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
-    "cc-by-nc-4-sentence": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
+    "bsd-source": "(?:[1a] )?redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+    "bsd-binary": "(?:[2b] )?redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
+    # A holder such as "Example Inc." ends a sentence in the middle of this one.
+    "bsd-endorsement": "(?:(?:[3c] )?neither the names? of .+ |.{0,100}?)nor the names of (?:its |their |the |any )?contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "gpl-free": _SUBJECT + "is free software",
+    **{f"gpl-terms-{v}": f"(?:{_SUBJECT}is free software )?you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version {v} of the license or at your option any later version" for v in (2, 3)},
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    **{f"gpl-later-{v}": f"either version {v} of the license or at your option any later version" for v in (2, 3)},
+    "gpl-warranty": _SUBJECT + "is distributed in the hope that it will be useful but without any warranty(?: without even the implied warranty of merchantability or fitness for a particular purpose)?",
     "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
 }
 
+
+def _gpl(version: int) -> list[list[str]]:
+    """The parts of the standard notice, which punctuation cuts differently in each version."""
+    terms = ([f"gpl-terms-{version}"], ["gpl-terms", f"gpl-later-{version}"])
+    return [[*free, *middle, *warranty] for free in (["gpl-free"], []) for middle in terms for warranty in (["gpl-warranty"], [])]
+
+
 #: Licences by SPDX identifier, each with the sentence sequences that grant it. Longer sequences are tried first.
 RULES = {
-    "MIT": [["mit-grant", "mit-condition", "mit-warranty"], ["mit-grant", "mit-condition"], ["mit-notice"], ["mit-notice-licensed"], ["mit-title"]],
-    "Apache-2.0": [["apache-header", "apache-compliance", "apache-copy"], ["apache-notice", "apache-compliance"], ["apache-notice"], ["apache-header"]],
-    "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement"]],
-    "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary"]],
-    "GPL-3.0-or-later": [["gpl-free", "gpl-warranty"], ["gpl-free"]],
-    "GPL-2.0-or-later": [["gpl-free-2", "gpl-warranty"], ["gpl-free-2"]],
+    "MIT": [["mit-grant", "mit-condition", "mit-warranty"], ["mit-grant", "mit-condition"], ["mit-notice"], ["mit-title"]],
+    "Apache-2.0": [["apache-notice", "apache-compliance", "apache-copy"], ["apache-notice", "apache-compliance"], ["apache-notice"]],
+    "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement"], ["bsd-3-notice"]],
+    "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary"], ["bsd-2-notice"]],
+    "GPL-3.0-or-later": [*_gpl(3), ["gpl-3-later-notice"]],
+    "GPL-2.0-or-later": [*_gpl(2), ["gpl-2-later-notice"]],
     "GPL-3.0-only": [["gpl-3-notice"]],
-    "CC-BY-NC-4.0": [["cc-by-nc-4-notice"], ["cc-by-nc-4-sentence"]],
-    "CC-BY-4.0": [["cc-by-4-notice"], ["cc-by-4-sentence"]],
-    "CC-BY-SA-4.0": [["cc-by-sa-4-notice"], ["cc-by-sa-4-sentence"]],
-    "ISC": [["isc-grant"]],
+    "GPL-2.0-only": [["gpl-2-notice"]],
+    "CC-BY-NC-4.0": [["cc-by-nc-4-notice"]],
+    "CC-BY-4.0": [["cc-by-4-notice"]],
+    "CC-BY-SA-4.0": [["cc-by-sa-4-notice"]],
+    "ISC": [["isc-grant"], ["isc-notice"]],
 }
 
 #: Every known sentence has one of these, so texts without them need no further look.
-CUES = ("licen", "copyright", "permi", "software", "warranty")
+CUES = ("licen", "copyright", "permi", "software", "warranty", "gpl", "cc by", "cc-by", "creative commons", "apache", "under mit", "under the mit", "bsd")
 
-_IDENTIFIERS = {sentence: name for name, sentence in SENTENCES.items()}
+_KNOWN = [(name, re.compile(sentence)) for name, sentence in SENTENCES.items()]
 _ORDERED = sorted(((tuple(sequence), licence) for licence, sequences in RULES.items() for sequence in sequences), key=lambda rule: -len(rule[0]))
-_SENTENCE_END = re.compile(r"(?<=[.;:!?])\s+|\n\s*\n")
+#: The colon of "License: MIT" ends no sentence.
+_SENTENCE_END = re.compile(r"(?<=[.;:!?])(?<!licen[cs]e:)(?<!identifier:)\s+|\n\s*\n")
+_OR_LATER = re.compile(r"(?<=\d)\+")
 _NOT_WORD = re.compile(r"[^a-z0-9]+")
 
 FOUND = "array<struct<licence: string, sentences: int, first_sentence: int>>"
 
 
 def _identifier(sentence: str) -> str | None:
-    return _IDENTIFIERS.get(_NOT_WORD.sub(" ", sentence).strip())
+    words = _NOT_WORD.sub(" ", _OR_LATER.sub(" or later", sentence)).strip()
+    return next((name for name, known in _KNOWN if known.fullmatch(words)), None)
 
 
 def sentence_identifiers(text: str) -> list[tuple[int, str]]:

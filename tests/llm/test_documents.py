@@ -234,6 +234,40 @@ def test_licences():
     assert all(name in licences.SENTENCES for sequences in licences.RULES.values() for sequence in sequences for name in sequence)
 
 
+GPL = """This program is free software{0} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{1} either version {2} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+3. Neither the name of {} nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
+
+
+@pytest.mark.parametrize(
+    "text, licence, sentences",
+    [(GPL.format(":", ",", 3), "GPL-3.0-or-later", 3), (GPL.format(";", ";", 2), "GPL-2.0-or-later", 4), (BSD.format("the copyright holder"), "BSD-3-Clause", 4), (BSD.format("Example Inc."), "BSD-3-Clause", 4), (APACHE, "Apache-2.0", 3), (MIT, "MIT", 3), (ISC, "ISC", 1)],
+)
+def test_original_notices(text, licence, sentences):
+    assert licences.find_licences(text) == [{"licence": licence, "sentences": sentences, "first_sentence": 0}]
+
+
 def test_licence_rows(spark, odd_rows):
     rows = [*odd_rows, (9, "Licensed under CC BY-NC 4.0.\nLicensed under the Apache License, Version 2.0.", None, None)]
     assert [(r["doc_id"], r["licence"]) for r in licences.scan_licences(table(spark, rows)).collect()] == [(9, "CC-BY-NC-4.0"), (9, "Apache-2.0")]
