@@ -268,6 +268,30 @@ def test_original_notices(text, licence, sentences):
     assert licences.find_licences(text) == [{"licence": licence, "sentences": sentences, "first_sentence": 0}]
 
 
+@pytest.mark.parametrize(
+    "text, licence",
+    [
+        ("This project is released under the MIT License.", "MIT"),
+        ("License: MIT", "MIT"),
+        ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0-or-later"),
+        ("Example is distributed under the terms of the Apache License 2.0.", "Apache-2.0"),
+        ("The code is available under the 3-clause BSD license.", "BSD-3-Clause"),
+        ("The code is available under the BSD 2-Clause License.", "BSD-2-Clause"),
+        ("This tool is licensed under the GPLv3+.", "GPL-3.0-or-later"),
+        ("This work is licensed under the GNU General Public License version 3.", "GPL-3.0-only"),
+        ("Licensed under the GNU GPL v2.", "GPL-2.0-only"),
+        ("All pictures are shared under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+        ("Released under the ISC license.", "ISC"),
+        ("This project is not released under the MIT License.", None),
+        ("It isn't licensed under the MIT License.", None),
+    ],
+)
+def test_short_notices(text, licence):
+    assert [f["licence"] for f in licences.find_licences(text)] == ([licence] if licence else [])
+
+
 def test_licence_rows(spark, odd_rows):
     rows = [*odd_rows, (9, "Licensed under CC BY-NC 4.0.\nLicensed under the Apache License, Version 2.0.", None, None)]
     assert [(r["doc_id"], r["licence"]) for r in licences.scan_licences(table(spark, rows)).collect()] == [(9, "CC-BY-NC-4.0"), (9, "Apache-2.0")]
