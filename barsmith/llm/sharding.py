@@ -4,7 +4,8 @@ The distinct texts, in the order of their hashes, form a line of atomic groups
 whose sizes are known. The line is cut into contiguous shards so that the
 largest shard is as small as possible: a binary search finds the smallest
 capacity for which filling shard after shard greedily needs no more shards
-than there are.
+than there are. Within this capacity a second search makes the smallest shard
+as large as possible, so that one large group leaves no other shard empty.
 """
 
 from __future__ import annotations
@@ -25,10 +26,11 @@ ROWS_PER_BLOCK = 100_000
 
 
 def smallest_cuts(sizes: np.ndarray, shards: int) -> np.ndarray:
-    """End positions (exclusive) of the contiguous shards with the smallest possible maximum size.
+    """End positions (exclusive) of the contiguous shards with the smallest possible maximum size
+    and, among those, the largest possible minimum.
 
-    ``sizes`` are non-negative integers. Shards at the end are empty when
-    fewer are needed.
+    ``sizes`` are non-negative integers. Shards are empty only when there are
+    too few groups.
     """
     ends = np.cumsum(sizes)
 
@@ -45,7 +47,33 @@ def smallest_cuts(sizes: np.ndarray, shards: int) -> np.ndarray:
     while low < high:
         middle = (low + high) // 2
         low, high = (low, middle) if fill(middle)[-1] == len(sizes) else (middle + 1, high)
-    return np.array(fill(low))
+    return _even_cuts(np.concatenate(([0], ends)), shards, low)
+
+
+def _even_cuts(bounds: np.ndarray, shards: int, capacity: int) -> np.ndarray:
+    """End positions of shards of at most ``capacity`` whose smallest is as large as possible; ``bounds`` are the sizes up to each position."""
+    first = np.searchsorted(bounds, bounds - capacity)
+
+    def reach(least: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Up to where (exclusive) a shard that ends at a position may start, and the positions where each shard may end."""
+        last = np.minimum(np.searchsorted(bounds, bounds - least, side="right"), np.arange(1, len(bounds) + 1))
+        ends = [np.arange(len(bounds)) == 0]
+        for _ in range(shards):
+            before = np.concatenate(([0], np.cumsum(ends[-1])))
+            ends.append(before[last] > before[first])
+        return last, ends
+
+    low, high = 0, int(bounds[-1]) // shards
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if reach(middle)[1][-1][-1] else (low, middle - 1)
+    last, ends = reach(low)
+    cuts = [len(bounds) - 1]
+    for shard in range(shards - 1, 0, -1):
+        end = cuts[-1]
+        starts = first[end] + np.flatnonzero(ends[shard][first[end] : last[end]])
+        cuts.append(int(starts[np.abs(bounds[starts] - bounds[end] * shard / (shard + 1)).argmin()]))
+    return np.array(cuts[::-1])
 
 
 def shard_documents(documents: DataFrame, shards: int, text: str = "text", key: str = "doc_id", groups: int = GROUPS) -> DataFrame:

@@ -138,6 +138,16 @@ def test_smallest_cuts_are_smallest():
         assert cuts[-1] == len(sizes) and largest == best[len(sizes)]
 
 
+@pytest.mark.parametrize("share", [0.1, 1 / 3])
+@pytest.mark.parametrize("place", [0, 777, 1999])
+def test_one_large_group_leaves_no_shard_empty(share, place):
+    sizes = np.random.default_rng(1).integers(50, 150, 2_000)
+    sizes[place] = sizes.sum() * share / (1 - share)
+    cuts = [0, *sharding.smallest_cuts(sizes, 16)]
+    filled = [sizes[a:b].sum() for a, b in zip(cuts, cuts[1:])]
+    assert max(filled) == sizes[place] and min(filled) > 0.8 * (sizes.sum() - sizes[place]) / 15
+
+
 def test_shards(spark, odd_rows):
     rows = odd_rows and [*odd_rows, *((i, t, None, None) for i, t in enumerate(random_texts(300) + ["copy"] * 40))]
     got = sharding.shard_documents(table(spark, rows), shards=4).collect()
