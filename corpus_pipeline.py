@@ -14,8 +14,14 @@ from barsmith.session import StagedTable
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a letter and those that have nothing in common with any learned language."""
-    predicted = language.predicted_language(language.learn_profiles(docs), F.col("text"))
+    """Drops documents without a letter and those that have nothing in common with any learned language.
+
+    Where no language could be learned, only documents without a letter are dropped.
+    """
+    profiles = language.learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predicted = language.predicted_language(profiles, F.col("text"))
     return docs.where(predicted.getField("score") > 0)
 
 

@@ -62,6 +62,12 @@ def test_all_stages(spark, rows, tmp_path, empty):
     assert set(ids["tokens"]) <= clean and kept["tokens"].where(~F.col("restored")).count() == 0
 
 
+def test_documents_without_any_language_label(spark, rows):
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_languages(spark, docs, "")
+    assert sorted((r["doc_id"] for r in kept.collect()), key=str) == sorted((r[0] for r in rows if r[0] not in (40, 41, 42)), key=str)
+
+
 def test_run(spark, rows, tmp_path):
     spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).where("restored").count() > 10
