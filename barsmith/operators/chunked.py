@@ -83,8 +83,8 @@ def chunked_rows(bars: DataFrame, carry=(), unit: str = "month") -> DataFrame:
     return rows.withColumns({"_group": group_of("contract_name"), "_chunk": chunk_of("local_time", unit)})
 
 
-def _chunk_summaries(rows: DataFrame) -> DataFrame:
-    """One row per series and chunk with what its rows need from earlier chunks."""
+def chunk_summaries(rows: DataFrame) -> DataFrame:
+    """One row per series and chunk that says what the chunk's rows do to later ones."""
     t, place = F.col("local_time"), F.struct("local_time")
     is_open = F.col("market_hour") == "open"
     run = _running()
@@ -104,7 +104,7 @@ def _chunk_summaries(rows: DataFrame) -> DataFrame:
         }
     )
     inner = inner.withColumn("_cand", is_open & (F.col("_is_f") | F.col("_first")))
-    chunk = inner.groupBy(*KEY).agg(
+    return inner.groupBy(*KEY).agg(
         F.max_by("close_price", F.when(F.col("close_price").isNotNull(), place)).alias("_last_close"),
         F.min_by("close_price", F.when(F.col("close_price").isNotNull(), place)).alias("_first_close"),
         F.max_by("contract", F.when(F.col("contract").isNotNull(), place)).alias("_last_contract"),
@@ -116,8 +116,14 @@ def _chunk_summaries(rows: DataFrame) -> DataFrame:
             )
         ).alias("_cands"),
     )
-    # Everything below works on the summary rows of one series at a time, in
-    # chunk order: one small exchange by series.
+
+
+def carried_in(chunk: DataFrame) -> DataFrame:
+    """What the rows of every chunk need from earlier ones, from the series' chunk summaries.
+
+    Works on the summary rows of one series at a time, in chunk order: one
+    small exchange by series.
+    """
     before = _chunks().rowsBetween(Window.unboundedPreceding, -1)
     every = _chunks().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     chunk = chunk.withColumns(
@@ -179,9 +185,14 @@ def neutralized(bars: DataFrame, carry=(), unit: str = "month") -> DataFrame:
     contract's first open bar), computed chunk by chunk, plus what
     compounding needs: ``c0``, ``_prior`` and ``_prior_adj`` of the chunk."""
     rows = chunked_rows(bars, carry, unit)
+    return neutralized_rows(rows, carried_in(chunk_summaries(rows)))
+
+
+def neutralized_rows(rows: DataFrame, carried: DataFrame) -> DataFrame:
+    """:func:`neutralized` for rows with their group and chunk, given what each chunk carries in."""
     # Only the summary moves: the rows keep their (series, chunk) partitioning,
     # so the windows below need no exchange and no task holds a whole series.
-    joined = rows.join(_chunk_summaries(rows).hint("shuffle_hash"), KEY)
+    joined = rows.join(carried.hint("shuffle_hash"), KEY)
     run = _running()
     filled = joined.withColumns(
         {
@@ -200,7 +211,11 @@ def neutralized(bars: DataFrame, carry=(), unit: str = "month") -> DataFrame:
 def roll_adjustment(bars: DataFrame, carry=(), unit: str = "month") -> DataFrame:
     """Roll-adjusted (``adj``) and unadjusted (``unadj``) close on open bars,
     computed chunk by chunk; see the module notes."""
-    flagged = neutralized(bars, carry, unit)
+    return compounded(neutralized(bars, carry, unit), carry)
+
+
+def compounded(flagged: DataFrame, carry=()) -> DataFrame:
+    """Both prices of the bars that :func:`neutralized` returns."""
     run = _running()
     return flagged.where(F.col("c0").isNotNull()).select(
         "contract_name",
@@ -301,3 +316,31 @@ def close_returns(df: DataFrame, key="contract_name", order="local_time", unit:
     filled = joined.withColumn("_close", F.coalesce(F.last("close_price", ignorenulls=True).over(run), F.col("_in")))
     prev = F.coalesce(F.lag("_close").over(inside), F.col("_in"))
     return filled.withColumn("rtn", _growth(F.col("_close"), prev) - 1.0).select(*df.columns, "rtn")
+
+
+def row_places(df: DataFrame, key="contract_name", order="local_time", unit: str = "month") -> DataFrame:
+    """Add ``_group`` and ``place``: the number of rows of the group before this one.
+
+    ``df`` is read twice, so it should be a staged table.
+    """
+    rows, _, over_chunks, inside = _keyed(df, key, order, unit)
+    counts = rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"))
+    before = over_chunks.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = counts.select(*KEY, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_earlier"))
+    joined = rows.join(earlier.hint("shuffle_hash"), KEY)
+    place = F.col("_earlier") + F.row_number().over(inside) - 1
+    return joined.withColumn("place", place).select(*df.columns, "_group", "place")
+
+
+def least_later(df: DataFrame, value: str, name: str, key="contract_name", order="local_time", unit: str = "month") -> DataFrame:
+    """Add ``name``: the smallest ``value`` among the group's rows after this one.
+
+    ``df`` is read twice, so it should be a staged table.
+    """
+    rows, _, over_chunks, _ = _keyed(df, key, order, unit)
+    summary = rows.groupBy(*KEY).agg(F.min(value).alias("_least"))
+    after = over_chunks.rowsBetween(1, Window.unboundedFollowing)
+    carry = summary.select(*KEY, F.min("_least").over(after).alias("_in"))
+    joined = rows.join(carry.hint("shuffle_hash"), KEY)
+    behind = Window.partitionBy(*KEY).orderBy(*[F.col(o).desc() for o in _names(order)]).rowsBetween(Window.unboundedPreceding, -1)
+    return joined.withColumn(name, F.least(F.min(value).over(behind), F.col("_in"))).select(*df.columns, name)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schema as S
+from ..functions.clocks import clock_to_utc, utc_to_clock
+from ..session import StagedTable
+from . import chunked
+from .dims import bounded_broadcast
 
 VALUES = ["contract", "open_price", "high_price", "low_price", "close_price", "buy_vol", "sell_vol"]
 
@@ -39,3 +43,48 @@ def missing_bar_spans(calendar: DataFrame, feed: DataFrame) -> DataFrame:
     upto = Window.partitionBy("contract_name").orderBy("utc_time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = marked.withColumn("run", F.sum("there").over(upto)).where("there = 0").groupBy("contract_name", "run")
     return runs.agg(F.min("utc_time").alias("first_time"), F.max("utc_time").alias("last_time"), F.count(F.lit(1)).alias("slots")).drop("run")
+
+
+def closes_known_then(feed: DataFrame, days: DataFrame, zones: DataFrame, hour: int = 17) -> DataFrame:
+    """Each series' latest close as it was known at ``hour`` of every open date, beside today's value.
+
+    Two times matter: a bar must lie before the decision, and the version of it
+    that counts must have been received by then. A version answers the decisions
+    from the moment it is known until it is replaced or a newer bar is known for
+    good. These spans are short, so few of them hold a decision, and only those
+    are matched with dates: versions and decisions never meet in bulk.
+    """
+    tick = F.make_dt_interval(secs=F.lit(0.000001))
+    close = S.nan_to_null("close_price")
+    received = feed.groupBy("contract_name", "utc_time", "received_at").agg(F.max_by(close, "bar_id").alias("close"))
+    bar = Window.partitionBy("contract_name", "utc_time").orderBy("received_at")
+    whole = bar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    versions = received.withColumns({"replaced": F.lead("received_at").over(bar), "current_close": F.last("close").over(whole)})
+    versions = versions.where(F.col("close").isNotNull()).withColumn("known", F.greatest("received_at", F.col("utc_time") + tick))
+    # From here on the bar has a close at every later moment.
+    versions = versions.withColumn("lasting", F.when(F.col("replaced").isNull(), F.col("known")))
+    spans = chunked.least_later(StagedTable(versions, "close-versions").rows, "lasting", "newer", order=["utc_time", "received_at"])
+
+    listed = zones.select("zone", "tz").dropDuplicates(["zone"])
+    series = feed.groupBy("contract_name").agg(F.min_by("zone", "bar_id").alias("zone")).join(listed, "zone")
+    opened = days.where(F.col("market_day") == "open").select("zone", "date").distinct()
+
+    def decision(utc: Column) -> Column:
+        """The date of the first decision at or after an instant."""
+        return F.to_date(utc_to_clock(utc, F.col("tz")) + F.make_dt_interval(hours=F.lit(24 - hour)) - tick)
+
+    until = F.date_sub(decision(F.least("replaced", "newer")), 1)
+    placed = spans.join(bounded_broadcast(series), "contract_name").withColumns(
+        {"first": decision(F.col("known")), "last": F.coalesce(until, days.select(F.max("date")).scalar())}
+    )
+    asked = placed.where("first <= last").withColumn("date", F.explode(F.sequence("first", "last"))).join(bounded_broadcast(opened), ["zone", "date"])
+    answer = F.max_by(F.struct("utc_time", "close", "current_close", "tz"), "utc_time").alias("b")
+    decided = clock_to_utc(F.col("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(hour)), F.col("b.tz"))
+    return asked.groupBy("contract_name", "date").agg(answer).select(
+        "contract_name",
+        "date",
+        decided.alias("decided_at"),
+        F.col("b.utc_time").alias("bar_time"),
+        F.col("b.close").alias("known_close"),
+        F.col("b.current_close"),
+    )

@@ -73,9 +73,9 @@ def zone_tz(zone: str, mapping: dict | None = None) -> str:
     return tz
 
 
-def anchor_time(zone: str, align: str, tz: str | None = None) -> tuple[Column, Column]:
+def anchor_time(zone: str, align: str, tz: str | Column | None = None) -> tuple[Column, Column]:
     """The aligned time of a bar on ``zone``'s clock and a keep condition."""
-    tz = tz or zone_tz(zone)
+    tz = zone_tz(zone) if tz is None else tz
     if align == "instant":
         return utc_to_clock("utc_time", tz), F.lit(True)
     if align == "wall_clock":
@@ -83,7 +83,7 @@ def anchor_time(zone: str, align: str, tz: str | None = None) -> tuple[Column, C
     raise ValueError(f"align must be wall_clock or instant, not {align!r}")
 
 
-def align(df: DataFrame, zone: str = "NYC", how: str = "wall_clock", tz: str | None = None) -> DataFrame:
+def align(df: DataFrame, zone: str = "NYC", how: str = "wall_clock", tz: str | Column | None = None) -> DataFrame:
     """Add ``anchor_time``; with ``wall_clock`` drop times the anchor skips."""
     t, keep = anchor_time(zone, how, tz)
     return df.where(keep).withColumn("anchor_time", t)

@@ -12,16 +12,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions import calendar_fields as _calendar_fields
 from ..functions import format_minute, parse_minute, price_math as _price_math, shift_minutes, shift_years, truncate_ntz
 from ..functions.prices import number_of_contract, series_of_contract, zone_of_series
-from ..operators import adjust, calendar, daily, ingest, performance, quality, reshape, revisions, rolls, stats, windows
+from ..operators import adjust, calendar, daily, ingest, outliers, performance, quality, reshape, revisions, rolls, stats, summaries, volatility, volumebars, windows
 from ..session import StagedTable, work_path
-from ..sources import sinks, store
+from ..sources import adjusted as adjusted_store, sinks, store
 from ..sources.tables import read_table, read_with_fallback as _read_with_fallback, table_path
 
 SPAN_LAST = dt.datetime(2024, 12, 31, 23, 55)
@@ -42,6 +42,8 @@ ROLL_INPUT = ("contract_name", "local_time", "close_price", "contract", "market_
 OHLC = ("open_price", "high_price", "low_price", "close_price")
 VOLUME_INPUT = ("contract_name", "local_time", "market_hour", "buy_vol", "sell_vol")
 CLOSES = ("contract_name", "local_time", "close_price")
+TIMES = ("contract_name", "local_time")
+CONTRACTS = (*TIMES, "nyc_time", "contract")
 
 
 def bars(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
@@ -154,31 +156,31 @@ def contract_rolls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roll_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rolls.roll_bars(bars(spark, data_dir), rolls_table(spark, data_dir))
+    return rolls.roll_bars(bars(spark, data_dir, TIMES), rolls_table(spark, data_dir))
 
 
 def label_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rolls.label_contracts(bars(spark, data_dir), rolls_table(spark, data_dir))
+    return rolls.label_contracts(bars(spark, data_dir, TIMES), rolls_table(spark, data_dir))
 
 
 def contract_starts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rolls.contract_starts(bars(spark, data_dir), series=("NYC1", "Chicago2"), k=6)
+    return rolls.contract_starts(bars(spark, data_dir, CONTRACTS), series=("NYC1", "Chicago2"), k=6)
 
 
 def first_n(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rolls.first_n(bars(spark, data_dir), 2)
+    return rolls.first_n(bars(spark, data_dir, (*TIMES, "contract")), 2)
 
 
 def roll_markers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rolls.roll_markers(bars(spark, data_dir))
+    return rolls.roll_markers(bars(spark, data_dir, (*CLOSES, "contract")))
 
 
 def trim_contract_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rolls.trim_contract_tail(bars(spark, data_dir))
+    return rolls.trim_contract_tail(bars(spark, data_dir, (*CONTRACTS, "close_price")))
 
 
 def edge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rolls.edge_rows(bars(spark, data_dir).where(adjust.is_open()))
+    return rolls.edge_rows(bars(spark, data_dir, (*TIMES, "market_hour")).where(adjust.is_open()))
 
 
 # ---------------------------------------------------------------- quality
@@ -200,11 +202,11 @@ def bar_table_audit(spark: SparkSession, data_dir: str, mode: str = "warn") -> D
 
 
 def check_session_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_session_hours(bars(spark, data_dir))
+    return quality.check_session_hours(bars(spark, data_dir, (*TIMES, "market_hour")))
 
 
 def check_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_ohlc(bars(spark, data_dir))
+    return quality.check_ohlc(bars(spark, data_dir, OHLC))
 
 
 def check_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +225,7 @@ def quarantine_bad_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reshape.table_profile(bars(spark, data_dir))
+    return reshape.table_profile(bars(spark, data_dir, TIMES))
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +233,7 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_status_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reshape.calendar_status_grid(bars(spark, data_dir))
+    return reshape.calendar_status_grid(bars(spark, data_dir, (*TIMES, "market_day")))
 
 
 # ---------------------------------------------------------------- ingestion and files
@@ -263,6 +265,16 @@ def upsert_bar_deliveries(spark: SparkSession, data_dir: str, split: dt.datetime
     return store.current_from_store(spark, path)
 
 
+def update_roll_adjusted_close(spark: SparkSession, data_dir: str, split: dt.datetime = UPSERT_SPLIT) -> DataFrame:
+    """Store the roll-adjusted prices of the deliveries received before ``split``,
+    take in the rest as one batch and return the stored prices."""
+    raw = feed(spark, data_dir)
+    path = work_path(spark, "adjusted-prices")
+    adjusted_store.take_in_deliveries(spark, raw.where(F.col("received_at") < F.lit(split)), path)
+    adjusted_store.take_in_deliveries(spark, raw.where(F.col("received_at") >= F.lit(split)), path)
+    return adjusted_store.roll_adjusted_prices(spark, path)
+
+
 def read_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_with_fallback(spark, table_path(data_dir, "bar_feed"), table_path(data_dir, "bar_feed_sample"), S.FEED_FIELDS[:-1])
 
@@ -285,25 +297,23 @@ def clip_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reshape.select_bars(bars(spark, data_dir))
+    return reshape.select_bars(bars(spark, data_dir, (*CLOSES, "zone", "market_hour")))
 
 
 def hour_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.hour_window(bars(spark, data_dir), "local_time", 9, 12)
+    return windows.hour_window(bars(spark, data_dir, TIMES), "local_time", 9, 12)
 
 
 def mask_closed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return adjust.mask_closed(bars(spark, data_dir)).select(
-        "contract_name", "local_time", "open_price", "high_price", "low_price", "close_price", "buy_vol", "sell_vol"
-    )
+    return adjust.mask_closed(bars(spark, data_dir, (*VOLUME_INPUT, *OHLC))).select(*TIMES, *OHLC, "buy_vol", "sell_vol")
 
 
 def ohlc_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return adjust.ohlc_from_offsets(bars(spark, data_dir), read_table(spark, data_dir, "observations"))
+    return adjust.ohlc_from_offsets(bars(spark, data_dir, (*TIMES, "open_price", "market_hour")), read_table(spark, data_dir, "observations"))
 
 
 def candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reshape.candles(bars(spark, data_dir), "NYC1", dt.date(2023, 3, 14))
+    return reshape.candles(bars(spark, data_dir, (*TIMES, "nyc_time", *OHLC)), "NYC1", dt.date(2023, 3, 14))
 
 
 def latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,6 +343,45 @@ def yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.yearly_performance(adjust.roll_adjustment(bars(spark, data_dir, ROLL_INPUT)))
 
 
+def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fall of a series' roll-adjusted daily price below its earlier high."""
+    return performance.drawdown_episodes(adjust.roll_adjustment(bars(spark, data_dir, ROLL_INPUT)))
+
+
+def trend_backtest(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """What holding every series long or short by its trend over ``n`` days would have earned."""
+    return performance.trend_backtest(adjust.roll_adjustment(bars(spark, data_dir, ROLL_INPUT)), n)
+
+
+def current_volatility(spark: SparkSession, data_dir: str, halflife: float = 240) -> DataFrame:
+    """How strongly each series moves at every open bar; weights halve every ``halflife`` bars (a day's open bars)."""
+    return volatility.current_volatility(neutralize_rolls(spark, data_dir), halflife)
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open bars' closes beside the median of their neighbours, with a flag on those far off."""
+    return outliers.price_outliers(bars(spark, data_dir, ROLL_INPUT))
+
+
+def volume_bars(spark: SparkSession, data_dir: str, size: int = 100_000) -> DataFrame:
+    """Roll-adjusted bars of at least ``size`` traded contracts each."""
+    volumes = ("buy_vol", "sell_vol")
+    wide = adjust.roll_adjustment(bars(spark, data_dir, ROLL_INPUT + OHLC + volumes), carry=[*OHLC, *volumes])
+    return volumebars.volume_bars(wide.withColumn("spread", F.col("adj") - F.col("unadj")), size)
+
+
+def range_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary of the bar ranges of every series and month, and answer each year from these."""
+    path = work_path(spark, "range-summaries")
+    sinks.write_parquet(summaries.monthly_range_summaries(bar_range(spark, data_dir)), path)
+    return summaries.range_quantiles(spark.read.parquet(path), F.year("month").alias("year"))
+
+
+def closes_known_then(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' price as it was known at the end of every trading session, beside today's value."""
+    return revisions.closes_known_then(feed(spark, data_dir), market_days(spark, data_dir), zones(spark, data_dir))
+
+
 def cross_market_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of every two series over the hours 9 to 12 of New York, at the same instants."""
     return performance.cross_market_correlation(window_return(spark, data_dir, how="instant"))
@@ -382,7 +431,7 @@ def adjusted_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_return_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return adjust.apply_return_events(adjust.bar_returns(bars(spark, data_dir)), read_table(spark, data_dir, "return_events"))
+    return adjust.apply_return_events(adjust.bar_returns(bars(spark, data_dir, CLOSES)), read_table(spark, data_dir, "return_events"))
 
 
 def compound_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,7 +498,7 @@ def avg_daily_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.daily_first(bars(spark, data_dir), "nyc_time")
+    return daily.daily_first(bars(spark, data_dir, ("contract_name", "nyc_time", *OHLC)), "nyc_time")
 
 
 # ---------------------------------------------------------------- histograms
@@ -486,18 +535,22 @@ def total_window_return_histogram(spark: SparkSession, data_dir: str) -> DataFra
 # ---------------------------------------------------------------- hour windows
 
 
+def zone_clock(spark: SparkSession, data_dir: str, zone: str) -> Column:
+    """The time zone that ``zones`` gives for a market's clock, as a scalar subquery."""
+    return zones(spark, data_dir).where(F.col("zone") == zone).select(F.min("tz")).scalar()
+
+
 def align_instant(spark: SparkSession, data_dir: str, zone: str = "London") -> DataFrame:
-    tz = zones(spark, data_dir).where(F.col("zone") == zone).select("tz")
-    b = bars(spark, data_dir)
-    return b.select("contract_name", "local_time", F.convert_timezone(F.lit("UTC"), tz.scalar(), F.col("utc_time")).alias("anchor_time"))
+    b = bars(spark, data_dir, (*TIMES, "utc_time"))
+    return windows.align(b, zone, "instant", zone_clock(spark, data_dir, zone)).select(*TIMES, "anchor_time")
 
 
 def align_wall_clock(spark: SparkSession, data_dir: str, zone: str = "NYC") -> DataFrame:
-    return windows.align(bars(spark, data_dir), zone, "wall_clock").select("contract_name", "local_time", "anchor_time")
+    return windows.align(bars(spark, data_dir, TIMES), zone, "wall_clock", zone_clock(spark, data_dir, zone)).select(*TIMES, "anchor_time")
 
 
 def gate_on_session(spark: SparkSession, data_dir: str, zone: str = "NYC") -> DataFrame:
-    aligned = windows.align(bars(spark, data_dir), zone, "wall_clock").select("contract_name", "local_time", "anchor_time")
+    aligned = windows.align(bars(spark, data_dir, TIMES), zone, "wall_clock").select(*TIMES, "anchor_time")
     return windows.gate_on_session(aligned, market_days(spark, data_dir), zone)
 
 
@@ -545,13 +598,13 @@ def lookback_cumulative_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = bars(spark, data_dir).select(F.lit("bars").alias("source"), "contract_name", "local_time", "close_price")
+    b = bars(spark, data_dir, CLOSES).select(F.lit("bars").alias("source"), "contract_name", "local_time", "close_price")
     o = read_table(spark, data_dir, "observations").select(F.lit("observations").alias("source"), "contract_name", "local_time", "rtn")
     return reshape.union_tables(b, o).select("source", "contract_name", "local_time", "close_price", "rtn")
 
 
 def to_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reshape.to_long(bars(spark, data_dir))
+    return reshape.to_long(bars(spark, data_dir, (*TIMES, *OHLC)))
 
 
 def to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -559,7 +612,7 @@ def to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aligned_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reshape.aligned_panel(bars(spark, data_dir), "nyc_time", "close_price")
+    return reshape.aligned_panel(bars(spark, data_dir, ("contract_name", "nyc_time", "close_price")), "nyc_time", "close_price")
 
 
 def sample_day(spark: SparkSession, data_dir: str) -> DataFrame:

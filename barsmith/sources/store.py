@@ -37,19 +37,20 @@ def with_month(bars: DataFrame) -> DataFrame:
     return bars.withColumn("month", F.year("local_time") * 100 + F.month("local_time"))
 
 
-def _write(rows: DataFrame, path: str) -> None:
-    rows = with_month(repeated_clock_flag(rows).select(*STORE_COLUMNS))
-    rows.hint("rebalance", *STORE_PARTITIONS).write.mode("overwrite").partitionBy(*STORE_PARTITIONS).parquet(path)
+def _resolved(rows: DataFrame) -> DataFrame:
+    return with_month(repeated_clock_flag(rows).select(*STORE_COLUMNS))
 
 
 def create_store(feed: DataFrame, path: str) -> None:
     """Build the store from deliveries, replacing anything at ``path``."""
     require_feed(feed)
-    _write(latest_deliveries(S.with_nan_as_null(feed)), path)
+    rows = _resolved(latest_deliveries(S.with_nan_as_null(feed)))
+    rows.hint("rebalance", *STORE_PARTITIONS).write.mode("overwrite").partitionBy(*STORE_PARTITIONS).parquet(path)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The stored bars, hidden ones included."""
+    return spark.read.parquet(path).where(F.col("bar_id").isNotNull())
 
 
 def current_from_store(spark: SparkSession, path: str) -> DataFrame:
@@ -57,6 +58,24 @@ def current_from_store(spark: SparkSession, path: str) -> DataFrame:
     return read_store(spark, path).where(~F.col("hidden")).select(*S.BAR_COLUMNS)
 
 
+def touched_partitions(spark: SparkSession, incoming: DataFrame, path: str) -> list[tuple]:
+    """The partitions that a batch changes, as (zone, month) pairs.
+
+    Besides those the batch falls into, these are the ones that hold an earlier
+    delivery of its bars: a correction may move a bar to another zone or month.
+    """
+    # One row per zone and month touched: bounded by markets × months.
+    into = {tuple(r) for r in with_month(incoming).select(*STORE_PARTITIONS).distinct().collect()}
+    if not into or not path_exists(spark, f"{path}/_SUCCESS"):
+        return sorted(into)
+    first, last = incoming.agg(F.min("utc_time"), F.max("utc_time")).first()
+    # The time range lets the scan skip files; only the key columns are read.
+    near = read_store(spark, path).where(F.col("utc_time").between(F.lit(first), F.lit(last)))
+    keys = incoming.select("contract_name", "utc_time").distinct()
+    held = near.join(keys, ["contract_name", "utc_time"], "left_semi").select(*STORE_PARTITIONS).distinct()
+    return sorted(into | {tuple(r) for r in held.collect()})
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, path: str) -> list[tuple]:
     """Merge a batch of deliveries into the store at ``path``.
 
@@ -69,27 +88,44 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str) -> list[tuple]
     require_feed(batch)
     cols = S.BAR_COLUMNS + BOOKKEEPING
     incoming = S.with_nan_as_null(batch).select(*cols)
-    # One row per zone and month touched: bounded by markets × months.
-    touched = [tuple(r) for r in with_month(incoming).select(*STORE_PARTITIONS).distinct().collect()]
-    if not touched:
-        return []
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    finish_replacement(spark, path, STORE_PARTITIONS)
+    touched = touched_partitions(spark, incoming, path)
+    if touched and not path_exists(spark, f"{path}/_SUCCESS"):
         create_store(batch, path)
-        return touched
+    elif touched:
+        affected = read_store(spark, path).where(partition_filter(touched)).select(*cols)
+        merged = _resolved(latest_deliveries(affected.unionByName(incoming), keep=cols))
+        replace_partitions(spark, merged, path, STORE_PARTITIONS, touched)
+    return touched
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, by: list[str], partitions: list[tuple]) -> None:
+    """Replace the given partitions of the table at ``path`` by ``rows``, which lie in them.
+
+    The rows are written in full beside the table first. A run that stops while
+    they are swapped in is finished by :func:`finish_replacement`. Spark
+    replaces only partitions that get rows, so each gets a hidden one without
+    values: what was all of a partition may have moved elsewhere.
+    """
+    kinds = {f.name: f.dataType for f in rows.schema}
+    marks = spark.createDataFrame(partitions, ", ".join(f"{c} {kinds[c].simpleString()}" for c in by))
+    blank = [F.lit(True).alias("hidden") if c == "hidden" else F.col(c) if c in by else F.lit(None).cast(kinds[c]).alias(c) for c in rows.columns]
     staged = f"{path}/{STAGED}"
-    if path_exists(spark, f"{staged}/_SUCCESS"):
-        _swap_in(spark, path)
-    affected = read_store(spark, path).where(partition_filter(touched)).select(*cols)
-    _write(latest_deliveries(affected.unionByName(incoming), keep=cols), staged)
-    _swap_in(spark, path)
+    rows.unionByName(marks.select(*blank)).hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(staged)
+    _swap_in(spark, path, by)
     _remove(spark, staged)
-    return touched
 
 
-def _swap_in(spark: SparkSession, path: str) -> None:
-    """Replace the store's partitions by the staged ones. Doing it again changes nothing."""
-    staged = spark.read.parquet(f"{path}/{STAGED}").select(*STORE_COLUMNS, "month")
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*STORE_PARTITIONS).parquet(path)
+def finish_replacement(spark: SparkSession, path: str, by: list[str]) -> None:
+    """Swap in what a stopped run had written in full."""
+    if path_exists(spark, f"{path}/{STAGED}/_SUCCESS"):
+        _swap_in(spark, path, by)
+
+
+def _swap_in(spark: SparkSession, path: str, by: list[str]) -> None:
+    """Replace the table's partitions by the staged ones. Doing it again changes nothing."""
+    staged = spark.read.parquet(f"{path}/{STAGED}")
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
 def partition_filter(touched: list[tuple]):

@@ -7,23 +7,22 @@ import pytest
 
 from barsmith.plans import jobs
 from barsmith.plans.sql import available, statement
+from barsmith.streaming import replay
 from tests.compare import compare, duck_frame
 
-# Jobs whose SQL is checked elsewhere: they run as streams.
-ELSEWHERE = {"stream_bar_feed", "streaming_daily_volume"}
-NAMES = [n for n in available() if n not in ELSEWHERE]
+NAMES = available()
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql(spark, sf001, name):
-    got = getattr(jobs, name)(spark, sf001)
+    got = getattr(jobs if hasattr(jobs, name) else replay, name)(spark, sf001)
     want = duck_frame(sf001, statement(name))
     problems = compare(got, want)
     assert not problems, "\n".join(problems)
 
 
 # Jobs with per-series scans, on tables with nulls and repeated rows and keys.
-SCANS = ["roll_adjusted_ohlc", "window_return", "neutralize_rolls", "apply_return_events", "fill_gaps", "compound_returns", "ohlc_from_offsets", "label_contracts"]
+SCANS = ["roll_adjusted_ohlc", "window_return", "neutralize_rolls", "apply_return_events", "fill_gaps", "compound_returns", "ohlc_from_offsets", "label_contracts", "price_outliers", "current_volatility", "closes_known_then", "drawdown_episodes"]
 
 
 @pytest.mark.parametrize("name", SCANS)

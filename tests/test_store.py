@@ -45,7 +45,7 @@ def test_stopped_merge_is_finished_by_the_next(spark, feed, tmp_path, monkeypatc
     path, late = tmp_path / "store", F.col("close_price") < 0
     store.create_store(feed.where(~late), str(path))
 
-    def stop_half_way(spark, path):
+    def stop_half_way(spark, path, by):
         shutil.rmtree(f"{path}/zone=NYC/month=202402")  # the old rows are gone, the new ones not yet in place
         raise RuntimeError("stopped")
 
@@ -64,3 +64,16 @@ def test_merge_leaves_other_partitions_alone(spark, feed, tmp_path):
     batch = feed.where("zone = 'Tokyo' and month(local_time) = 2")
     assert store.merge_batch(spark, batch, str(path)) == [("Tokyo", 202402)]
     assert {f.split("zone=")[1].rsplit("/", 1)[0] for f in before - files()} == {"Tokyo/month=202402"}
+
+
+def test_correction_that_moves_a_bar_leaves_no_second_copy(spark, feed, tmp_path):
+    path = str(tmp_path / "store")
+    # The only bar of a month, and bars that get another zone or another month.
+    lone = feed.limit(1).withColumns({"contract_name": F.lit("Lone1"), "zone": F.lit("London"), "bar_id": F.lit(-1).cast("long")})
+    moved = lone.withColumn("zone", F.lit("Frankfurt")).unionByName(
+        feed.where("zone = 'NYC' and close_price between 20 and 24").withColumn("local_time", F.expr("local_time + interval 40 days"))
+    )
+    later = moved.withColumns({"received_at": F.expr("received_at + interval 1 year"), "bar_id": F.col("bar_id") + 1_000})
+    store.create_store(feed.unionByName(lone), path)
+    store.merge_batch(spark, later, path)
+    assert bars(store.current_from_store(spark, path)) == bars(current_bars(feed.unionByName(lone).unionByName(later)))
