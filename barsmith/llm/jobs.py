@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import work_path
-from . import archives, language, licences, mixing, near_duplicates, neighbours, pieces, quality_rules, repeats, sharding
+from ..session import StagedTable, work_path
+from . import archives, language, licences, mixing, near_duplicates, neighbours, pieces, quality_model, quality_rules, repeats, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,6 +58,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.quality_verdicts(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
 
 
+def document_quality_scores(spark: SparkSession, folder: str, keep_from: float = 0.3) -> DataFrame:
+    """Probability that each document is good; a fifth of them is held out from learning, to measure accuracy."""
+    rows = StagedTable(quality_model.measured(_table(spark, folder, "documents")), "measures").rows
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    rows = rows.withColumn("held_out", F.coalesce(remainder == 0, F.lit(False)))
+    model = quality_model.learn_quality(rows.where(~F.col("held_out")), _table(spark, folder, "labels"))
+    scored = rows.select("doc_id", "held_out", quality_model.quality_score(model, F.col("measures")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= keep_from).cast("int"))
+
+
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licences found in the documents."""
     return licences.scan_licences(_table(spark, folder, "documents"))
