@@ -71,13 +71,13 @@ class StagedTable:
 
     ``rows`` reads the copy. ``drop`` deletes it as soon as nothing reads it
     any more; a copy that a job's result still reads is deleted when the
-    session's JVM ends.
+    session's JVM ends. Long texts are worth a ``codec`` that packs them tighter.
     """
 
-    def __init__(self, df: DataFrame, name: str):
+    def __init__(self, df: DataFrame, name: str, codec: str = "snappy"):
         spark = df.sparkSession
         self.path = work_path(spark, f"stage-{name}")
-        df.write.parquet(self.path)
+        df.write.parquet(self.path, compression=codec)
         jvm = spark.sparkContext._jvm
         self._path = jvm.org.apache.hadoop.fs.Path(self.path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
