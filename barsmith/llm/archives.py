@@ -93,29 +93,35 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     lower-case hexadecimal). The digests of responses are computed from the
     payloads read.
     """
-    at = ["file", "split", "row"]
-    parts = spark.read.text(folder, lineSep=MAGIC).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"))
+    scan = spark.read.text(folder, lineSep=MAGIC)
+    named = scan.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"))
+    # Read once: how Spark splits a file, and so these numbers, may change from scan to scan.
+    parts = StagedTable(named, "archive-parts", codec="zstd").rows
     head = F.substring_index("value", BLANK_LINE, 1)
     length = F.octet_length("value")
+    at = ["file", "split", "row"]
     sized = parts.select(*at, length.alias("length"), head.alias("head")).select(*at, "length", (F.octet_length("head") + len(BLANK_LINE)).alias("head_bytes"), _header("Content-Length").try_cast("long").alias("block_bytes"))
     before = F.sum(F.col("length") + len(MAGIC)).over(Window.partitionBy("file").orderBy("split", "row")) - F.col("length") - 2 * len(MAGIC)
-    placed = StagedTable(sized.withColumn("start", before).where("start >= 0"), "record-candidates").rows
+    placed = StagedTable(sized.withColumn("start", before), "record-candidates").rows
     end = F.col("start") + len(MAGIC) + F.col("head_bytes") + F.col("block_bytes") + len(BLANK_LINE)
-    records = reachable_records(placed.withColumn("successor", end)).rows.where("reached").select("file", "start", F.lit(True).alias("real"))
+    candidates = placed.where("start >= 0")
+    records = reachable_records(candidates.withColumn("successor", end)).rows.where("reached").select("file", "start", F.lit(True).alias("real"))
 
     owner = F.last(F.when(F.col("real"), F.col("start")), ignorenulls=True).over(Window.partitionBy("file").orderBy("start"))
-    owned = placed.join(records, ["file", "start"], "left").select(*at, "start", owner.alias("record"))
+    owned = candidates.join(records, ["file", "start"], "left").select("row", "file", "start", owner.alias("record"))
     counted = owned.withColumn("parts", F.count("*").over(Window.partitionBy("file", "record")))
-    owned = StagedTable(counted, "record-parts").rows
+    split = StagedTable(counted.where("parts > 1"), "split-records").rows
 
-    # Parsed before the join, so that a payload that nobody asks for isn't shuffled.
-    whole = _parsed(parts, *at).join(owned.where("parts = 1").select(*at), at).drop(*at)
-    split = parts.join(owned.where("parts > 1"), at).groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("start", "value"))).alias("parts"))
-    joined = split.select(F.concat_ws(MAGIC, F.col("parts.value")).alias("value"))
-    return whole.unionByName(_parsed(joined))
+    # Few records are split, so theirs are the only texts that move.
+    others = split.select("row").unionByName(placed.where("start < 0").select("row"))
+    whole = parts.join(bounded_broadcast(others), "row", "left_anti")
+    pieces = parts.select("row", "value").join(bounded_broadcast(split.select("row", F.col("file").alias("in_file"), "start", "record")), "row")
+    gathered = pieces.groupBy("in_file", "record").agg(F.array_sort(F.collect_list(F.struct("start", "value"))).alias("parts"))
+    joined = gathered.select(F.concat_ws(MAGIC, F.col("parts.value")).alias("value"))
+    return _parsed(whole).unionByName(_parsed(joined))
 
 
-def _parsed(records: DataFrame, *keep: str) -> DataFrame:
+def _parsed(records: DataFrame) -> DataFrame:
     """Columns of records given as text (``value``) without the leading version line."""
     head = F.substring_index("value", BLANK_LINE, 1)
     rest = F.expr(f"substr(value, length(head) + {len(BLANK_LINE)} + 1)")
@@ -125,7 +131,6 @@ def _parsed(records: DataFrame, *keep: str) -> DataFrame:
     declared = F.regexp_extract("http", "(?im)^Content-Length: *([0-9]+)", 1).try_cast("long")
     stored = split.withColumn("payload", F.when(~revisit, payload))
     return stored.select(
-        *keep,
         _between_brackets("WARC-Record-ID").alias("key"),
         _header("WARC-Type").alias("record_type"),
         _between_brackets("WARC-Refers-To").alias("refers_to"),

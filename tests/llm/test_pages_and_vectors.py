@@ -4,6 +4,7 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barsmith.llm import archives, neighbours
 from barsmith.session import work_path
@@ -37,6 +38,21 @@ def test_archive_read_in_small_splits(spark):
     assert got == {r["page_id"]: r["html"] for r in pages.collect()}
 
 
+def test_no_record_is_lost_when_splits_change(spark):
+    """The number of cores, and with it the splits of a file, may change before the records are read."""
+    pages = spark.range(3_000).select(F.col("id").alias("page_id"), F.lit("http://a").alias("url"), F.expr("concat(id, repeat(' some text', 300))").alias("html"))
+    folder = work_path(spark, "test-archives")
+    archives.write_archives(pages.coalesce(1), folder)
+    setting = "spark.sql.leafNodeDefaultParallelism"
+    spark.conf.set(setting, "4")
+    try:
+        records = archives.read_archives(spark, folder)
+        spark.conf.set(setting, "8")
+        assert sorted(r.key for r in records.select("key").collect()) == list(range(3_000))
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_no_pages(spark):
     folder = work_path(spark, "test-archives")
     archives.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
