@@ -36,8 +36,10 @@ UNKNOWN_PENALTY = 10.0
 #: frequencies 1 / (rank + RANK_OFFSET) that words of a language tend to have.
 RANK_OFFSET = 1_000
 #: Words whose ids a task remembers, and the longest word it remembers.
-REMEMBERED = 600_000
+REMEMBERED = 120_000
 REMEMBERED_LENGTH = 24
+#: Marks for words met once, by their hash.
+MET = 1 << 21
 
 _LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 _WORDS = re.compile(f"{MARKER}*[{_LATIN}]+|{MARKER}*[^{_LATIN}{MARKER}\n]+|{MARKER}+|\n")
@@ -85,50 +87,51 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
 
 def piece_finder(vocabulary: Vocabulary) -> ahocorasick.Automaton:
-    """Finds all pieces in a text, in the order of their ends; each has its length and score."""
+    """Finds all pieces in a text, in the order of their ends; each has its length, score and id."""
     finder = ahocorasick.Automaton()
-    for piece, (_, score) in vocabulary.pieces.items():
-        finder.add_word(piece, (len(piece), score))
+    for piece, (ident, score) in vocabulary.pieces.items():
+        finder.add_word(piece, (len(piece), score, ident))
     finder.make_automaton()
     return finder
 
 
 def best_pieces(text: str, vocabulary: Vocabulary, finder: ahocorasick.Automaton) -> Iterator[list[int]]:
     """Yields the ids of the best segmentation, part by part as they become final."""
-    pieces, longest, unknown = vocabulary.pieces, vocabulary.longest, vocabulary.unknown_score
-    start = 0  # the last committed boundary; position p has its score and back pointer at p - start
-    scores, back = [0.0], [0]
+    longest, unknown = vocabulary.longest, vocabulary.unknown_score
+    start = 0  # the last committed boundary; position p has its score and last piece at p - start
+    scores, sizes, idents = [0.0], [0], [0]
 
-    def path(boundary: int) -> list[int]:
+    def path(end: int) -> list[int]:
         found = []
-        while boundary > start:
-            begin = back[boundary - start]
-            piece = pieces.get(text[begin:boundary])
-            found.append([piece[0]] if piece else [vocabulary.bytes_to_ids[b] for b in text[begin:boundary].encode("utf-8", "surrogatepass")])
-            boundary = begin
-        return [i for ids in reversed(found) for i in ids]
-
-    reached = 0
-    for last, (length, score) in chain(finder.iter(text), [(len(text) - 1, (0, -math.inf))]):
-        while reached <= last:  # by default, a position is reached by a letter without a piece
-            if reached - start >= 4 * longest:
-                alive = set(range(reached - longest + 1, reached + 1))
+        while end:
+            if idents[end] is None:
+                found += [vocabulary.bytes_to_ids[b] for b in reversed(text[start + end - 1].encode("utf-8", "surrogatepass"))]
+            else:
+                found.append(idents[end])
+            end -= sizes[end]
+        return found[::-1]
+
+    for last, (length, score, ident) in chain(finder.iter(text), [(len(text) - 1, (0, -math.inf, None))]):
+        while len(scores) <= last + 1 - start:  # by default, a position is reached by a letter without a piece
+            if len(scores) > 4 * longest:
+                alive = set(range(len(scores) - longest, len(scores)))
                 while len(alive) > 1:
                     furthest = max(alive)
                     alive.remove(furthest)
-                    alive.add(back[furthest - start])
+                    alive.add(furthest - sizes[furthest])
                 (boundary,) = alive
-                if boundary > start:
+                if boundary:
                     yield path(boundary)
-                    scores, back = scores[boundary - start :], back[boundary - start :]
-                    start = boundary
+                    scores, sizes, idents = scores[boundary:], sizes[boundary:], idents[boundary:]
+                    sizes[0], start = 0, start + boundary
             scores.append(scores[-1] + unknown)
-            back.append(reached)
-            reached += 1
-        total = scores[-1 - length] + score
-        if total > scores[-1]:
-            scores[-1], back[-1] = total, reached - length
-    yield path(len(text))
+            sizes.append(1)
+            idents.append(None)
+        here = last + 1 - start
+        total = scores[here - length] + score
+        if total > scores[here]:
+            scores[here], sizes[here], idents[here] = total, length, ident
+    yield path(len(scores) - 1)
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -136,16 +139,24 @@ def _packed(ids: list[int]) -> bytes:
 
 
 class _Remembered(dict):
-    """Ids by word, as the bytes of 32-bit integers; a new word is encoded when it is first asked for."""
+    """Ids by word, as the bytes of 32-bit integers.
+
+    Most words of a corpus occur once. A word is remembered when it is asked for
+    the second time, so that these take no memory.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary, self.finder = vocabulary, piece_finder(vocabulary)
+        self.met = bytearray(MET)
 
     def __missing__(self, word: str) -> bytes:
         ids = b"".join(map(_packed, best_pieces(word, self.vocabulary, self.finder)))
         if len(word) <= REMEMBERED_LENGTH and len(self) < REMEMBERED:
-            self[word] = ids
+            place = hash(word) % MET
+            if self.met[place]:
+                self[word] = ids
+            self.met[place] = 1
         return ids
 
 
