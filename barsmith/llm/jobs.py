@@ -74,9 +74,13 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document once all strings of 400 bytes that occur again are removed."""
+    """What is left of every document once all strings of 400 bytes that occur again are removed.
+
+    ``text`` is the remaining text; letters that a cut has split are replaced in it.
+    """
     cut = repeats.remove_repeats(_table(spark, folder, "documents"))
-    return cut.select("document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    return cut.select("document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text)
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

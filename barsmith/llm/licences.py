@@ -22,6 +22,10 @@ _GPL = r"(?:gnu general public licen[cs]e|(?:gnu )?gpl)(?: gpl)?(?: licen[cs]e)?
 _LATER = r"(?: 0)? or (?:at your option )?(?:any )?(?:later|newer)(?: versions?)?(?: licen[cs]e)?"
 _CC_END = r" 4 0(?: international)?(?: public)?(?: licen[cs]e)?"
 
+_VERSION_3, _VERSION_21 = r"(?: version)? ?v? ?3", r"(?: version)? ?v? ?2 1"
+_LGPL = r"(?:gnu lesser general public licen[cs]e|(?:gnu )?lgpl)(?: lgpl)?(?: licen[cs]e)?"
+_AGPL = r"(?:gnu affero general public licen[cs]e|(?:gnu )?agpl)(?: agpl)?(?: licen[cs]e)?"
+
 #: Names that notices use for a licence.
 _NAMES = {
     "mit": r"mit(?: licen[cs]e)?",
@@ -36,6 +40,13 @@ _NAMES = {
     "cc-by-sa-4": r"(?:cc by sa|creative commons attribution share ?alike)(?: cc by sa)?" + _CC_END,
     "cc-by-4": r"(?:cc by|creative commons attribution)(?: cc by)?" + _CC_END,
     "isc": r"isc(?: licen[cs]e)?",
+    "lgpl-3-later": _LGPL + _VERSION_3 + _LATER,
+    "lgpl-3": _LGPL + _VERSION_3 + r"(?: 0)?(?: only)?(?: licen[cs]e)?",
+    "lgpl-2.1-later": _LGPL + _VERSION_21 + _LATER,
+    "lgpl-2.1": _LGPL + _VERSION_21 + r"(?: only)?(?: licen[cs]e)?",
+    "agpl-3-later": _AGPL + _VERSION_3 + _LATER,
+    "agpl-3": _AGPL + _VERSION_3 + r"(?: 0)?(?: only)?(?: licen[cs]e)?",
+    "mpl-2": r"(?:mozilla public licen[cs]e|mpl)(?: mpl)?(?: version)? ?v? ?2(?: 0)?(?: licen[cs]e)?",
 }
 
 #: Known licence sentences by identifier, as expressions for the whole sentence in lower case with single blanks for
@@ -82,24 +93,39 @@ RULES = {
     "CC-BY-4.0": [["cc-by-4-notice"]],
     "CC-BY-SA-4.0": [["cc-by-sa-4-notice"]],
     "ISC": [["isc-grant"], ["isc-notice"]],
+    "LGPL-3.0-or-later": [["lgpl-3-later-notice"]],
+    "LGPL-3.0-only": [["lgpl-3-notice"]],
+    "LGPL-2.1-or-later": [["lgpl-2.1-later-notice"]],
+    "LGPL-2.1-only": [["lgpl-2.1-notice"]],
+    "AGPL-3.0-or-later": [["agpl-3-later-notice"]],
+    "AGPL-3.0-only": [["agpl-3-notice"]],
+    "MPL-2.0": [["mpl-2-notice"]],
 }
 
-#: Every known sentence has one of these, so texts without them need no further look.
-CUES = ("licen", "copyright", "permi", "software", "warranty", "gpl", "cc by", "cc-by", "creative commons", "apache", "under mit", "under the mit", "bsd")
+#: Every sentence above has one of these: a notice says "under" or "licence", the others speak of the software,
+#: a permission, a redistribution or a warranty. Sentences without them need no further look.
+CUES = ("under", "licen", "software", "permission", "redistribut", "warranty")
 
+_ANY_NAME = "|".join(f"(?:{wording})" for wording in _NAMES.values())
+#: A notice that offers a choice of two licences.
+_CHOICE = re.compile(f"{_NOTICE}(?:either )?(?:the )?({_ANY_NAME}) (?:or|and) (?:the )?({_ANY_NAME}){_AFTER}")
 _KNOWN = [(name, re.compile(sentence)) for name, sentence in SENTENCES.items()]
 _ORDERED = sorted(((tuple(sequence), licence) for licence, sequences in RULES.items() for sequence in sequences), key=lambda rule: -len(rule[0]))
-#: The colon of "License: MIT" ends no sentence.
-_SENTENCE_END = re.compile(r"(?<=[.;:!?])(?<!licen[cs]e:)(?<!identifier:)\s+|\n\s*\n")
+#: The colon of "License: MIT" and the full stop of "v. 2.0" end no sentence.
+_SENTENCE_END = re.compile(r"(?<=[.;:!?])(?<! v\.)(?<!licen[cs]e:)(?<!identifier:)\s+|\n\s*\n")
 _OR_LATER = re.compile(r"(?<=\d)\+")
 _NOT_WORD = re.compile(r"[^a-z0-9]+")
 
 FOUND = "array<struct<licence: string, sentences: int, first_sentence: int>>"
 
 
-def _identifier(sentence: str) -> str | None:
+def _identifiers(sentence: str) -> list[str]:
+    """The identifier of a sentence; two for a notice that offers two licences, none if it isn't known."""
     words = _NOT_WORD.sub(" ", _OR_LATER.sub(" or later", sentence)).strip()
-    return next((name for name, known in _KNOWN if known.fullmatch(words)), None)
+    if name := next((name for name, known in _KNOWN if known.fullmatch(words)), None):
+        return [name]
+    choice = _CHOICE.fullmatch(words)
+    return [next(f"{name}-notice" for name, wording in _NAMES.items() if re.fullmatch(wording, part)) for part in choice.groups()] if choice else []
 
 
 def sentence_identifiers(text: str) -> list[tuple[int, str]]:
@@ -114,9 +140,8 @@ def sentence_identifiers(text: str) -> list[tuple[int, str]]:
     found = []
     for number, sentence in enumerate(_SENTENCE_END.split(lower)):
         if any(cue in sentence for cue in CUES):
-            for part in [sentence] if _identifier(sentence) else sentence.split("\n"):
-                if name := _identifier(part):
-                    found.append((number, name))
+            names = _identifiers(sentence) or [name for line in sentence.split("\n") for name in _identifiers(line)]
+            found += [(number, name) for name in names]
     return found
 
 

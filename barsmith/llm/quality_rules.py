@@ -13,7 +13,7 @@ strictest until one fails, which needs no further correction.
 from __future__ import annotations
 
 import math
-from collections import Counter
+import re
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -30,8 +30,10 @@ SYMBOLS = b"#*$%&|<>"
 FALSE_REJECTION = 0.05
 #: Probability that any of the guarantees fails.
 ERROR = 0.05
-#: Measures are compared in steps of a tenth up to this number of steps.
-STEPS = 2_000
+#: Measures are compared in steps of a tenth up to this number of steps, and in steps of a hundredth part beyond.
+EVEN_STEPS = 2_000
+#: Bytes of a text that are split into words at once.
+BLOCK = 1 << 20
 
 BASE = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 #: Measures with learned cutoffs, as expressions of the base counts. A document is rejected above a cutoff.
@@ -43,28 +45,55 @@ MEASURES = {
 }
 
 
-def repeated_window_words(words: list[bytes], width: int = WINDOW) -> int:
-    """Words inside windows of ``width`` words that occur at least twice, first occurrences included."""
-    windows = list(zip(*(words[i:] for i in range(width))))
-    seen = Counter(windows)
-    if len(seen) == len(windows):
+_GAP = re.compile(rb"[ \t-\r]")
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def repeated_window_words(words: np.ndarray, width: int = WINDOW) -> int:
+    """Words inside windows of ``width`` words that occur at least twice, first occurrences included.
+
+    ``words`` holds a 64-bit hash of each word.
+    """
+    n = len(words) - width + 1
+    if n < 2:
         return 0
-    again = np.fromiter((seen[w] > 1 for w in windows), bool, len(windows))
+    windows = np.zeros(n, np.uint64)
+    for i in range(width):
+        windows = windows * _MIX + words[i : i + n]
+    _, place, counts = np.unique(windows, return_inverse=True, return_counts=True)
+    if len(counts) == n:
+        return 0
+    again = counts[place] > 1
     edges = np.zeros(len(words) + 1, np.int64)
-    edges[: len(windows)] += again
-    edges[width : width + len(windows)] -= again
+    edges[:n] += again
+    edges[width:] -= again
     return int(np.count_nonzero(np.cumsum(edges)))
 
 
+def _blocks(text: bytes):
+    """The text in blocks that end at white space, so that a long text is never split into words at once."""
+    start = 0
+    while start < len(text):
+        gap = _GAP.search(text, start + BLOCK)
+        end = gap.end() if gap else len(text)
+        yield text[start:end]
+        start = end
+
+
 def base_counts(text: bytes | None) -> tuple[int, int, int, int, int]:
     """The counts in ``BASE`` of a UTF-8 text; all 0 for null. Words end at ASCII white space."""
-    words = text.split() if text else []
-    if not words:
+    hashes, chars, symbols = [np.empty(0, np.uint64)], 0, 0
+    for block in _blocks(text or b""):
+        words = block.split()
+        joined = b"".join(words)
+        chars += len(joined.decode("utf-8", "replace"))
+        symbols += len(joined) - len(joined.translate(None, SYMBOLS))
+        hashes.append(np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64))
+    words = np.concatenate(hashes)
+    if not len(words):
         return 0, 0, 0, 0, 0
-    joined = b"".join(words)
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    symbols = len(joined) - len(joined.translate(None, SYMBOLS))
-    return len(words), len(joined.decode("utf-8", "replace")), symbols, len(lines) - len(set(lines)), repeated_window_words(words)
+    lines = [hash(line) for line in text.split(b"\n") if line.strip()]
+    return len(words), chars, symbols, len(lines) - len(set(lines)), repeated_window_words(words)
 
 
 def at_most_probability(n: int, k: int, p: float) -> float:
@@ -90,7 +119,9 @@ def safe_cutoff(counts: np.ndarray, allowed: float, error: float) -> int | None:
 
 
 def _step(measure: str) -> Column:
-    return F.least(F.ceil(F.expr(MEASURES[measure]) * 10), F.lit(STEPS)).cast("int")
+    tenths = F.expr(MEASURES[measure]) * 10
+    beyond = EVEN_STEPS + F.ceil(F.log(tenths / EVEN_STEPS) / math.log(1.01))
+    return F.when(tenths > EVEN_STEPS, beyond).otherwise(F.ceil(tenths)).cast("int")
 
 
 def learn_cutoffs(measured: DataFrame, labels: DataFrame, key: str = "doc_id", quality: str = "quality", allowed: float = FALSE_REJECTION, error: float = ERROR) -> list[tuple]:

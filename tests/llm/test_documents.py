@@ -5,6 +5,7 @@ nulls, empty texts, repeated rows, ties and columns named like an operator's own
 """
 
 import hashlib
+import math
 import random
 import zlib
 from collections import Counter
@@ -230,6 +231,52 @@ def test_quality_verdicts_keep_good_documents(spark):
     assert quality_rules.quality_verdicts(table(spark, []), labels).count() == 0
 
 
+def test_counts_do_not_depend_on_blocks(monkeypatch):
+    rng = random.Random(4)
+    text = " ".join(rng.choice(["é", "ab", "<x>", "word", "\n"]) for _ in range(3_000)).encode()
+    whole = quality_rules.base_counts(text)
+    monkeypatch.setattr(quality_rules, "BLOCK", 50)
+    assert quality_rules.base_counts(text) == whole
+
+
+def test_verdicts_follow_cutoffs_found_by_trying_all(spark):
+    """Symbols per 100 characters in one stratum, characters per word beyond 200 in another."""
+    rng, rows, labels = random.Random(8), [], []
+    for i in range(3_000):
+        stratum = "ab"[i % 2]
+        words = [str(j) + "w" * rng.randrange(3, 6) for j in range(12)]
+        if stratum == "a":
+            words[0] = "#" * min(int(rng.expovariate(0.4)), 40) + "w"
+        else:
+            words = [str(j) + "漢" * (250 + i % 97) for j in range(12)]
+        rows.append((i, " ".join(words), stratum))
+        labels.append((i, 1))
+    rows.append((3_000, " ".join(str(j) + "漢" * 5_000 for j in range(12)), "b"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in quality_rules.quality_verdicts(docs, spark.createDataFrame(labels, "doc_id long, quality int")).collect()}
+
+    def steps(r):
+        shares = (r.n_symbols * 100 / r.word_chars, r.n_dup_lines * 100 / r.n_words, r.n_repeat_words * 100 / r.n_words, r.word_chars / r.n_words)
+        return [math.ceil(x * 10) if x <= 200 else 2_000 + math.ceil(math.log(x / 200, 1.01)) for x in shares]
+
+    allowed, error = quality_rules.FALSE_REJECTION / 4, quality_rules.ERROR / 8
+    for first in (0, 1):
+        good, cutoffs = [steps(found[i]) for i in range(first, 3_000, 2)], []
+        for values in zip(*good):
+            best = math.inf
+            for cutoff in sorted(set(values), reverse=True):
+                above = sum(v > cutoff for v in values)
+                chance = sum(math.comb(1_500, k) * allowed**k * (1 - allowed) ** (1_500 - k) for k in range(above + 1))
+                if above > allowed * 1_500 or chance > error:
+                    break
+                best = cutoff
+            cutoffs.append(best)
+        verdicts = [found[i].kept for i in range(first, 3_000, 2)]
+        assert verdicts == [all(v <= c for v, c in zip(row, cutoffs)) for row in good]
+        assert sum(verdicts) >= 0.95 * 1_500
+    assert not found[3_000].kept
+
+
 def test_licences():
     notice = "Some text\nReleased under the MIT License.\nmore text"
     bsd = """Copyright (c) 2020 Someone. Redistribution and use in source and binary forms, with or without modification,
@@ -296,12 +343,31 @@ def test_original_notices(text, licence, sentences):
         ("Released under the ISC license.", "ISC"),
         ("This project is not released under the MIT License.", None),
         ("It isn't licensed under the MIT License.", None),
+        ("Released under ISC.", "ISC"),
+        ("This project is distributed under the terms of the MIT.", "MIT"),
+        ("SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1-or-later"),
+        ("Licensed under the GNU Lesser General Public License v3.0.", "LGPL-3.0-only"),
+        ("Licensed under the GNU Affero General Public License, version 3 or any later version.", "AGPL-3.0-or-later"),
+        ("This file is available under the Mozilla Public License, v. 2.0.", "MPL-2.0"),
     ],
 )
 def test_short_notices(text, licence):
     assert [f["licence"] for f in licences.find_licences(text)] == ([licence] if licence else [])
 
 
+def test_a_choice_of_licences_names_both():
+    for text in ("SPDX-License-Identifier: MIT OR Apache-2.0", "Licensed under either the MIT license or the Apache License, Version 2.0."):
+        assert [f["licence"] for f in licences.find_licences(text)] == ["MIT", "Apache-2.0"]
+
+
+def test_every_notice_passes_the_quick_look():
+    names = ["mit", "apache 2.0", "isc", "bsd 3-clause", "bsd 2-clause", "gpl v3", "lgpl 2.1", "mpl 2.0", "cc by 4.0"]
+    verbs = ["licensed", "released", "distributed", "available", "published", "provided", "shared", "offered"]
+    for name in names:
+        for notice in [f"license: {name}", f"spdx-license-identifier: {name}", *(f"{verb} under {name}" for verb in verbs)]:
+            assert len(licences.find_licences(notice)) == 1, notice
+
+
 def test_licence_rows(spark, odd_rows):
     rows = [*odd_rows, (9, "Licensed under CC BY-NC 4.0.\nLicensed under the Apache License, Version 2.0.", None, None)]
     assert [(r["doc_id"], r["licence"]) for r in licences.scan_licences(table(spark, rows)).collect()] == [(9, "CC-BY-NC-4.0"), (9, "Apache-2.0")]

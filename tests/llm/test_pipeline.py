@@ -62,6 +62,12 @@ def test_all_stages(spark, rows, tmp_path, empty):
     assert set(ids["tokens"]) <= clean and kept["tokens"].where(~F.col("restored")).count() == 0
 
 
+def test_language_of_the_text_replaces_a_wrong_or_missing_one(spark, rows):
+    given = [(*r[:2], {0: "fr", 1: None}.get(r[0], r[2]), *r[3:]) for r in rows[:12]]
+    kept = corpus_pipeline.known_languages(spark, spark.createDataFrame(given, SCHEMA), "")
+    assert {r.doc_id: r.lang for r in kept.collect()} == {r[0]: r[2] for r in rows[:12]}
+
+
 def test_documents_without_any_language_label(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.known_languages(spark, docs, "")
