@@ -16,13 +16,16 @@ from barsmith.session import StagedTable
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a letter and those that have nothing in common with any learned language.
 
-    Where no language could be learned, only documents without a letter are dropped.
+    The others get the language that their text is in as ``lang``, whatever their
+    source said. Where no language could be learned, only documents without a
+    letter are dropped.
     """
     profiles = language.learn_profiles(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    predicted = language.predicted_language(profiles, F.col("text"))
-    return docs.where(predicted.getField("score") > 0)
+    predicted = docs.select(F.struct("*").alias("document"), language.predicted_language(profiles, F.col("text")).alias("predicted"))
+    changed = {"lang": F.col("predicted.lang")}
+    return predicted.where("predicted.score > 0").select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
