@@ -10,21 +10,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+#: Results packed at once.
+PACKED = 500
+
 
 def each_value(fn: Callable, returns: str) -> Callable[[Column], Column]:
     """An Arrow-batched column function that applies ``fn`` to every value.
 
     ``returns`` is the result type as DDL; for a list of fields, ``fn`` returns
-    a tuple of them. Values are read from the Arrow batch one at a time, so a
-    batch of long texts is never held twice.
+    a tuple of them. Values are read from the Arrow batch one at a time and
+    results packed some at a time, so a batch of long texts is never held twice;
+    memory that a batch has used goes back to the system after it.
     """
     result = DataType.fromDDL(returns)
     kind = to_arrow_type(result)
     names = result.fieldNames() if isinstance(result, StructType) else None
 
     def apply(column: pa.Array) -> pa.Array:
-        found = (fn(_value(v)) for v in column)
-        return pa.array((dict(zip(names, x)) for x in found) if names else found, kind)
+        packed = [pa.array([], kind)]
+        for start in range(0, len(column), PACKED):
+            found = (fn(_value(v)) for v in column.slice(start, PACKED))
+            packed.append(pa.array((dict(zip(names, x)) for x in found) if names else found, kind))
+        whole = pa.concat_arrays(packed)
+        del packed
+        pa.default_memory_pool().release_unused()
+        return whole
 
     return F.arrow_udf(apply, result)
 

@@ -132,6 +132,7 @@ def _batched(rows, size: int = 50_000):
             if n >= size:
                 yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
                 waiting, n = [], 0
+                pa.default_memory_pool().release_unused()
         if waiting:
             yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
 
