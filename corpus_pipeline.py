@@ -23,7 +23,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     profiles = language.learn_profiles(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    predicted = docs.select(F.struct("*").alias("document"), language.predicted_language(profiles, F.col("text")).alias("predicted"))
+    # As a generated row, the prediction is made once, not for the filter and again for the result.
+    once = F.inline(F.array(F.struct(language.predicted_language(profiles, F.col("text")).alias("predicted"))))
+    predicted = docs.select(F.struct("*").alias("document"), once)
     changed = {"lang": F.col("predicted.lang")}
     return predicted.where("predicted.score > 0").select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
