@@ -5,13 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 #: Results packed at once.
 PACKED = 500
+#: Rows that Spark hands to Python at once where they are whole texts; its default of 10,000 suits numbers.
+TEXTS_PER_BATCH = 1_000
+
+
+def limit_text_batches(spark: SparkSession) -> None:
+    """Has the session hand whole texts to Python in smaller batches. It changes memory use, not results."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
 
 
 def each_value(fn: Callable, returns: str) -> Callable[[Column], Column]:
