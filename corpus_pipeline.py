@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm import jobs, language, mixing, near_duplicates, repeats
+from barsmith.llm.columns import limit_text_batches
 from barsmith.session import StagedTable
 
 
@@ -20,6 +21,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     source said. Where no language could be learned, only documents without a
     letter are dropped.
     """
+    limit_text_batches(spark)
     profiles = language.learn_profiles(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -32,6 +34,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates."""
+    limit_text_batches(spark)
     return near_duplicates.one_of_each_group(docs)
 
 
@@ -41,6 +44,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     A letter that a cut would split is removed. Null texts stay null, and a text
     of which nothing is left stays as an empty one.
     """
+    limit_text_batches(spark)
     cut = repeats.remove_repeats(docs, whole_letters=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("document.text"))
     changed = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length(text).cast("long")).otherwise(F.col("document.n_chars"))}
@@ -54,6 +58,7 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encodes every document."""
+    limit_text_batches(spark)
     return jobs.encoded_documents(docs)
 
 
