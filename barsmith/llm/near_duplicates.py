@@ -9,11 +9,12 @@ All pairs within the distance are found with vantage-point trees. Two
 fingerprints that differ in at most 3 bits differ in at most 1 bit on their
 lower or on their upper half, so each half gets a tree of its own with half the
 search radius, which makes the triangle bounds much sharper. A tree node holds
-a vantage point and the median distance to it: fingerprints nearer than the
-median belong to the inner branch, others to the outer one. A fingerprint also
-visits the other branch when it lies within the radius of the border. The top
-of each tree is learned from a sample and deals all fingerprints out to shards;
-inside a shard the search goes on by further vantage points.
+a vantage point and a border distance: fingerprints within the border belong to
+the inner branch, others to the outer one. Of two near fingerprints that a
+border parts, the outer one lies within the radius of the border and also visits
+the inner branch. The top of each tree is learned from a sample, with borders
+that few fingerprints lie near, and deals all fingerprints out to shards; inside
+a shard the search goes on by further vantage points.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ SEED = 42
 BLOCK = 1 << 16
 #: Fingerprints per shard that the upper tree aims at.
 SHARD_SIZE = 20_000
+#: Vantage points tried for each cut of the upper tree.
+VANTAGE_POINTS = 12
 #: Fingerprints the upper tree is learned from; they shape the shards only.
 SAMPLE = 20_000
 #: Rows up to which findings are sent to all tasks instead of moving the texts to them.
@@ -76,34 +79,60 @@ def hamming(a, b) -> np.ndarray:
     return np.bitwise_count(a ^ b)
 
 
-def build_tree(points: np.ndarray, depth: int) -> list[tuple[int, int]]:
-    """Vantage points and border distances of a binary tree, node i having the children 2i+1 and 2i+2."""
-    nodes, groups = [], [points]
-    for i in range(2**depth - 1):
-        group = groups[i]
-        vantage = group[len(group) // 2] if len(group) else points[0]
-        away = hamming(group, vantage)
-        border = int(np.median(away)) if len(group) else 0
-        if len(group) and border == away.max() and border > away.min():
-            border -= 1  # keeps the outer branch from being empty
-        nodes.append((int(vantage), border))
-        groups += [group[away <= border], group[away > border]]
-    return nodes
-
-
-def route(points: np.ndarray, nodes: list[tuple[int, int]], radius: int):
-    """Yields (shard, positions in ``points`` that belong there, positions that only visit)."""
-
-    def descend(node: int, home: np.ndarray, guests: np.ndarray):
-        if node >= len(nodes):
-            yield node - len(nodes), home, guests
-            return
-        vantage, border = nodes[node]
-        own, other = (hamming(points[x], points.dtype.type(vantage)).astype(int) for x in (home, guests))
-        yield from descend(2 * node + 1, home[own <= border], np.concatenate((guests[other <= border + radius], home[(own > border) & (own <= border + radius)])))
-        yield from descend(2 * node + 2, home[own > border], np.concatenate((guests[other > border - radius], home[(own <= border) & (own > border - radius)])))
+def _best_border(away: np.ndarray, radius: int) -> tuple[float, int]:
+    """Cost and place of the best border among the distances of a group to a vantage point.
+
+    The cost is the share of points within the radius of the border for each bit
+    that the cut tells about a point. A border leaves a tenth or more on either side.
+    """
+    counts = np.bincount(away, minlength=radius + 1)
+    inner = counts.cumsum() / len(away)
+    padded = np.pad(counts, radius) / len(away)
+    near = sum(padded[i + 1 : i + 1 + len(counts)] for i in range(2 * radius))
+    usable = (inner >= 0.1) & (inner <= 0.9)
+    if not usable.any():
+        return np.inf, 0
+    share = np.where(usable, inner, 0.5)
+    bits = -share * np.log2(share) - (1 - share) * np.log2(1 - share)
+    cost = np.where(usable, near / bits, np.inf)
+    return float(cost.min()), int(cost.argmin())
+
+
+def build_tree(points: np.ndarray, leaf: float, radius: int) -> tuple | None:
+    """Vantage-point tree that is cut until about ``leaf`` points are left in a branch.
+
+    A node is a tuple of vantage point, border distance, inner and outer branch;
+    a branch that is not cut further is None.
+    """
+    if len(points) <= max(leaf, 1):
+        return None
+    tried = points[:: -(-len(points) // VANTAGE_POINTS)]
+    (cost, border), vantage = min((_best_border(hamming(points, v), radius), int(v)) for v in tried)
+    if cost == np.inf:
+        return None
+    inside = hamming(points, points.dtype.type(vantage)) <= border
+    return vantage, border, build_tree(points[inside], leaf, radius), build_tree(points[~inside], leaf, radius)
+
 
-    yield from descend(0, np.arange(len(points)), np.empty(0, np.int64))
+def route(points: np.ndarray, tree: tuple | None, radius: int):
+    """Yields (shard, positions in ``points`` that belong there, positions that only visit).
+
+    Two near points that a border parts meet in the inner branch, which the
+    outer one of them visits.
+    """
+    shard = 0
+    stack = [(tree, np.arange(len(points)), np.empty(0, np.int64))]
+    while stack:
+        node, home, guests = stack.pop()
+        if node is None:
+            yield shard, home, guests
+            shard += 1
+            continue
+        vantage, border, inner, outer = node
+        own, other = (hamming(points[x], points.dtype.type(vantage)).astype(int) for x in (home, guests))
+        visiting = home[(own > border) & (own <= border + radius)]
+        stack.append((outer, home[own > border], guests[other > border - radius]))
+        stack.append((inner, home[own <= border], np.concatenate((guests[other <= border + radius], visiting))))
 
 
 def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -151,12 +180,11 @@ def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
     close fingerprints only as many links as it has members are returned.
     """
     total = prints.count()
-    depth = max(0, int(np.ceil(np.log2(max(1, total) / SHARD_SIZE))))
     radius = distance // 2
     share = min(1.0, SAMPLE / max(1, total))
     sample = prints.where(F.pmod(F.xxhash64("fp"), F.lit(1_000_003)) < share * 1_000_003).toPandas()["fp"].to_numpy(np.int64).view(np.uint64)
     halves = [(sample & np.uint64(0xFFFFFFFF)).astype(np.uint32), (sample >> np.uint64(32)).astype(np.uint32)]
-    trees = [build_tree(half, depth if len(half) else 0) for half in halves]
+    trees = [build_tree(half, SHARD_SIZE * len(half) / max(1, total), radius) for half in halves]
 
     def deal(batches):
         for batch in batches:

@@ -7,6 +7,7 @@ nulls, empty texts, repeated rows, ties and columns named like an operator's own
 import hashlib
 import math
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -53,6 +54,30 @@ def test_language_of_held_out_texts(spark):
     assert all(profiles.predict(text)[0] == lang for _, text, lang, _ in rows[200:])
 
 
+def plain_ranking(*texts):
+    """N-grams of texts, most frequent first."""
+    counts = Counter()
+    for text in texts:
+        letters = f" {' '.join(re.findall('[^\\W\\d_]+', text.lower()))} "
+        for n in (1, 2, 3):
+            grams = [letters[i : i + n] for i in range(len(letters) - n + 1)]
+            counts.update(g for g in grams if (n == 2 or g[n // 2] != " "))
+    return sorted(counts, key=lambda g: (-counts[g], len(g), g))[: language.PROFILE_SIZE]
+
+
+def test_language_distance_by_counting_places(spark):
+    rng, far = random.Random(4), language.PROFILE_SIZE
+    words = {"aa": ["ab", "bacé", "cab", "dba"], "bb": ["abd", "dé", "cab", "eb"], "cc": ["ßa", "ab", "x"]}
+    rows = [(i, "; ".join(rng.choices(words[lang], k=rng.randint(1, 30))), lang, None) for i, lang in enumerate(rng.choices(list(words), k=90))]
+    profiles = language.learn_profiles(table(spark, rows))
+    learned = {lang: plain_ranking(*(t for _, t, known, _ in rows if known == lang)) for lang in words}
+    for text in [*(t for _, t, _, _ in rows[:40]), "Cab 7 DBA", "x", "unheard of", "ab " * 500 + " ".join(random_texts(30))]:
+        own = plain_ranking(text)
+        distance = {lang: sum(abs(ranks.index(g) - i) if g in ranks else far for i, g in enumerate(own)) for lang, ranks in learned.items()}
+        nearest = min(distance, key=lambda lang: (distance[lang], lang))
+        assert profiles.predict(text) == (nearest, pytest.approx(1 - distance[nearest] / far / len(own)))
+
+
 def test_language_of_odd_texts(spark, odd_rows):
     docs = table(spark, odd_rows)
     profiles = language.learn_profiles(docs)
@@ -106,7 +131,8 @@ def test_no_documents_have_no_near_duplicates(spark):
     assert near_duplicates.one_of_each_group(table(spark, [])).count() == 0
 
 
-def test_trees_find_every_pair():
+@pytest.mark.parametrize("leaf", [10, 200])
+def test_trees_find_every_pair(leaf):
     """Close fingerprints meet in a shard however deep the tree is."""
     rng = np.random.default_rng(0)
     points = rng.integers(0, 2**64, 3_000, dtype=np.uint64)
@@ -116,7 +142,7 @@ def test_trees_find_every_pair():
     met = set()
     for side in (0, 32):
         half = (points >> np.uint64(side)).astype(np.uint32)
-        for _, home, guests in near_duplicates.route(half, near_duplicates.build_tree(half, 4), 1):
+        for _, home, guests in near_duplicates.route(half, near_duplicates.build_tree(half, leaf, 1), 1):
             at = np.concatenate((home, guests)).astype(int)
             root = near_duplicates.linked_sets(points[at], len(home), 3)
             met |= {(min(at[i], at[j]), max(at[i], at[j])) for i, j in enumerate(root) if i != j}
@@ -192,6 +218,26 @@ def test_mix_meets_its_targets(spark, monkeypatch):
     assert mixing.mixed_documents(docs).count() == sum(r["copies"] for r in got)
 
 
+@pytest.mark.parametrize("rows_per_block", [40, 10_000])
+def test_mix_serves_documents_in_order_of_finish_times(spark, monkeypatch, rows_per_block):
+    monkeypatch.setattr(mixing, "ROWS_PER_BLOCK", rows_per_block)
+    rng = random.Random(8)
+    rows = [(i, t, None, rng.choice("aaaaabbc")) for i, t in enumerate(random_texts(400))]
+    got, source_of = mixing.mix_sources(table(spark, rows)).collect(), {r[0]: r[3] for r in rows}
+    upto, copies = Counter(), []
+    for r in sorted(got, key=lambda r: r["place"]):
+        source = source_of[r["doc_id"]]
+        upto[source] += r["size"]
+        copies += [((upto[source] + again * r["source_size"]) / r["target"], r["place"], again, r["doc_id"], r["size"]) for again in (0, 1)]
+    left, served = 1.5 * sum(r["size"] for r in got), Counter()
+    for *_, doc_id, size in sorted(copies):
+        left -= size
+        if left < 0:
+            break
+        served[doc_id] += 1
+    assert {r["doc_id"]: r["copies"] for r in got} == {r[0]: served[r[0]] for r in rows}
+
+
 def test_mix_of_odd_rows(spark, odd_rows):
     got = mixing.mix_sources(table(spark, odd_rows)).collect()
     assert sorted(r["size"] for r in got) == sorted(len((r[1] or "").encode().split()) for r in odd_rows)
