@@ -332,6 +332,20 @@ def row_places(df: DataFrame, key="contract_name", order="local_time", unit: str
     return joined.withColumn("place", place).select(*df.columns, "_group", "place")
 
 
+def running_sum(df: DataFrame, value: str, name: str, key="contract_name", order="local_time", unit: str = "month") -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the group's rows up to and including the current one.
+
+    ``df`` is read twice, so it should be a staged table.
+    """
+    rows, _, over_chunks, inside = _keyed(df, key, order, unit)
+    sums = rows.groupBy(*KEY).agg(F.sum(value).alias("_sum"))
+    before = over_chunks.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = sums.select(*KEY, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_earlier"))
+    joined = rows.join(earlier.hint("shuffle_hash"), KEY)
+    run = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return joined.withColumn(name, F.col("_earlier") + F.coalesce(F.sum(value).over(run), F.lit(0))).select(*df.columns, name)
+
+
 def least_later(df: DataFrame, value: str, name: str, key="contract_name", order="local_time", unit: str = "month") -> DataFrame:
     """Add ``name``: the smallest ``value`` among the group's rows after this one.
 

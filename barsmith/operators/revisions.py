@@ -34,14 +34,14 @@ def bar_revision_history(feed: DataFrame) -> DataFrame:
 def missing_bar_spans(calendar: DataFrame, feed: DataFrame) -> DataFrame:
     """Longest runs of open calendar slots for which a series has no delivery.
 
-    A run goes on over closed hours and days. The windows hold the open slots of
-    one series, whose number is bounded by the calendar's span.
+    A run goes on over closed hours and days. Its slots share the number of
+    delivered slots before them, which is summed up month by month.
     """
     slots = calendar.where(F.col("market_hour") == "open").select("contract_name", "utc_time")
     there = feed.select("contract_name", "utc_time").distinct().withColumn("there", F.lit(1))
     marked = slots.join(there, ["contract_name", "utc_time"], "left").withColumn("there", F.coalesce("there", F.lit(0)))
-    upto = Window.partitionBy("contract_name").orderBy("utc_time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = marked.withColumn("run", F.sum("there").over(upto)).where("there = 0").groupBy("contract_name", "run")
+    numbered = chunked.running_sum(StagedTable(marked, "open-slots").rows, "there", "run", order="utc_time")
+    runs = numbered.where("there = 0").groupBy("contract_name", "run")
     return runs.agg(F.min("utc_time").alias("first_time"), F.max("utc_time").alias("last_time"), F.count(F.lit(1)).alias("slots")).drop("run")
 
 

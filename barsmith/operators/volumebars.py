@@ -22,8 +22,10 @@ from .chunked import KEY, chunk_of, group_of
 PRICES = ["open_price", "high_price", "low_price", "close_price"]
 
 
-def _traded(side: str) -> Column:
-    return F.greatest(F.coalesce(F.col(side), F.lit(0)), F.lit(0)).cast("long")
+def traded_volume() -> Column:
+    """Buy and sell volume of a bar together; a null or negative part counts as 0."""
+    buy, sell = (F.greatest(F.coalesce(F.col(side), F.lit(0)), F.lit(0)).cast("long") for side in S.VOLUME_COLUMNS)
+    return buy + sell
 
 
 def _ends(total: np.ndarray, size: int) -> np.ndarray:
@@ -89,7 +91,7 @@ def volume_bars(wide: DataFrame, size: int = 100_000) -> DataFrame:
         raise ValueError(f"size must be at least 1, not {size}")
     S.require(wide, ["contract_name", "local_time", "spread", *PRICES, *S.VOLUME_COLUMNS], "adjusted bars")
     prices = [(F.col(p) + F.col("spread")).alias(p) for p in PRICES]
-    volume = (_traded("buy_vol") + _traded("sell_vol")).alias("volume")
+    volume = traded_volume().alias("volume")
     staged = StagedTable(wide.select("contract_name", chunk_of().alias("_chunk"), "local_time", volume, *prices), "volumes").rows
 
     def outcomes(rows: pd.DataFrame) -> pd.DataFrame:

@@ -19,7 +19,7 @@ from .. import schema as S
 from ..functions import calendar_fields as _calendar_fields
 from ..functions import format_minute, parse_minute, price_math as _price_math, shift_minutes, shift_years, truncate_ntz
 from ..functions.prices import number_of_contract, series_of_contract, zone_of_series
-from ..operators import adjust, calendar, daily, ingest, outliers, performance, quality, reshape, revisions, rolls, stats, summaries, volatility, volumebars, windows
+from ..operators import activity, adjust, calendar, daily, ingest, outliers, performance, quality, reshape, revisions, rolls, stats, summaries, volatility, volumebars, windows
 from ..session import StagedTable, work_path
 from ..sources import adjusted as adjusted_store, sinks, store
 from ..sources.tables import read_table, read_with_fallback as _read_with_fallback, table_path
@@ -370,6 +370,17 @@ def volume_bars(spark: SparkSession, data_dir: str, size: int = 100_000) -> Data
     return volumebars.volume_bars(wide.withColumn("spread", F.col("adj") - F.col("unadj")), size)
 
 
+def unusual_volume(spark: SparkSession, data_dir: str, days: int = 20, times: float = 5.0) -> DataFrame:
+    """Open bars beside the usual volume at their time of day, with a flag on those with ``times`` as much."""
+    return activity.unusual_volume(bars(spark, data_dir, VOLUME_INPUT), days, times)
+
+
+def value_areas(spark: SparkSession, data_dir: str, share: float = 0.7) -> DataFrame:
+    """The busiest price of every contract and the price range that holds most of its volume."""
+    current = bars(spark, data_dir, (*ROLL_INPUT, *S.VOLUME_COLUMNS))
+    return activity.value_areas(activity.volume_at_price(current), share)
+
+
 def range_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a summary of the bar ranges of every series and month, and answer each year from these."""
     path = work_path(spark, "range-summaries")

@@ -22,7 +22,7 @@ def test_job_matches_sql(spark, sf001, name):
 
 
 # Jobs with per-series scans, on tables with nulls and repeated rows and keys.
-SCANS = ["roll_adjusted_ohlc", "window_return", "neutralize_rolls", "apply_return_events", "fill_gaps", "compound_returns", "ohlc_from_offsets", "label_contracts", "price_outliers", "current_volatility", "closes_known_then", "drawdown_episodes"]
+SCANS = ["roll_adjusted_ohlc", "window_return", "neutralize_rolls", "apply_return_events", "fill_gaps", "compound_returns", "ohlc_from_offsets", "label_contracts", "price_outliers", "current_volatility", "closes_known_then", "drawdown_episodes", "unusual_volume", "value_areas"]
 
 
 @pytest.mark.parametrize("name", SCANS)

@@ -3,6 +3,7 @@ checks' verdicts on rows worked out by hand."""
 
 import datetime as dt
 import logging
+import random
 
 import pytest
 
@@ -49,6 +50,26 @@ def test_missing_spans(spark):
     assert rows(revisions.missing_bar_spans(slots, feed), "contract_name", "first_time") == [("A", at(1), at(4), 3), ("A", at(6), at(6), 1), ("B", at(0), at(6), 6)]
 
 
+def test_missing_spans_over_many_months_match_a_loop(spark):
+    rng, slots, feed, want = random.Random(6), [], [], []
+    for series, chance in (("A", 0.5), ("B", 0.97), ("C", 0.0)):
+        span = None
+        for i in range(300):
+            at = T(2023, 1, 1) + dt.timedelta(days=i)
+            slots.append((series, at, "open"))
+            if rng.random() < chance:
+                feed.append((series, at))
+                span = None
+            elif span is None:
+                span = [series, at, at, 1]
+                want.append(span)
+            else:
+                span[2:] = [at, span[3] + 1]
+    schema = "contract_name string, utc_time timestamp_ntz"
+    got = revisions.missing_bar_spans(spark.createDataFrame(slots, schema + ", market_hour string"), spark.createDataFrame(feed, schema))
+    assert rows(got, "contract_name", "first_time") == [tuple(w) for w in want]
+
+
 def test_histogram_values_lie_in_their_bins(spark):
     table = spark.createDataFrame([("a", float(v)) for v in (0, 23, 46)] + [("b", 0.1 * v) for v in range(31)], "k string, v double")
     got = stats.histogram(table, "v", "k")

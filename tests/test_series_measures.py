@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from barsmith.operators import calendar, outliers, performance, reshape, summaries, volatility, volumebars, windows
+from barsmith.operators import activity, calendar, outliers, performance, reshape, summaries, volatility, volumebars, windows
 from barsmith.plans import jobs, reports
 from tests.test_worked_cases import bars_frame, close_to
 
@@ -96,6 +96,32 @@ def test_trend_positions_use_only_earlier_days(spark):
     assert close_to(found[0][2], -0.25) and close_to(found[1][2], -1.0) and close_to(found[1][3], 0.0)
 
 
+def test_volume_is_judged_by_its_time_of_day(spark):
+    at = lambda day, hour: T(2024, 1, day, hour)
+    nine, ten = [10, 20, None, 60, 59, 0], [100, 100, 100, 100, -5, 100]
+    rows = [("NYC1", at(i + 1, h), "open", v, 0) for h, volumes in ((9, nine), (10, ten)) for i, v in enumerate(volumes)]
+    rows += [("NYC1", at(3, 11), "closed", 9_999, 0), ("NYC2", at(9, 9), "open", 9_999, 0)]
+    bars = spark.createDataFrame(rows, "contract_name string, local_time timestamp_ntz, market_hour string, buy_vol long, sell_vol long")
+    found = rows_of(activity.unusual_volume(bars, days=2, times=3), "local_time")
+    assert [(t.day, v, pytest.approx(usual), flag) for _, t, v, usual, flag in found if t.hour == 9] == [(3, 0, 15, False), (4, 60, 10, True), (5, 59, 30, False), (6, 0, 59.5, False)]
+    assert [(v, flag) for _, t, v, _, flag in found if t.hour == 10] == [(100, False), (100, False), (0, False), (100, False)]
+    assert all(r[0] == "NYC1" for r in found) and len(found) == 8
+
+
+def test_value_area_is_the_narrowest_range_with_most_volume(spark):
+    # Ten levels of width 1 from 100 to 110; the volumes of levels 0, 3, 4, 5 and 9 are 20, 30, 30, 15 and 5.
+    closes = [(100.0, 20), (103.2, 10), (103.9, 20), (104.5, 30), (105.0, 15), (110.0, 5), (101.0, 0), (102.0, None), (None, 900)]
+    # The second bar has no label and belongs to the contract before it; the closed one does not count.
+    rows = [("NYC1", None if i == 1 else "NYC1_1", c, v, 0, "open") for i, (c, v) in enumerate(closes)]
+    rows += [("NYC1", "NYC1_1", 200.0, 9, 9, "closed"), ("NYC1", "NYC1_2", 7.0, 3, 4, "open"), ("NYC1", "NYC1_3", 7.0, 0, 0, "open")]
+    rows = [(*r, T(2024, 1, 28) + dt.timedelta(days=i)) for i, r in enumerate(rows)]
+    bars = spark.createDataFrame(rows, "contract_name string, contract string, close_price double, buy_vol long, sell_vol long, market_hour string, local_time timestamp_ntz")
+    profile = activity.volume_at_price(bars, levels=10)
+    assert [(r.level, r.price, r.volume) for r in profile.where("contract = 'NYC1_1'").orderBy("level").collect()] == [(0, 100.5, 20), (3, 103.5, 30), (4, 104.5, 30), (5, 105.5, 15), (9, 109.5, 5)]
+    assert rows_of(activity.value_areas(profile), "contract") == [("NYC1", "NYC1_1", 100, 103.5, 103.5, 105.5), ("NYC1", "NYC1_2", 7, 7.0, 7.0, 7.0)]
+    assert rows_of(activity.value_areas(profile, share=0.6), "contract")[0][4:] == (103.5, 104.5)
+
+
 def test_range_quantiles_from_merged_months_stay_in_bounds(spark):
     rng = random.Random(5)
     values = [(T(2023, 1, 1) + dt.timedelta(hours=i), rng.choice([rng.random(), 0.5])) for i in range(12_000)]
