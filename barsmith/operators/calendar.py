@@ -11,7 +11,8 @@ one of the closed hours 17-20.
 
 Slots are generated per series and day (``explode`` of a day sequence, then of
 that day's slots), never as a cross join, so the work spreads over series ×
-days tasks.
+days tasks. Series of one zone share their calendar: clocks, repeated hours and
+status are worked out once per zone, and the slots of the series never move.
 """
 
 from __future__ import annotations
@@ -23,12 +24,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.clocks import CLOSED_HOURS, NEW_YORK, ZONE_TZ, session_status, utc_to_clock, weekday
+from .axis import SERIES_DAYS_PER_TASK, repeat
 from .dims import bounded_broadcast
 from .ingest import repeated_clock_flag
 
 DAY_STATUS = ("open", "holiday", "closed")
-# Days of a series whose slots one task makes: about 600,000 rows.
-SERIES_DAYS_PER_TASK = 2_000
 
 
 def _zone_key(c):
@@ -205,12 +205,42 @@ def raw_calendar(series: DataFrame, zones: DataFrame, start, last) -> DataFrame:
     return localize_clocks(time_spine(series, start, last), zones)
 
 
+def with_calendar_name(series: DataFrame) -> DataFrame:
+    """Add ``calendar``: the same for series of the same zones, whose slots are then the same."""
+    zones = F.collect_set("zone").over(Window.partitionBy("contract_name"))
+    return series.withColumn("calendar", F.array_join(F.sort_array(zones), "|"))
+
+
+def shared_calendars(named: DataFrame) -> DataFrame:
+    """One series, named like the calendar, for every calendar of :func:`with_calendar_name`."""
+    return named.select(F.col("calendar").alias("contract_name"), "zone").distinct()
+
+
+def for_every_series(shared: DataFrame, named: DataFrame, start, last) -> DataFrame:
+    """The rows of each series' calendar, given those of the :func:`shared_calendars`."""
+    days = named.select("*", F.explode(F.sequence(F.lit(start.date()), F.lit(last.date()))).alias("_day"))
+    slots = shared.withColumnRenamed("contract_name", "calendar")
+    return repeat(days, slots, ["calendar", "zone"], "utc_time").select(*shared.columns)
+
+
+def clock_calendar(series: DataFrame, zones: DataFrame, start, last) -> DataFrame:
+    """Series × UTC slots with clocks, without the repeated hours."""
+    named = with_calendar_name(series)
+    return for_every_series(dedupe_first(raw_calendar(shared_calendars(named), zones, start, last)), named, start, last)
+
+
 def trading_calendar(series: DataFrame, zones: DataFrame, days: DataFrame, start, last, closed_hours=CLOSED_HOURS) -> DataFrame:
     """The five-minute trading calendar of every series.
 
     Columns: contract_name, zone, utc_time, nyc_time, local_time, weekday,
     date, hour, market_day, market_hour.
     """
+    named = with_calendar_name(series)
+    return for_every_series(market_calendar(shared_calendars(named), zones, days, start, last, closed_hours), named, start, last)
+
+
+def market_calendar(series: DataFrame, zones: DataFrame, days: DataFrame, start, last, closed_hours=CLOSED_HOURS) -> DataFrame:
+    """:func:`trading_calendar` worked out slot by slot, for a few series such as the :func:`shared_calendars`."""
     cal = dedupe_first(raw_calendar(series, zones, start, last))
     cal = cal.withColumns(
         {"weekday": weekday("local_time"), "date": F.to_date("local_time"), "hour": F.hour("local_time")}
@@ -231,19 +261,24 @@ __all__ = [
     "DAY_STATUS",
     "calendar_series",
     "calendar_status_codes",
+    "clock_calendar",
     "counts_frame",
     "dedupe_first",
     "distinct_days",
+    "for_every_series",
     "instrument_universe",
     "localize_clocks",
+    "market_calendar",
     "market_day_status",
     "non_trading_days",
     "pick_trading_days",
     "raw_calendar",
     "session_mask",
+    "shared_calendars",
     "span_from_years",
     "time_spine",
     "trading_calendar",
+    "with_calendar_name",
     "zone_counts",
     "zone_table",
 ]
