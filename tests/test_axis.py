@@ -37,3 +37,20 @@ def test_series_of_one_zone_share_a_calendar(spark):
     span = (T(2024, 11, 2, 22), T(2024, 11, 4, 20))
     rows = lambda df: sorted(map(tuple, df.collect()))
     assert rows(calendar.trading_calendar(series, zones, days, *span)) == rows(calendar.market_calendar(series, zones, days, *span))
+
+
+def test_bars_of_series_that_share_a_calendar(spark):
+    times = [T(2024, 1, 12, 9), T(2024, 1, 12, 10), T(2024, 1, 16, 9)]
+    slots = spark.createDataFrame(
+        [("NYC", "NYC", t, t, t, t.weekday(), "open", t.hour, "open") for t in times],
+        "contract_name string, zone string, utc_time timestamp_ntz, nyc_time timestamp_ntz, local_time timestamp_ntz, weekday int, market_day string, hour int, market_hour string",
+    )
+    series = spark.createDataFrame([("A", "NYC"), ("B", "NYC")], "contract_name string, calendar string")
+    instruments = spark.createDataFrame([("A", 100.0), ("B", 10.0)], "contract_name string, start_price double")
+    observations = spark.createDataFrame([(1, "A", times[1], 0.1, 1.0, -1.0, 0.5, 7, 8)], S.struct_type(S.OBSERVATION_FIELDS))
+    events = spark.createDataFrame([], S.struct_type(S.RETURN_EVENT_FIELDS))
+    schedule = spark.createDataFrame([("NYC", "2024Q1", dt.date(2024, 1, 15))], "zone string, quarter string, roll_date date")
+    found = bars_from_returns(slots, instruments, observations, events, schedule, series).orderBy("contract_name", "local_time").collect()
+    assert [(r.contract, round(r.open_price, 6), round(r.high_price, 6), r.buy_vol) for r in found] == [
+        ("A_1", 100.0, 100.0, 0), ("A_1", 110.0, 111.0, 7), ("A_2", 110.0, 111.0, 0), ("B_1", 10.0, 10.0, 0), ("B_1", 10.0, 10.0, 0), ("B_2", 10.0, 10.0, 0),
+    ]
