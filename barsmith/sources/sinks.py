@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
+from ..session import StagedTable
 
 PARTITIONS = ("zone", "year")
 
@@ -69,13 +70,14 @@ def sample_extracts(bars: DataFrame, folder: str, year_name: str = "bars_year_sa
     """
     from ..operators.reshape import first_month, latest_year
 
-    year = latest_year(bars)
-    month = first_month(year)
-    export_sample(year, folder, year_name)
-    export_sample(month, folder, month_name)
-    spark = bars.sparkSession
-    y = spark.read.parquet(f"{folder.rstrip('/')}/{year_name}.parquet")
-    m = spark.read.parquet(f"{folder.rstrip('/')}/{month_name}.parquet")
+    # The bars are worked out once, and each later step reads what is written.
+    base, spark = folder.rstrip("/"), bars.sparkSession
+    staged = StagedTable(bars, "extract-bars")
+    export_sample(latest_year(staged.rows), folder, year_name)
+    staged.drop()
+    y = spark.read.parquet(f"{base}/{year_name}.parquet")
+    export_sample(first_month(y), folder, month_name)
+    m = spark.read.parquet(f"{base}/{month_name}.parquet")
     return y.select(F.lit("year").alias("extract"), *bars.columns).unionByName(
         m.select(F.lit("month").alias("extract"), *bars.columns)
     )

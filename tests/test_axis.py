@@ -54,3 +54,12 @@ def test_bars_of_series_that_share_a_calendar(spark):
     assert [(r.contract, round(r.open_price, 6), round(r.high_price, 6), r.buy_vol) for r in found] == [
         ("A_1", 100.0, 100.0, 0), ("A_1", 110.0, 111.0, 7), ("A_2", 110.0, 111.0, 0), ("B_1", 10.0, 10.0, 0), ("B_1", 10.0, 10.0, 0), ("B_2", 10.0, 10.0, 0),
     ]
+
+
+def test_extracts_work_out_the_bars_once(spark, tmp_path):
+    times = spark.createDataFrame([(T(2023, 5, 1),), (T(2024, 2, 1),), (T(2024, 3, 1),)], "local_time timestamp_ntz")
+    # A new text each time that a row is worked out.
+    bars = times.withColumn("mark", F.expr("java_method('java.util.UUID', 'randomUUID')"))
+    found = {(r.extract, r.local_time.month): r.mark for r in sinks.sample_extracts(bars, str(tmp_path)).collect()}
+    assert set(found) == {("year", 2), ("year", 3), ("month", 2)}
+    assert found["year", 2] == found["month", 2]
