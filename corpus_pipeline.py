@@ -14,6 +14,10 @@ from barsmith.llm.columns import limit_text_batches
 from barsmith.session import StagedTable
 
 
+#: Passages of more than 50 words must not repeat, however short their words are.
+PASSAGE_WORDS = 51
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a letter and those that have nothing in common with any learned language.
 
@@ -41,11 +45,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts long passages that occur more than once out of the texts.
 
-    A letter that a cut would split is removed. Null texts stay null, and a text
+    Long are those of over 50 words and, whatever their number of words, those of
+    400 bytes, as texts need not have spaces. A letter that a cut would split is removed. Null texts stay null, and a text
     of which nothing is left stays as an empty one.
     """
     limit_text_batches(spark)
-    cut = repeats.remove_repeats(docs, whole_letters=True)
+    cut = repeats.remove_repeats(docs, whole_letters=True, words=PASSAGE_WORDS)
     text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("document.text"))
     changed = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length(text).cast("long")).otherwise(F.col("document.n_chars"))}
     return cut.select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])

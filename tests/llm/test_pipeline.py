@@ -77,3 +77,14 @@ def test_documents_without_any_language_label(spark, rows):
 def test_run(spark, rows, tmp_path):
     spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).where("restored").count() > 10
+
+
+def test_repeated_passage_of_51_short_words_is_cut(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=3))
+    passages = {n: [word() for _ in range(n)] for n in (50, 51)}
+    own = [[word() for _ in range(60)] for _ in range(8)]
+    rows = [row(i, " ".join(own[2 * i] + passages[50 + i // 2] + own[2 * i + 1]), "en", "a") for i in range(4)]
+    kept = corpus_pipeline.without_repeated_passages(spark, spark.createDataFrame(rows, SCHEMA), "")
+    texts = {r.doc_id: r.text.split() for r in kept.collect()}
+    assert texts == {i: own[2 * i] + (passages[50] if i < 2 else []) + own[2 * i + 1] for i in range(4)}
