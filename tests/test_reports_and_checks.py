@@ -70,6 +70,22 @@ def test_missing_spans_over_many_months_match_a_loop(spark):
     assert rows(got, "contract_name", "first_time") == [tuple(w) for w in want]
 
 
+def test_missing_spans_keep_days_not_slots(spark, monkeypatch):
+    staged = []
+
+    class Counted(revisions.StagedTable):
+        def __init__(self, df, name):
+            super().__init__(df, name)
+            staged.append(self.rows.count())
+
+    monkeypatch.setattr(revisions, "StagedTable", Counted)
+    at = lambda i: T(2024, 1, 1) + dt.timedelta(minutes=5 * i)
+    slots = spark.createDataFrame([(s, at(i), "open") for s in "AB" for i in range(3 * 288)], "contract_name string, utc_time timestamp_ntz, market_hour string")
+    feed = spark.createDataFrame([("A", at(300))], "contract_name string, utc_time timestamp_ntz")
+    assert rows(revisions.missing_bar_spans(slots, feed), "contract_name", "first_time") == [("A", at(0), at(299), 300), ("A", at(301), at(863), 563), ("B", at(0), at(863), 864)]
+    assert 0 < max(staged) <= 6
+
+
 def test_histogram_values_lie_in_their_bins(spark):
     table = spark.createDataFrame([("a", float(v)) for v in (0, 23, 46)] + [("b", 0.1 * v) for v in range(31)], "k string, v double")
     got = stats.histogram(table, "v", "k")
