@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema as S
-from ..operators.ingest import BOOKKEEPING, latest_deliveries, repeated_clock_flag, require_feed
+from ..operators.dims import bounded_broadcast
+from ..operators.ingest import BOOKKEEPING, latest_deliveries, repeated_clock_losers, require_feed
 from ..session import path_exists
 
 STORE_COLUMNS = S.BAR_COLUMNS + BOOKKEEPING + ["hidden"]
@@ -37,15 +38,22 @@ def with_month(bars: DataFrame) -> DataFrame:
     return bars.withColumn("month", F.year("local_time") * 100 + F.month("local_time"))
 
 
-def _resolved(rows: DataFrame) -> DataFrame:
-    return with_month(repeated_clock_flag(rows).select(*STORE_COLUMNS))
+def _resolved(deliveries: DataFrame, losers: DataFrame) -> DataFrame:
+    """The latest deliveries as the store keeps them; ``losers`` are the slots that lose a repeated clock time."""
+    rows = latest_deliveries(deliveries, keep=S.BAR_COLUMNS + BOOKKEEPING)
+    lost = bounded_broadcast(losers.select(F.col("contract_name").alias("_series"), F.col("utc_time").alias("_slot"), F.struct("hidden").alias("_lost")))
+    same = F.col("contract_name").eqNullSafe(F.col("_series")) & F.col("utc_time").eqNullSafe(F.col("_slot"))
+    hidden = F.when(F.col("_lost").isNull(), F.lit(False)).otherwise(F.col("_lost.hidden"))
+    return with_month(rows.join(lost, same, "left").withColumn("hidden", hidden).select(*STORE_COLUMNS))
 
 
 def create_store(feed: DataFrame, path: str) -> None:
     """Build the store from deliveries, replacing anything at ``path``."""
     require_feed(feed)
-    rows = _resolved(latest_deliveries(S.with_nan_as_null(feed)))
+    losers = repeated_clock_losers(feed)
+    rows = _resolved(S.with_nan_as_null(feed), losers.rows)
     rows.hint("rebalance", *STORE_PARTITIONS).write.mode("overwrite").partitionBy(*STORE_PARTITIONS).parquet(path)
+    losers.drop()
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -70,7 +78,7 @@ def touched_partitions(spark: SparkSession, incoming: DataFrame, path: str) -> l
         return sorted(into)
     first, last = incoming.agg(F.min("utc_time"), F.max("utc_time")).first()
     # The time range lets the scan skip files; only the key columns are read.
-    near = read_store(spark, path).where(F.col("utc_time").between(F.lit(first), F.lit(last)))
+    near = read_store(spark, path).where(F.col("utc_time").between(F.lit(first), F.lit(last)) & ~F.coalesce(partition_filter(sorted(into)), F.lit(False)))
     keys = incoming.select("contract_name", "utc_time").distinct()
     held = near.join(keys, ["contract_name", "utc_time"], "left_semi").select(*STORE_PARTITIONS).distinct()
     return sorted(into | {tuple(r) for r in held.collect()})
@@ -94,8 +102,10 @@ def merge_batch(spark: SparkSession, batch: DataFrame, path: str) -> list[tuple]
         create_store(batch, path)
     elif touched:
         affected = read_store(spark, path).where(partition_filter(touched)).select(*cols)
-        merged = _resolved(latest_deliveries(affected.unionByName(incoming), keep=cols))
-        replace_partitions(spark, merged, path, STORE_PARTITIONS, touched)
+        deliveries = affected.unionByName(incoming)
+        losers = repeated_clock_losers(deliveries)
+        replace_partitions(spark, _resolved(deliveries, losers.rows), path, STORE_PARTITIONS, touched)
+        losers.drop()
     return touched
 
 

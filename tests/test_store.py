@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsmith import schema as S
+from barsmith.operators import ingest
 from barsmith.operators.ingest import current_bars
 from barsmith.sources import store
 
@@ -77,3 +78,28 @@ def test_correction_that_moves_a_bar_leaves_no_second_copy(spark, feed, tmp_path
     store.create_store(feed.unionByName(lone), path)
     store.merge_batch(spark, later, path)
     assert bars(store.current_from_store(spark, path)) == bars(current_bars(feed.unionByName(lone).unionByName(later)))
+
+
+def test_only_days_with_a_clock_change_are_compared(spark, tmp_path, monkeypatch):
+    """Hourly bars of New York over the end of daylight saving; a later delivery corrects a wrong clock."""
+    kind, compared, flag = S.struct_type(S.FEED_FIELDS), [], ingest.repeated_clock_flag
+    rows = []
+    for i in range(30 * 24):
+        at = dt.datetime(2024, 10, 20) + dt.timedelta(hours=i)
+        clock = at - dt.timedelta(hours=4 if at < dt.datetime(2024, 11, 3, 6) else 5)
+        given = {"contract_name": "NYC1", "zone": "NYC", "utc_time": at, "nyc_time": clock, "local_time": clock, "close_price": float(i), "received_at": at}
+        rows.append(given)
+        if i == 100:
+            rows.append({**given, "nyc_time": clock + dt.timedelta(hours=1), "received_at": at - dt.timedelta(hours=1)})
+    feed = spark.createDataFrame([tuple({**r, "bar_id": i}.get(f.name) for f in kind) for i, r in enumerate(rows)], kind)
+    want = bars(current_bars(feed))
+    assert len(want) == 30 * 24 - 1
+
+    def counted(df):
+        compared.append(df.count())
+        return flag(df)
+
+    monkeypatch.setattr(ingest, "repeated_clock_flag", counted)
+    store.create_store(feed, str(tmp_path / "store"))
+    assert bars(store.current_from_store(spark, str(tmp_path / "store"))) == want
+    assert 0 < sum(compared) <= 4 * 24
