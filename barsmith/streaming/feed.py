@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schema as S
 from ..operators.daily import daily_volume
+from ..operators.ingest import BOOKKEEPING
 from ..session import path_exists
 from ..sources.store import STORE_PARTITIONS, current_from_store, merge_batch, partition_filter, read_store, with_month
 
@@ -66,7 +67,10 @@ def start_feed_stream(
     has landed, in several batches, and stops."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_batch(spark, batch, store)
+        # A merge reads the batch several times; kept, its files are read only once.
+        kept = batch.select(*S.BAR_COLUMNS, *BOOKKEEPING).persist()
+        touched = merge_batch(spark, kept, store)
+        kept.unpersist()
         if daily is not None:
             refresh_daily_volume(spark, store, daily, touched)
 

@@ -1,9 +1,10 @@
-"""Alerts for series without new bars, on deliveries built here."""
+"""Alerts for series without new bars, and stored batches, on deliveries built here."""
 
 import datetime as dt
 
 from barsmith import schema as S
 from barsmith.session import work_path
+from barsmith.streaming import feed
 from barsmith.streaming.alerts import alerts_table, start_alert_stream
 from barsmith.streaming.replay import replay
 
@@ -48,3 +49,17 @@ def test_alerts_are_raised_without_the_series_and_cleared_by_new_bars(spark):
     ]
     for parts in (1, 5):
         assert watch(spark, rows, parts) == want
+
+
+def test_batches_are_kept_while_they_are_merged(spark, monkeypatch):
+    merge, kept = feed.merge_batch, []
+
+    def watched(spark, batch, path):
+        kept.append(batch.is_cached)
+        return merge(spark, batch, path)
+
+    monkeypatch.setattr(feed, "merge_batch", watched)
+    landing, store, checkpoint = (work_path(spark, n) for n in ("landing", "store", "checkpoint"))
+    rows = deliveries(spark, [("A1", T(2024, 1, d), T(2024, 1, d)) for d in range(1, 9)]).selectExpr("* except (zone, nyc_time, local_time)", "'NYC' zone", "utc_time nyc_time", "utc_time local_time")
+    replay(rows, landing, lambda: feed.start_feed_stream(spark, landing, store, checkpoint), 2)
+    assert kept == [True, True] and feed.current_bars_table(spark, store).count() == 8
