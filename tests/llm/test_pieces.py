@@ -2,12 +2,13 @@
 
 import math
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barsmith.llm import pieces
+from barsmith.llm import jobs, pieces
 from barsmith.llm.pieces import MARKER, Decoder, Encoder, Vocabulary, best_pieces, piece_finder
 
 
@@ -58,3 +59,14 @@ def test_columns(spark):
     got = docs.select("text", pieces.encode(F.col("text"), vocabulary).alias("ids")).select("text", pieces.decode(F.col("ids"), vocabulary).alias("back")).collect()
     assert all(r["text"] == r["back"] for r in got)
     assert docs.limit(0).select(pieces.encode(F.col("text"), vocabulary)).count() == 0
+
+
+def test_documents_are_encoded_once(spark):
+    texts = [*TEXTS, "twice", "twice", None]
+    encoded = jobs.encoded_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert len(set(re.findall(r"pythonUDF\d+#\d+", plan))) == 1  # no second function that encodes again to decode
+    encoder = Encoder(pieces.load_vocabulary())
+    ids = [None if t is None else encoder.encode(t).tolist() for t in texts]
+    expected = [(i, None if x is None else len(x), x, None if x is None else True) for i, x in enumerate(ids)]
+    assert sorted(map(tuple, encoded.collect())) == expected
